@@ -28,9 +28,9 @@ def t_two_sided_p(t: Column, dof: Column) -> Column:
     """Two-sided p-value of Student's t with ``dof`` degrees of freedom: I(dof/(dof+t^2); dof/2, 1/2)."""
     td = t.cast("double")
     d = dof.cast("double")
-    return regularized_beta(d / (d + td * td), d / F.lit(2.0), F.lit(0.5))
+    return F.when(td.isNotNull() & d.isNotNull(), regularized_beta(d / (d + td * td), d / F.lit(2.0), F.lit(0.5)))
 
 
 def normal_two_sided_p(z: Column) -> Column:
     """min(1, 2 * (1 - Phi(z))) = min(1, erfc(z / sqrt 2))."""
-    return F.least(F.lit(1.0), erfc(z.cast("double") / F.lit(math.sqrt(2.0))))
+    return F.when(z.isNotNull(), F.least(F.lit(1.0), erfc(z.cast("double") / F.lit(math.sqrt(2.0)))))
