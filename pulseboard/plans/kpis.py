@@ -420,4 +420,3 @@ WITH w AS (
 SELECT messages_w1, messages_w2, messages_w4, round_even(messages_w1 / nullif(messages_w2, 0) * 100, 0) / 100 AS wow FROM w
 """
 
-FEED_REPORT_JOB_SQL = DAILY_FEED_KPIS_SQL

@@ -265,6 +265,7 @@ SELECT metric, bucket_start, value, up, down, {_FLAG} AS is_alert FROM (
     SELECT *, row_number() OVER (PARTITION BY metric ORDER BY bucket_start DESC) AS rn FROM z) WHERE rn = 1
 """
 
+
 ALERT_JOB_SQL = ANOMALY_ALERTS_SQL
 
 ALERT_REPLAY_SQL = f"WITH {_series_sql('')}, {_bands_sql(0)}\nSELECT metric, bucket_start, value, up, down, {_FLAG} AS is_alert FROM z"
