@@ -87,7 +87,9 @@ def aa_resample_pvalues(
     sample = checked.select("replicate", "exp_group", F.explode("_s").alias("_idx")).withColumn(
         "_idx", F.col("_idx").cast("long")
     )
-    joined = sample.join(indexed, ["exp_group", "_idx"])
+    # The planner cannot size rows generated from a range, and the sample grows with replicates x n:
+    # never broadcast it. A shuffle join keeps both sides spread over the cluster.
+    joined = sample.hint("merge").join(indexed, ["exp_group", "_idx"])
     tests = welch_test(joined, "exp_group", "value", a, b, by=["replicate"])
     return tests.select("replicate", "n_a", "n_b", "t", "df", "p_value")
 

@@ -30,14 +30,23 @@ def _land_chunks(spark, tmp, name, chunks=4):
     return files
 
 
+def _land(files, landing, upto):
+    """Copy the first ``upto`` files into the landing folder. The file source takes files in modification
+    order, so each gets a time one second after the previous, as files of a log arriving one after another."""
+    base = int(os.path.getmtime(files[0]))
+    for i, f in enumerate(files[:upto]):
+        target = landing / f"{i}.parquet"
+        if not target.exists():
+            shutil.copy(f, target)
+            os.utime(target, (base + i, base + i))
+
+
 def test_stream_bucket_metrics_equal_batch_after_restart(spark, tmp_path):
     files = _land_chunks(spark, tmp_path, "feed_actions")
     landing = tmp_path / "landing"
     landing.mkdir()
     for step in (2, len(files)):
-        for i, f in enumerate(files[:step]):
-            if not (landing / f"{i}.parquet").exists():
-                shutil.copy(f, landing / f"{i}.parquet")
+        _land(files, landing, step)
         stream = sb.read_log_stream(spark, str(landing), schemas.FEED_ACTIONS, max_files_per_trigger=1)
         sb.start_bucket_metrics(sb.feed_bucket_stream(stream), str(tmp_path / "table"), str(tmp_path / "ckpt")).awaitTermination()
     got = sb.upsert_table(spark, str(tmp_path / "table"), ["bucket_start"])
@@ -52,8 +61,7 @@ def test_stream_alerts_equal_replay(spark, tmp_path):
         files = _land_chunks(spark, tmp_path, name, chunks=3)
         landings[name] = tmp_path / f"landing_{name}"
         landings[name].mkdir()
-        for i, f in enumerate(files):
-            shutil.copy(f, landings[name] / f"{i}.parquet")
+        _land(files, landings[name], len(files))
     f = sb.read_log_stream(spark, str(landings["feed_actions"]), schemas.FEED_ACTIONS, max_files_per_trigger=1)
     m = sb.read_log_stream(spark, str(landings["message_actions"]), schemas.MESSAGE_ACTIONS, max_files_per_trigger=1)
     q = sb.start_stream_alerts(
