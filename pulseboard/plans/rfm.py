@@ -12,7 +12,7 @@ from pulseboard.functions.columns import truncated_percent, whole_days
 from pulseboard.operators.ranks import interpolated_quantiles
 from pulseboard.plans.commerce import order_totals
 from pulseboard.plans.common import as_date, purchases
-from pulseboard.session import use_utc
+from pulseboard.session import checkpoint_dir, use_utc
 from pulseboard.sources.readers import read_table
 
 PERIOD_START = dt.date(2025, 1, 1)
@@ -156,6 +156,13 @@ def _rfm(spark, d):
     )
 
 
+def _rfm_saved(spark, d):
+    """The per-person table, checkpointed to the shared checkpoint folder. Cut points and scores both read
+    it (the cut points as a scalar subquery), so without this each would join the raw exports again."""
+    checkpoint_dir(spark)
+    return _rfm(spark, d).checkpoint()
+
+
 def rfm_metrics_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rfm(spark, data_dir)
 
@@ -169,7 +176,7 @@ def rfm_quintiles_approx_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    rfm = _rfm(spark, data_dir)
+    rfm = _rfm_saved(spark, data_dir)
     return rfm_scores(rfm, rfm_quintiles(rfm))
 
 
