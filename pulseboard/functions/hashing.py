@@ -6,8 +6,6 @@ lost executor or a different partition count reproduces the same sample.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,24 +45,3 @@ def uniform(seed: int, *cols: str | Column) -> Column:
     """A uniform draw in [0, 1) from the top 53 bits of a 64-bit hash of (seed, cols...)."""
     h = F.xxhash64(F.lit(seed).cast("long"), *[col(c) for c in cols])
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53))
-
-
-def _poisson_cdf(lam: float, kmax: int) -> list[float]:
-    out, term, acc = [], math.exp(-lam), 0.0
-    for k in range(kmax + 1):
-        acc += term
-        out.append(acc)
-        term *= lam / (k + 1)
-    return out
-
-
-# P(X <= k) for X ~ Poisson(1), k = 0..17; beyond 17 the remaining mass is below 1e-15.
-POISSON1_CDF = _poisson_cdf(1.0, 17)
-
-
-def poisson1(u: Column) -> Column:
-    """Inverse-CDF Poisson(1) draw from a uniform ``u``: the number of cumulative probabilities u reaches."""
-    total = F.lit(0)
-    for c in POISSON1_CDF:
-        total = total + F.when(u >= F.lit(c), F.lit(1)).otherwise(F.lit(0))
-    return total

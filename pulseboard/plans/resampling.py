@@ -1,16 +1,18 @@
 """Resampling: repeated A/A tests on random equal-size samples, and the Poisson bootstrap of pooled ctr.
 
-Randomness is a hash of (seed, replicate, arm, draw or unit), so results do not depend on partitioning, and a
-retried task draws the same numbers.
+Randomness is a function of the seed and of the row it belongs to (replicate, arm, draw or group), so results
+do not depend on partitioning, and a retried task draws the same numbers.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.functions.columns import ratio
-from pulseboard.functions.hashing import poisson1, uniform
+from pulseboard.functions.hashing import uniform
 from pulseboard.operators.hypothesis import welch_test
 from pulseboard.operators.ranks import prefix_sums
 from pulseboard.plans.experiments import AA_ARMS, AB_ARMS, aa_units, ab_units
@@ -103,23 +105,55 @@ def aa_false_positive_rate(pvalues: DataFrame, alpha: float = ALPHA) -> DataFram
     )
 
 
+def _replicate_sums(replicates: int, seed: int):
+    """mapInPandas body: each input row is a group of ``units`` units of one arm with equal likes and views.
+    The sum of their independent Poisson(1) weights is one Poisson(units) draw, taken per replicate from a
+    generator seeded by (seed, arm, likes, views), so retries and any partitioning draw the same numbers.
+    Each task returns its partial sums: one row per (arm, replicate)."""
+
+    def run(batches):
+        acc: dict[int, list[np.ndarray]] = {}
+        for pdf in batches:
+            for arm, likes, views, units in zip(pdf["exp_group"], pdf["likes"], pdf["views"], pdf["units"]):
+                key = [seed % 2**63, int(arm) % 2**63, int(likes) % 2**63, int(views) % 2**63]
+                w = np.random.Generator(np.random.PCG64(key)).poisson(float(units), size=replicates)
+                sums = acc.setdefault(int(arm), [np.zeros(replicates, np.int64), np.zeros(replicates, np.int64)])
+                sums[0] += w * int(likes)
+                sums[1] += w * int(views)
+        for arm, (likes, views) in acc.items():
+            yield pd.DataFrame(
+                {"exp_group": arm, "replicate": np.arange(1, replicates + 1, dtype=np.int64), "likes": likes, "views": views}
+            )
+
+    return run
+
+
 def poisson_bootstrap_ctr(
     units: DataFrame, replicates: int = BOOTSTRAP_REPLICATES, seed: int = SEED, arms=AB_ARMS
 ) -> DataFrame:
     """Per arm and replicate: sum(w*likes) / sum(w*views) with an independent Poisson(1) weight w per unit.
 
-    Each unit expands to ``replicates`` weighted rows inside its task and the partial aggregate collapses
-    them to one row per (arm, replicate) before the shuffle."""
-    spark = units.sparkSession
-    base = units.where(F.col("exp_group").isin(*arms)).select("exp_group", "user_id", "likes", "views")
-    base = base.repartition(max(spark.sparkContext.defaultParallelism, 1), "user_id")
-    exploded = base.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
-    w = poisson1(uniform(seed, F.col("replicate"), F.col("exp_group"), F.col("user_id")))
-    weighted = exploded.select("exp_group", "replicate", (w * F.col("likes")).alias("_l"), (w * F.col("views")).alias("_v"))
-    sums = weighted.groupBy("exp_group", "replicate").agg(
-        F.sum("_l").cast("long").alias("likes"), F.sum("_v").cast("long").alias("views")
+    Units with equal (arm, likes, views) enter every replicate only through the sum of their weights, which
+    is Poisson(k) for k such units, so they are first counted in one map-side combined aggregate and each
+    distinct triple draws one Poisson(k) weight per replicate. The replicate distribution is exactly that of
+    per-unit weights, and the work grows with the number of distinct (likes, views) pairs, not with users; a
+    value shared by a third of all users is still one row."""
+    groups = (
+        units.where(F.col("exp_group").isin(*arms))
+        .groupBy("exp_group", "likes", "views")
+        .agg(F.count(F.lit(1)).alias("units"))
+        .select(F.col("exp_group").cast("long"), F.col("likes").cast("long"), F.col("views").cast("long"), "units")
+    )
+    partial = groups.mapInPandas(
+        _replicate_sums(replicates, seed), "exp_group long, replicate long, likes long, views long"
+    )
+    sums = partial.groupBy("exp_group", "replicate").agg(
+        F.sum("likes").cast("long").alias("likes"), F.sum("views").cast("long").alias("views")
+    )
+    return sums.select(
+        F.col("exp_group").cast(units.schema["exp_group"].dataType), "replicate", "likes", "views",
+        ratio("likes", "views").alias("ctr"),
     )
-    return sums.withColumn("ctr", ratio("likes", "views"))
 
 
 def bootstrap_ctr_summary(boot: DataFrame, a=AB_ARMS[0], b=AB_ARMS[1]) -> DataFrame:

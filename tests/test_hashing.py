@@ -5,7 +5,7 @@ import struct
 import xxhash
 from pyspark.sql import functions as F
 
-from pulseboard.functions.hashing import POISSON1_CDF, hash_bucket, poisson1, uniform
+from pulseboard.functions.hashing import hash_bucket, uniform
 from pulseboard.plans import experiments
 from tests.conftest import data_dir
 
@@ -29,7 +29,9 @@ def test_bucket_ctr_query_against_python(spark):
     assert sum(r.users for r in rows) == len(units)
 
 
-def test_poisson_weights_have_unit_mean_and_variance(spark):
-    w = spark.range(200000).select(poisson1(uniform(7, F.col("id"))).alias("w")).agg(F.avg("w"), F.var_samp("w")).first()
-    assert abs(w[0] - 1) < 0.01 and abs(w[1] - 1) < 0.02
-    assert POISSON1_CDF[-1] > 1 - 1e-15
+def test_uniform_draws_are_uniform_and_repeatable(spark):
+    u = spark.range(200000).select(uniform(7, F.col("id")).alias("u"))
+    r = u.agg(F.min("u"), F.max("u"), F.avg("u"), F.var_samp("u")).first()
+    assert 0 <= r[0] and r[1] < 1 and abs(r[2] - 0.5) < 0.005 and abs(r[3] - 1 / 12) < 0.002
+    again = spark.range(200000).repartition(3).select(uniform(7, F.col("id")).alias("u"))
+    assert u.exceptAll(again).count() == 0

@@ -1,5 +1,6 @@
 """Resampled A/A tests and the Poisson bootstrap: exact sample sizes, no repeats, repeatable draws."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from pulseboard.plans import experiments, resampling
@@ -33,12 +34,56 @@ def test_false_positive_rate_on_real_arms(spark):
     assert r.replicates == 10000 and 0 <= r.fpr_percent <= 100
 
 
-def test_bootstrap_centres_on_the_pooled_rates(spark):
+def test_bootstrap_summary_matches_brute_force_on_real_units(spark):
+    """The summary of 2,000 replicates must lie close to the exact bootstrap distribution of the difference,
+    estimated by brute force with one Poisson(1) weight per unit and many replicates."""
     units = experiments.ab_units(spark, data_dir("sf0.01"))
-    boot = resampling.poisson_bootstrap_ctr(units, replicates=400, seed=11)
-    g = {r.exp_group: r.ctr for r in experiments.global_ctr(units).collect()}
-    means = {r.exp_group: r.m for r in boot.groupBy("exp_group").agg(F.avg("ctr").alias("m")).collect()}
-    for arm in (1, 2):
-        assert abs(means[arm] - g[arm]) < 0.05
+    boot = resampling.poisson_bootstrap_ctr(units, replicates=2000, seed=11)
     s = resampling.bootstrap_ctr_summary(boot).first()
-    assert s.replicates == 400 and s.lo <= s.mean_diff <= s.hi and 0 <= s.share_positive <= 1
+    assert s.replicates == 2000 and s.lo <= s.mean_diff <= s.hi
+    rng = np.random.default_rng(0)
+    rates = {}
+    for arm in (1, 2):
+        u = [r for r in units.collect() if r.exp_group == arm]
+        likes = np.array([r.likes for r in u], dtype=float)
+        views = np.array([r.views for r in u], dtype=float)
+        w = rng.poisson(1.0, size=(100000, len(u)))
+        rates[arm] = (w @ likes) / (w @ views)
+    diff = rates[2] - rates[1]
+    diff = diff[~np.isnan(diff)]
+    sd = diff.std()
+    assert abs(s.mean_diff - diff.mean()) < 0.2 * sd
+    assert abs(s.lo - np.percentile(diff, 2.5)) < 0.2 * sd
+    assert abs(s.hi - np.percentile(diff, 97.5)) < 0.2 * sd
+    assert abs(s.share_positive - (diff > 0).mean()) < 0.04
+
+
+def test_bootstrap_matches_per_unit_weights(spark):
+    """Grouping units with equal likes and views must leave the replicate distribution of the per-unit
+    Poisson bootstrap unchanged: compare with a brute-force bootstrap that weights every unit separately."""
+    units = _units(spark, 300, 200)
+    reps = 3000
+    boot = resampling.poisson_bootstrap_ctr(units, replicates=reps, seed=5, arms=(2, 3))
+    rows = boot.collect()
+    assert len(rows) == 2 * reps and {r.replicate for r in rows} == set(range(1, reps + 1))
+    rng = np.random.default_rng(0)
+    for arm in (2, 3):
+        got = np.array([r.ctr for r in rows if r.exp_group == arm])
+        u = [r for r in units.collect() if r.exp_group == arm]
+        likes = np.array([r.likes for r in u], dtype=float)
+        views = np.array([r.views for r in u], dtype=float)
+        w = rng.poisson(1.0, size=(reps, len(u)))
+        brute = (w @ likes) / (w @ views)
+        sd = brute.std()
+        assert abs(got.mean() - brute.mean()) < 0.2 * sd
+        assert abs(got.std() - sd) < 0.1 * sd
+        for q in (2.5, 97.5):
+            assert abs(np.percentile(got, q) - np.percentile(brute, q)) < 0.2 * sd
+
+
+def test_bootstrap_is_repeatable_under_repartitioning(spark):
+    units = _units(spark, 60, 45)
+    a = resampling.poisson_bootstrap_ctr(units, replicates=50, seed=9, arms=(2, 3)).collect()
+    b = resampling.poisson_bootstrap_ctr(units.repartition(7), replicates=50, seed=9, arms=(2, 3)).collect()
+    key = lambda r: (r.exp_group, r.replicate)
+    assert sorted(a, key=key) == sorted(b, key=key)
