@@ -6,6 +6,8 @@ do not depend on partitioning, and a retried task draws the same numbers.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,15 +24,19 @@ AA_REPLICATES = 10_000
 BOOTSTRAP_REPLICATES = 2_000
 SEED = 42
 ALPHA = 0.05
+# Arm indexes up to this many units (about 40 MB as a hashed relation) are broadcast to the sampled rows.
+BROADCAST_MAX_UNITS = 1_000_000
 
 
-def _draw_budget(big_n: F.Column, n: F.Column) -> F.Column:
+def _draw_budget(big_n: int, n: int) -> int:
     """Draws that collect ``n`` distinct indices out of ``big_n`` with overwhelming probability: the
     coupon-collector mean plus eight standard deviations plus a margin. Exact when every index is taken."""
-    nd, sd = big_n.cast("double"), n.cast("double")
-    mean = nd * (F.log(nd + 0.5) - F.log(nd - sd + 0.5))
-    var = nd * (nd / F.greatest(nd - sd, F.lit(1.0)) - 1.0 + F.log(F.greatest(nd - sd, F.lit(1.0)) / nd))
-    return F.when(big_n == n, big_n).otherwise(F.ceil(mean + 8.0 * F.sqrt(F.greatest(var, F.lit(0.0))) + 16.0))
+    if big_n == n:
+        return big_n
+    rest = max(big_n - n, 1)
+    mean = big_n * (math.log(big_n + 0.5) - math.log(big_n - n + 0.5))
+    var = big_n * (big_n / rest - 1.0 + math.log(rest / big_n))
+    return math.ceil(mean + 8.0 * math.sqrt(max(var, 0.0)) + 16.0)
 
 
 def aa_resample_pvalues(
@@ -41,25 +47,35 @@ def aa_resample_pvalues(
     replicates: int = AA_REPLICATES,
     seed: int = SEED,
     metric: str = "ctr",
+    broadcast_max_units: int = BROADCAST_MAX_UNITS,
 ) -> DataFrame:
     """Welch p-value of ``replicates`` A/A tests, each on ``min(n, smaller arm)`` units drawn from each arm
     without replacement, independently per replicate and arm.
 
     Units get a dense index per arm (distributed prefix sums). A replicate's sample is the first distinct
     values of a hashed sequence of indices, kept in draw order; sequential draws that skip repeats give a
-    uniformly random subset. The work grows with replicates x n, not with the arm sizes."""
+    uniformly random subset. The work grows with replicates x n, not with the arm sizes. The arm sizes (one
+    row per arm) are read first: they fix the sample size and decide whether the arm index is small enough
+    to broadcast to the sampled rows; beyond ``broadcast_max_units`` both sides are shuffled."""
     vals = units.where(F.col(metric).isNotNull() & F.col("exp_group").isin(a, b)).select(
         "exp_group", "user_id", F.col(metric).cast("double").alias("value"), F.lit(1).alias("_one")
     )
     indexed = prefix_sums(vals, ["user_id"], ["_one"], by=["exp_group"]).select(
         "exp_group", F.col("_one_before").alias("_idx"), "value"
     )
-    sizes = vals.groupBy("exp_group").agg(F.count(F.lit(1)).alias("_big_n"))
-    smallest = sizes.select(F.min("_big_n")).scalar()
-    plan = sizes.withColumn("_n", F.least(F.lit(n).cast("long"), smallest)).withColumn(
-        "_m", _draw_budget(F.col("_big_n"), F.col("_n")).cast("int")
+    sizes = {r["exp_group"]: r["_big_n"] for r in vals.groupBy("exp_group").agg(F.count(F.lit(1)).alias("_big_n")).collect()}
+    take = min([int(n), *sizes.values()])
+    arms = F.array(
+        *[
+            F.struct(
+                F.lit(g).cast(vals.schema["exp_group"].dataType).alias("exp_group"),
+                F.lit(big_n).cast("long").alias("_big_n"),
+                F.lit(take).cast("long").alias("_n"),
+                F.lit(_draw_budget(big_n, take)).cast("int").alias("_m"),
+            )
+            for g, big_n in sorted(sizes.items())
+        ]
     )
-    arms = plan.select(F.collect_list(F.struct("exp_group", "_big_n", "_n", "_m"))).scalar()
 
     spark = units.sparkSession
     reps = spark.range(1, replicates + 1, numPartitions=max(spark.sparkContext.defaultParallelism, 1)).select(
@@ -89,9 +105,12 @@ def aa_resample_pvalues(
     sample = checked.select("replicate", "exp_group", F.explode("_s").alias("_idx")).withColumn(
         "_idx", F.col("_idx").cast("long")
     )
-    # The planner cannot size rows generated from a range, and the sample grows with replicates x n:
-    # never broadcast it. A shuffle join keeps both sides spread over the cluster.
-    joined = sample.hint("merge").join(indexed, ["exp_group", "_idx"])
+    if sum(sizes.values()) <= broadcast_max_units:
+        joined = sample.join(F.broadcast(indexed), ["exp_group", "_idx"])
+    else:
+        # The planner cannot size rows generated from a range, and the sample grows with replicates x n:
+        # never broadcast it. A shuffle join keeps both sides spread over the cluster.
+        joined = sample.hint("merge").join(indexed, ["exp_group", "_idx"])
     tests = welch_test(joined, "exp_group", "value", a, b, by=["replicate"])
     return tests.select("replicate", "n_a", "n_b", "t", "df", "p_value")
 

@@ -87,3 +87,14 @@ def test_bootstrap_is_repeatable_under_repartitioning(spark):
     b = resampling.poisson_bootstrap_ctr(units.repartition(7), replicates=50, seed=9, arms=(2, 3)).collect()
     key = lambda r: (r.exp_group, r.replicate)
     assert sorted(a, key=key) == sorted(b, key=key)
+
+
+def test_broadcast_and_shuffle_joins_agree(spark):
+    units = _units(spark, 40, 25)
+    small = resampling.aa_resample_pvalues(units, 2, 3, n=15, replicates=30, seed=4).collect()
+    big = resampling.aa_resample_pvalues(units, 2, 3, n=15, replicates=30, seed=4, broadcast_max_units=0).collect()
+    # Same samples; the sums differ only in the order of floating-point additions.
+    assert len(small) == len(big) == 30
+    for x, y in zip(sorted(small), sorted(big)):
+        assert x.replicate == y.replicate and x.n_a == y.n_a and x.n_b == y.n_b
+        assert abs(x.t - y.t) < 1e-9 and abs(x.p_value - y.p_value) < 1e-9
