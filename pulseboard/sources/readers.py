@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulseboard.sources import schemas
@@ -29,3 +32,23 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Tab-separated extract with a header row."""
     return read_csv(spark, path, schema, sep="\t")
+
+
+def read_csv_timestamps(
+    spark: SparkSession, path: str, ts_cols: Sequence[str], fmt: str = "yyyy-MM-dd HH:mm:ss", sep: str = ","
+) -> DataFrame:
+    """Export with every column read as text and the named columns parsed as zone-less timestamps. Blank or
+    unparsable values become NULL instead of failing the load, so a validating loader can set them aside."""
+    raw = spark.read.option("header", True).option("sep", sep).option("inferSchema", False).csv(path)
+    parsed = {c: F.try_to_timestamp(F.nullif(F.trim(F.col(c)), F.lit("")), F.lit(fmt)).cast("timestamp_ntz") for c in ts_cols}
+    return raw.withColumns(parsed)
+
+
+def sql_scan(spark: SparkSession, query: str, tables: Mapping[str, str | DataFrame]) -> DataFrame:
+    """Run Spark SQL over named tables: each name maps to a Parquet path or a DataFrame and is registered as a
+    temporary view of this session. The query is planned like any DataFrame: its filters and column lists
+    reach the Parquet scans."""
+    for name, source in tables.items():
+        df = source if isinstance(source, DataFrame) else spark.read.parquet(source)
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)
