@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulseboard.functions.columns import months_between_starts, round_half_even
+from pulseboard.functions.columns import iso_week_monday, months_between_starts, round_half_even
 from pulseboard.operators.hypothesis import rank_sum_test
 from pulseboard.operators.tables import wide_by_period
 from pulseboard.plans.common import as_date, purchases
@@ -139,6 +139,36 @@ def compare_retention_curves(curves: DataFrame, a: str = "ads", b: str = "organi
     return rank_sum_test(curves, "source", "median_retention", a, b, bins=1).select("n_a", "n_b", "u_a", "z", "p_value")
 
 
+def weekly_source_retention(feed: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Weekly acquisition cohorts per source over the whole history: per cohort week (the ISO week of the
+    user's earliest row), source and week offset, the active users, the cohort size and retention. Only
+    ISO weeks that end before the week of ``as_of`` count, so every week is complete.
+
+    The source is chosen as for daily cohorts. Rows collapse to user-weeks first, so the work and the join
+    grow with active user-weeks, not with events, and long histories stay one row per user and week."""
+    as_of = as_date(as_of)
+    current_week = as_of - dt.timedelta(days=as_of.weekday())
+    first = F.when(F.col("source").isNotNull(), F.struct("time", "source"))
+    per_week = feed.groupBy("user_id", iso_week_monday(F.to_date("time")).alias("week")).agg(
+        F.min(first).alias("_first")
+    )
+    users = (
+        per_week.groupBy("user_id")
+        .agg(F.min("week").alias("cohort_week"), F.min("_first").alias("_first"))
+        .where(F.col("_first").isNotNull() & (F.col("cohort_week") < F.lit(current_week)))
+        .select("user_id", "cohort_week", F.col("_first.source").alias("source"))
+    )
+    active = per_week.where(F.col("week") < F.lit(current_week)).select("user_id", "week")
+    period = (F.datediff("week", "cohort_week") / 7).cast("int")
+    counts = active.join(users, "user_id").groupBy("cohort_week", "source", period.alias("period")).agg(
+        F.count(F.lit(1)).alias("users")
+    )
+    size = F.max(F.when(F.col("period") == 0, F.col("users"))).over(Window.partitionBy("cohort_week", "source"))
+    return counts.select(
+        "cohort_week", "source", "period", "users", size.alias("cohort_size"), (F.col("users") / size).alias("retention")
+    )
+
+
 # Runners over a folder of tables
 
 
@@ -177,6 +207,11 @@ def compare_retention_curves_query(spark: SparkSession, data_dir: str) -> DataFr
     return compare_retention_curves(median_retention_curve_query(spark, data_dir))
 
 
+def weekly_source_retention_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return weekly_source_retention(read_table(spark, data_dir, "feed_actions"))
+
+
 # Reference SQL (DuckDB)
 
 _MONTHLY_BASE = """
@@ -250,3 +285,22 @@ FROM t GROUP BY source, cohort, cohort_size
 """
 
 MEDIAN_RETENTION_CURVE_SQL = _DAILY_BASE + "SELECT source, period, cohorts, median_retention FROM m"
+
+_CURRENT_WEEK = AS_OF - dt.timedelta(days=AS_OF.weekday())
+
+WEEKLY_SOURCE_RETENTION_SQL = f"""
+WITH r AS (SELECT user_id, CAST(date_trunc('week', CAST(time AS DATE)) AS DATE) AS week, time, source FROM feed_actions),
+c AS (SELECT user_id, min(week) AS cohort_week FROM r GROUP BY user_id),
+s AS (
+    SELECT user_id, source FROM (
+        SELECT user_id, source, row_number() OVER (PARTITION BY user_id ORDER BY time, source) AS rn
+        FROM r WHERE source IS NOT NULL) WHERE rn = 1),
+a AS (SELECT DISTINCT user_id, week FROM r WHERE week < DATE '{_CURRENT_WEEK}'),
+k AS (
+    SELECT c.cohort_week, s.source, CAST((a.week - c.cohort_week) / 7 AS INTEGER) AS period,
+           CAST(count(*) AS BIGINT) AS users
+    FROM a JOIN c USING (user_id) JOIN s USING (user_id)
+    GROUP BY 1, 2, 3),
+z AS (SELECT *, max(CASE WHEN period = 0 THEN users END) OVER (PARTITION BY cohort_week, source) AS cohort_size FROM k)
+SELECT cohort_week, source, period, users, cohort_size, users / cohort_size AS retention FROM z
+"""

@@ -146,6 +146,15 @@ def rfm_segment_table(rfm: DataFrame, cuts: DataFrame) -> DataFrame:
     return scores.withColumn("segment", segment_of(F.col("r_score"), F.col("f_score")))
 
 
+def rfm_segment_bounds(table: DataFrame) -> DataFrame:
+    """Per segment: persons and the smallest and largest recency, frequency and monetary value, which shows
+    what each named segment means in days, purchases and money for the period at hand."""
+    aggs = [F.count(F.lit(1)).alias("customers")]
+    for m in MEASURES:
+        aggs += [F.min(m).alias(f"min_{m}"), F.max(m).alias(f"max_{m}")]
+    return table.groupBy("segment").agg(*aggs)
+
+
 # Runners over a folder of tables
 
 
@@ -192,6 +201,11 @@ def rfm_segment_distribution_query(spark: SparkSession, data_dir: str) -> DataFr
     return rfm_segment_distribution(rfm_segments_query(spark, data_dir))
 
 
+def rfm_segment_bounds_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    rfm = _rfm_saved(spark, data_dir)
+    return rfm_segment_bounds(rfm_segment_table(rfm, rfm_quintiles(rfm)))
+
+
 # Reference SQL (DuckDB)
 
 _SEGMENT_CASE = "CASE " + " ".join(
@@ -260,3 +274,11 @@ FROM (SELECT segment, CAST(count(*) AS BIGINT) AS customers FROM seg GROUP BY 1)
 RFM_SEGMENTATION_JOB_SQL = _RFM_BASE + """
 SELECT customer_unique_id, recency, frequency, monetary, r_score, f_score, m_score, rfm_code, segment FROM seg
 """
+
+RFM_SEGMENT_BOUNDS_SQL = _RFM_BASE + """
+SELECT segment, CAST(count(*) AS BIGINT) AS customers,
+       min(recency) AS min_recency, max(recency) AS max_recency,
+       min(frequency) AS min_frequency, max(frequency) AS max_frequency,
+       min(monetary) AS min_monetary, max(monetary) AS max_monetary
+FROM seg GROUP BY 1
+"""
