@@ -155,10 +155,14 @@ def feed_report_job(feed: DataFrame, out_dir: str, as_of=kpis.AS_OF) -> DataFram
     return rows
 
 
-def app_series_long(feed: DataFrame, messages: DataFrame, as_of=kpis.AS_OF) -> DataFrame:
+def app_series_long(
+    feed: DataFrame, messages: DataFrame, as_of=kpis.AS_OF, user_days: DataFrame | None = None
+) -> DataFrame:
     """All app series as one long table ``metric, period_start, value`` (weekly_messages by ISO week)."""
-    daily = kpis.app_daily_series(feed, messages, as_of).select("metric", F.col("day").alias("period_start"), "value")
-    weekly = kpis.weekly_messages(messages).select(
+    daily = kpis.app_daily_series(feed, messages, as_of, user_days).select(
+        "metric", F.col("day").alias("period_start"), "value"
+    )
+    weekly = kpis.weekly_messages(messages, user_days).select(
         F.lit("weekly_messages").alias("metric"), F.col("week_start").alias("period_start"), F.col("messages").cast("double").alias("value")
     )
     return daily.unionByName(weekly)
@@ -193,7 +197,8 @@ def _report_text(pop: DataFrame, wow: DataFrame, as_of) -> DataFrame:
 def app_report_job(feed: DataFrame, messages: DataFrame, out_dir: str, as_of=kpis.AS_OF) -> DataFrame:
     """Daily app report: the long series table, period-over-period rows and the report text."""
     key = as_date(as_of).isoformat()
-    series = write_run(app_series_long(feed, messages, as_of), f"{out_dir}/series", "run_date", key)
+    user_days = write_run(kpis.app_user_days(feed, messages), f"{out_dir}/user_days", "run_date", key)
+    series = write_run(app_series_long(feed, messages, as_of, user_days), f"{out_dir}/series", "run_date", key)
     daily = series.where(F.col("metric") != "weekly_messages").select("metric", F.col("period_start").alias("day"), "value")
     pop = write_run(kpis.period_over_period(daily, as_of), f"{out_dir}/period_over_period", "run_date", key)
     wow = write_run(kpis.week_over_week_messages(messages, as_of), f"{out_dir}/week_over_week", "run_date", key)

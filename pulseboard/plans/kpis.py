@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.functions.columns import is_like, is_view, iso_week_monday, ratio, round_half_even
 from pulseboard.plans.common import as_date, day_range, ts_lit
-from pulseboard.session import use_utc
+from pulseboard.session import checkpoint_dir, use_utc
 from pulseboard.sources.readers import read_table
 
 AS_OF = dt.date(2026, 12, 1)
@@ -134,11 +134,19 @@ def likes_per_user(feed: DataFrame) -> DataFrame:
     return d.select("day", "likes", F.col("dau").alias("users"), ratio("likes", "dau").alias("per_user"))
 
 
-def weekly_messages(messages: DataFrame) -> DataFrame:
-    """Message rows per ISO week, keyed by ISO year and week so years never merge."""
-    weeks = messages.groupBy(iso_week_monday(F.to_date("time")).alias("week_start")).agg(
-        F.count(F.lit(1)).alias("messages")
-    )
+def weekly_messages(messages: DataFrame, user_days: DataFrame | None = None) -> DataFrame:
+    """Message rows per ISO week, keyed by ISO year and week so years never merge. With ``user_days`` (see
+    ``app_user_days``) the weeks are summed from the stored user-days instead of the raw log."""
+    if user_days is None:
+        weeks = messages.groupBy(iso_week_monday(F.to_date("time")).alias("week_start")).agg(
+            F.count(F.lit(1)).alias("messages")
+        )
+    else:
+        weeks = (
+            user_days.where(F.col("messages") > 0)
+            .groupBy(iso_week_monday("day").alias("week_start"))
+            .agg(F.sum("messages").alias("messages"))
+        )
     return weeks.select(
         # The Thursday of an ISO week lies in its ISO year.
         F.year(F.date_add("week_start", 3)).alias("iso_year"),
@@ -181,18 +189,67 @@ def stickiness_rolling_30d(feed: DataFrame, window_days: int = ROLLING_DAYS) ->
     return out.select("day", "dau", F.col("mau").cast("long").alias("mau"), round_half_even(ratio("dau", "mau"), 2).alias("stickiness"))
 
 
-def app_daily_series(feed: DataFrame, messages: DataFrame, as_of=AS_OF) -> DataFrame:
-    """The seven daily app series as one long table ``metric, day, value``."""
-    overlap = audience_overlap(feed, messages)
-    fd = feed_daily(feed)
+def app_user_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per (day, user_id) active in either log: whether they used the feed, their view and like rows, their
+    earliest feed time, and the messages they sent. One union and one aggregate (combined map-side) over
+    both logs; every daily app series is derived from this table."""
+    f = feed.select(
+        F.to_date("time").alias("day"),
+        "user_id",
+        F.lit(True).alias("_f"),
+        is_view("action").cast("long").alias("_v"),
+        is_like("action").cast("long").alias("_l"),
+        F.col("time").alias("_t"),
+        F.lit(0).cast("long").alias("_m"),
+    )
+    m = messages.select(
+        F.to_date("time").alias("day"),
+        "user_id",
+        F.lit(False).alias("_f"),
+        F.lit(0).cast("long").alias("_v"),
+        F.lit(0).cast("long").alias("_l"),
+        F.lit(None).cast(feed.schema["time"].dataType).alias("_t"),
+        F.lit(1).cast("long").alias("_m"),
+    )
+    return f.unionByName(m).groupBy("day", "user_id").agg(
+        F.max("_f").alias("in_feed"),
+        F.coalesce(F.sum("_v"), F.lit(0)).alias("views"),
+        F.coalesce(F.sum("_l"), F.lit(0)).alias("likes"),
+        F.min("_t").alias("first_feed_time"),
+        F.sum("_m").alias("messages"),
+    )
+
+
+def app_daily_series(feed: DataFrame, messages: DataFrame, as_of=AS_OF, user_days: DataFrame | None = None) -> DataFrame:
+    """The seven daily app series as one long table ``metric, day, value``, all from one user-day table
+    (pass ``user_days`` when it is already stored). A series has a row only for days where it is defined:
+    overlap counts above 0, messages per sender on days with messages, feed rates on days with feed use."""
+    ud = app_user_days(feed, messages) if user_days is None else user_days
+    f, m = F.col("in_feed"), F.col("messages") > 0
+    daily = ud.groupBy("day").agg(
+        F.count_if(f & m).alias("both"),
+        F.count_if(f & ~m).alias("feed_only"),
+        F.count_if(m & ~f).alias("messages_only"),
+        F.count_if(f).alias("dau"),
+        F.sum("views").alias("views"),
+        F.sum("likes").alias("likes"),
+        F.sum("messages").alias("messages"),
+        F.count_if(m).alias("senders"),
+    )
+    cutoff = ts_lit(dt.datetime.combine(as_date(as_of), dt.time()))
+    mau = ud.where(F.col("first_feed_time") <= cutoff).select(F.count_distinct("user_id")).scalar()
+
+    def part(name, value, keep):
+        return daily.where(keep).select(F.lit(name).alias("metric"), "day", value.cast("double").alias("value"))
+
     parts = [
-        overlap.where(F.col("both") > 0).select(F.lit("dau_both").alias("metric"), "day", F.col("both").cast("double").alias("value")),
-        overlap.where(F.col("feed_only") > 0).select(F.lit("dau_feed_only").alias("metric"), "day", F.col("feed_only").cast("double").alias("value")),
-        overlap.where(F.col("messages_only") > 0).select(F.lit("dau_messages_only").alias("metric"), "day", F.col("messages_only").cast("double").alias("value")),
-        messages_per_user(messages).select(F.lit("messages_per_user").alias("metric"), "day", F.col("per_user").alias("value")),
-        fd.select(F.lit("views_per_user").alias("metric"), "day", ratio("views", "dau").alias("value")),
-        fd.select(F.lit("likes_per_user").alias("metric"), "day", ratio("likes", "dau").alias("value")),
-        stickiness(feed, as_of).select(F.lit("stickiness").alias("metric"), "day", F.col("stickiness").alias("value")),
+        part("dau_both", F.col("both"), F.col("both") > 0),
+        part("dau_feed_only", F.col("feed_only"), F.col("feed_only") > 0),
+        part("dau_messages_only", F.col("messages_only"), F.col("messages_only") > 0),
+        part("messages_per_user", ratio("messages", "senders"), F.col("senders") > 0),
+        part("views_per_user", ratio("views", "dau"), F.col("dau") > 0),
+        part("likes_per_user", ratio("likes", "dau"), F.col("dau") > 0),
+        part("stickiness", round_half_even(ratio("dau", mau), 2), F.col("dau") > 0),
     ]
     return reduce(DataFrame.unionByName, parts)
 
@@ -296,7 +353,11 @@ def stickiness_rolling_30d_query(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def period_over_period_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return period_over_period(app_daily_series(_feed(spark, data_dir), _msgs(spark, data_dir)))
+    feed, messages = _feed(spark, data_dir), _msgs(spark, data_dir)
+    checkpoint_dir(spark)
+    # Both the daily aggregate and the stickiness denominator read the user-days: store them once.
+    ud = app_user_days(feed, messages).checkpoint()
+    return period_over_period(app_daily_series(feed, messages, user_days=ud))
 
 
 def week_over_week_messages_query(spark: SparkSession, data_dir: str) -> DataFrame:

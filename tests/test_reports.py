@@ -164,3 +164,13 @@ def test_random_feed_digest_rounding(spark):
     k = kpis.daily_feed_kpis(feed).first()
     d = kpis.yesterday_digest(kpis.daily_feed_kpis(feed)).first()
     assert d.views_k == round(k.views / 1000) and math.isclose(d.ctr, round(k.ctr, 3)) and "30/11/2026" in d.message
+
+
+def test_weekly_messages_from_user_days_equal_the_log(spark):
+    for scale in ("sf0.01", "odd"):
+        feed = read_table(spark, data_dir(scale), "feed_actions")
+        msgs = read_table(spark, data_dir(scale), "message_actions")
+        direct = kpis.weekly_messages(msgs)
+        derived = kpis.weekly_messages(msgs, kpis.app_user_days(feed, msgs))
+        assert direct.count() == derived.count() > 0
+        assert direct.exceptAll(derived).count() == 0
