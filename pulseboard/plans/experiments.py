@@ -17,7 +17,7 @@ from pulseboard.operators.hypothesis import rank_sum_test, superiority, welch_te
 from pulseboard.operators.ranks import nearest_rank_quantile, order_statistics
 from pulseboard.operators.tables import equal_width_histogram
 from pulseboard.plans.common import day_range, experiment_units
-from pulseboard.session import use_utc
+from pulseboard.session import checkpoint_dir, use_utc
 from pulseboard.sources.readers import read_table
 
 # A/B window and arms (control, test); A/A window and arms.
@@ -196,6 +196,14 @@ def aa_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment_units(_feed(spark, data_dir), AA_FIRST, AA_LAST, AA_ARMS)
 
 
+def saved(units: DataFrame) -> DataFrame:
+    """The units checkpointed to the shared checkpoint folder, for analyses that read them more than once
+    (pooled rates, cut points and ranks as scalar subqueries, then the per-unit pass): the log is scanned and
+    aggregated once instead of once per use."""
+    checkpoint_dir(units.sparkSession)
+    return units.checkpoint()
+
+
 def user_ctr_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return ab_units(spark, data_dir)
 
@@ -213,23 +221,23 @@ def welch_ttest_ctr_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prob_superiority_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prob_superiority(aa_units(spark, data_dir))
+    return prob_superiority(saved(aa_units(spark, data_dir)))
 
 
 def smoothed_ctr_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return smoothed_ctr(ab_units(spark, data_dir))
+    return smoothed_ctr(saved(ab_units(spark, data_dir)))
 
 
 def smoothed_ctr_ttest_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return smoothed_ctr_ttest(ab_units(spark, data_dir))
+    return smoothed_ctr_ttest(saved(ab_units(spark, data_dir)))
 
 
 def mann_whitney_ctr_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mann_whitney_ctr(ab_units(spark, data_dir))
+    return mann_whitney_ctr(saved(ab_units(spark, data_dir)))
 
 
 def bucket_ctr_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bucket_ctr(ab_units(spark, data_dir))
+    return bucket_ctr(saved(ab_units(spark, data_dir)))
 
 
 def bucket_ctr_tests_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,19 +245,19 @@ def bucket_ctr_tests_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linearized_likes_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return linearized_likes(ab_units(spark, data_dir))
+    return linearized_likes(saved(ab_units(spark, data_dir)))
 
 
 def linearization_comparison_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return linearization_comparison(ab_units(spark, data_dir))
+    return linearization_comparison(saved(ab_units(spark, data_dir)))
 
 
 def arm_ctr_quantiles_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arm_ctr_quantiles(ab_units(spark, data_dir))
+    return arm_ctr_quantiles(saved(ab_units(spark, data_dir)))
 
 
 def ctr_histogram_by_arm_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ctr_histogram_by_arm(ab_units(spark, data_dir))
+    return ctr_histogram_by_arm(saved(ab_units(spark, data_dir)))
 
 
 # Reference SQL (DuckDB)

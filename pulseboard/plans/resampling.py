@@ -17,7 +17,7 @@ from pulseboard.functions.columns import ratio
 from pulseboard.functions.hashing import uniform
 from pulseboard.operators.hypothesis import welch_test
 from pulseboard.operators.ranks import prefix_sums
-from pulseboard.plans.experiments import AA_ARMS, AB_ARMS, aa_units, ab_units
+from pulseboard.plans.experiments import AA_ARMS, AB_ARMS, aa_units, ab_units, saved
 
 AA_SAMPLE_SIZE = 500
 AA_REPLICATES = 10_000
@@ -196,7 +196,7 @@ def bootstrap_ctr_summary(boot: DataFrame, a=AB_ARMS[0], b=AB_ARMS[1]) -> DataFr
 
 
 def aa_resample_pvalues_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aa_resample_pvalues(aa_units(spark, data_dir))
+    return aa_resample_pvalues(saved(aa_units(spark, data_dir)))
 
 
 def aa_false_positive_rate_query(spark: SparkSession, data_dir: str) -> DataFrame:
