@@ -82,19 +82,22 @@ def daily_cohort_activity(feed: DataFrame, as_of=AS_OF, lookback_days: int = LOO
     or later, with the user's cohort and source.
 
     A user's cohort is the day of their earliest row; their source is that of their earliest row with a
-    source (ties: smallest name). Raw rows collapse to user-days before any join, so a heavy user costs at
-    most one row per active day."""
+    source (ties: smallest name). One scan and one aggregate per user: the cohort, the first sourced row and
+    the set of active days (bounded by the calendar, merged map-side, so a heavy user costs one small set
+    per task), which is then exploded back to user-days. No join, no second pass over the log."""
     as_of = as_date(as_of)
+    day = F.to_date("time")
     first = F.when(F.col("source").isNotNull(), F.struct("time", "source"))
-    per_day = feed.groupBy("user_id", F.to_date("time").alias("day")).agg(F.min(first).alias("_first"))
     users = (
-        per_day.groupBy("user_id")
-        .agg(F.min("day").alias("cohort"), F.min("_first").alias("_first"))
+        feed.groupBy("user_id")
+        .agg(
+            F.min(day).alias("cohort"),
+            F.min(first).alias("_first"),
+            F.collect_set(F.when(day < F.lit(as_of), day)).alias("_days"),
+        )
         .where(F.col("_first").isNotNull() & (F.col("cohort") >= F.lit(as_of - dt.timedelta(days=lookback_days))))
-        .select("user_id", "cohort", F.col("_first.source").alias("source"))
     )
-    active = per_day.where(F.col("day") < F.lit(as_of)).select("user_id", "day")
-    return active.join(users, "user_id")
+    return users.select("user_id", F.explode("_days").alias("day"), "cohort", F.col("_first.source").alias("source"))
 
 
 def daily_source_cohorts(feed: DataFrame, as_of=AS_OF, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -144,25 +147,25 @@ def weekly_source_retention(feed: DataFrame, as_of=AS_OF) -> DataFrame:
     user's earliest row), source and week offset, the active users, the cohort size and retention. Only
     ISO weeks that end before the week of ``as_of`` count, so every week is complete.
 
-    The source is chosen as for daily cohorts. Rows collapse to user-weeks first, so the work and the join
-    grow with active user-weeks, not with events, and long histories stay one row per user and week."""
+    The source is chosen as for daily cohorts. One aggregate per user collects the cohort week, the first
+    sourced row and the set of active weeks (bounded by the calendar, merged map-side), so long histories
+    cost one scan and one shuffle."""
     as_of = as_date(as_of)
     current_week = as_of - dt.timedelta(days=as_of.weekday())
+    week = iso_week_monday(F.to_date("time"))
     first = F.when(F.col("source").isNotNull(), F.struct("time", "source"))
-    per_week = feed.groupBy("user_id", iso_week_monday(F.to_date("time")).alias("week")).agg(
-        F.min(first).alias("_first")
-    )
     users = (
-        per_week.groupBy("user_id")
-        .agg(F.min("week").alias("cohort_week"), F.min("_first").alias("_first"))
-        .where(F.col("_first").isNotNull() & (F.col("cohort_week") < F.lit(current_week)))
-        .select("user_id", "cohort_week", F.col("_first.source").alias("source"))
+        feed.groupBy("user_id")
+        .agg(
+            F.min(week).alias("cohort_week"),
+            F.min(first).alias("_first"),
+            F.collect_set(F.when(week < F.lit(current_week), week)).alias("_weeks"),
+        )
+        .where(F.col("_first").isNotNull())
     )
-    active = per_week.where(F.col("week") < F.lit(current_week)).select("user_id", "week")
+    active = users.select("cohort_week", F.col("_first.source").alias("source"), F.explode("_weeks").alias("week"))
     period = (F.datediff("week", "cohort_week") / 7).cast("int")
-    counts = active.join(users, "user_id").groupBy("cohort_week", "source", period.alias("period")).agg(
-        F.count(F.lit(1)).alias("users")
-    )
+    counts = active.groupBy("cohort_week", "source", period.alias("period")).agg(F.count(F.lit(1)).alias("users"))
     size = F.max(F.when(F.col("period") == 0, F.col("users"))).over(Window.partitionBy("cohort_week", "source"))
     return counts.select(
         "cohort_week", "source", "period", "users", size.alias("cohort_size"), (F.col("users") / size).alias("retention")

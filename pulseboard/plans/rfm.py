@@ -54,7 +54,9 @@ def rfm_metrics(
         .where((ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz")))
         .join(totals, "order_id")
     )
-    now = p.select(F.max("order_purchase_timestamp") + F.expr("INTERVAL 1 DAY")).scalar()
+    # One scalar subquery, attached once: every later reference reads the column.
+    p = p.withColumn("_now", p.select(F.max("order_purchase_timestamp") + F.expr("INTERVAL 1 DAY")).scalar())
+    now = F.col("_now")
     recent = ts >= now - F.expr(f"INTERVAL {int(period_days)} DAYS")
     return p.groupBy("customer_unique_id").agg(
         F.min(whole_days(ts, now)).cast("int").alias("recency"),
@@ -177,11 +179,11 @@ def rfm_metrics_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_quintiles_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm_quintiles(_rfm(spark, data_dir))
+    return rfm_quintiles(_rfm_saved(spark, data_dir))
 
 
 def rfm_quintiles_approx_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm_quintiles_approx(_rfm(spark, data_dir))
+    return rfm_quintiles_approx(_rfm_saved(spark, data_dir))
 
 
 def rfm_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
