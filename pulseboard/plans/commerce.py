@@ -5,6 +5,8 @@ A purchase is an order with status exactly 'delivered'; a person is a customer_u
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,29 +21,42 @@ from pulseboard.sources.readers import read_table
 UNDELIVERED_REASONS = ("canceled", "unavailable")
 
 
-def column_profile(df: DataFrame, table_name: str, column: str) -> DataFrame:
-    """Rows, NULLs, distinct non-null values and values on more than one row, for one column."""
-    per_value = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    key = F.col(column)
-    return per_value.agg(
-        F.lit(table_name).alias("table_name"),
-        F.lit(column).alias("key_column"),
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_rows"),
+def table_profile(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
+    """Per column: rows, NULLs, distinct non-null values and values on more than one row, for several columns
+    of one table in one scan. The rows are reshaped to (column, value) pairs, counted per value with a
+    map-side combined aggregate (a value on a third of all rows is one partial row per task) and summarised
+    per column; every column gets a row, with zeros for an empty table."""
+    types = {df.schema[c].dataType for c in columns}
+    same_type = len(types) == 1
+
+    def value(c):
+        return F.col(c) if same_type else F.col(c).cast("string")
+
+    pairs = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("key_column"), value(c).alias("_v")) for c in columns])).alias("_k")
+    ).select("_k.key_column", "_k._v")
+    per_value = pairs.groupBy("key_column", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    key = F.col("_v")
+    stats = per_value.groupBy("key_column").agg(
+        F.sum("_n").cast("long").alias("n_rows"),
         F.coalesce(F.sum(F.when(key.isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("n_null"),
         F.count(key).alias("n_distinct"),
         F.count_if(key.isNotNull() & (F.col("_n") > 1)).alias("n_repeated"),
     )
+    # One row per profiled column (a list fixed by the caller), so an empty table still reports zeros.
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "key_column string")
+    counts = ["n_rows", "n_null", "n_distinct", "n_repeated"]
+    return F.broadcast(names).join(stats, "key_column", "left").select(
+        F.lit(table_name).alias("table_name"), "key_column", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]
+    )
 
 
 def key_profile(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
-    """Profiles of the key columns of the three exports, one row per column."""
+    """Profiles of the key columns of the three exports, one row per column; one scan per table."""
     parts = [
-        column_profile(orders, "shop_orders", "order_id"),
-        column_profile(orders, "shop_orders", "customer_id"),
-        column_profile(customers, "customers", "customer_id"),
-        column_profile(customers, "customers", "customer_unique_id"),
-        column_profile(items, "order_items", "order_id"),
-        column_profile(items, "order_items", "product_id"),
+        table_profile(orders, "shop_orders", ["order_id", "customer_id"]),
+        table_profile(customers, "customers", ["customer_id", "customer_unique_id"]),
+        table_profile(items, "order_items", ["order_id", "product_id"]),
     ]
     return reduce(DataFrame.unionByName, parts)
 

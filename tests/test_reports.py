@@ -174,3 +174,16 @@ def test_weekly_messages_from_user_days_equal_the_log(spark):
         derived = kpis.weekly_messages(msgs, kpis.app_user_days(feed, msgs))
         assert direct.count() == derived.count() > 0
         assert direct.exceptAll(derived).count() == 0
+
+
+def test_table_profile_counts_and_empty_table(spark):
+    rows = [("a", 1), ("a", None), ("b", 2), (None, 2), ("A", 3)]
+    df = spark.createDataFrame(rows, "k string, n int")
+    got = {r.key_column: r for r in commerce.table_profile(df, "t", ["k", "n"]).collect()}
+    assert (got["k"].n_rows, got["k"].n_null, got["k"].n_distinct, got["k"].n_repeated) == (5, 1, 3, 1)
+    assert (got["n"].n_rows, got["n"].n_null, got["n"].n_distinct, got["n"].n_repeated) == (5, 1, 3, 1)
+    empty = commerce.table_profile(df.where("false"), "t", ["k", "n"]).collect()
+    assert sorted((r.key_column, r.n_rows, r.n_null, r.n_distinct, r.n_repeated) for r in empty) == [
+        ("k", 0, 0, 0, 0),
+        ("n", 0, 0, 0, 0),
+    ]
