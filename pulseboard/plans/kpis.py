@@ -167,26 +167,31 @@ def stickiness(feed: DataFrame, as_of=AS_OF) -> DataFrame:
 def stickiness_rolling_30d(feed: DataFrame, window_days: int = ROLLING_DAYS) -> DataFrame:
     """DAU over the users active on any of the ``window_days`` days ending that day.
 
-    A distinct count over a sliding window, done without listing users per day: each user-day adds +1 from
-    the first report day it newly covers (after the previous active day's coverage ends) and -1 when its
-    coverage ends; a running sum over the calendar (one row per day) gives the window's distinct users."""
-    ud = feed.select("user_id", F.to_date("time").alias("day")).distinct()
-    prev = F.lag("day").over(Window.partitionBy("user_id").orderBy("day"))
-    starts = ud.withColumn("_prev", prev).select(
-        F.when(F.col("_prev").isNull(), F.col("day"))
-        .otherwise(F.greatest(F.col("day"), F.date_add("_prev", window_days)))
-        .alias("_from"),
-        F.date_add("day", window_days).alias("_to"),
-    )
-    events = starts.select(
-        F.explode(F.array(F.struct(F.col("_from").alias("d"), F.lit(1).alias("x")), F.struct(F.col("_to").alias("d"), F.lit(-1).alias("x")))).alias("_e")
-    ).select(F.col("_e.d").alias("day"), F.col("_e.x").alias("x"))
-    dau = ud.groupBy("day").agg(F.count(F.lit(1)).alias("dau"))
-    deltas = events.unionByName(dau.select("day", F.lit(0).alias("x"))).groupBy("day").agg(F.sum("x").alias("_delta"))
+    A distinct count over a sliding window, done without listing users per day. One aggregate per user
+    collects their sorted active days (bounded by the calendar, merged map-side). Each active day then adds
+    +1 from the first report day it newly covers (after the previous active day's coverage ends), -1 when its
+    coverage ends, and 1 to that day's DAU; one aggregate per day and a running sum over the calendar (one
+    row per day) give the window's distinct users. One scan of the log."""
+    days = feed.groupBy("user_id").agg(F.array_sort(F.collect_set(F.to_date("time"))).alias("_d"))
+
+    def marks(i):
+        d = F.col("_d")[i]
+        start = F.when(i == 0, d).otherwise(F.greatest(d, F.date_add(F.col("_d")[i - 1], window_days)))
+        return F.array(
+            F.struct(start.alias("day"), F.lit(1).alias("x"), F.lit(0).alias("u")),
+            F.struct(F.date_add(d, window_days).alias("day"), F.lit(-1).alias("x"), F.lit(0).alias("u")),
+            F.struct(d.alias("day"), F.lit(0).alias("x"), F.lit(1).alias("u")),
+        )
+
+    events = days.select(
+        F.explode(F.flatten(F.transform(F.sequence(F.lit(0), F.size("_d") - 1), marks))).alias("_e")
+    ).select("_e.day", "_e.x", "_e.u")
+    per_day = events.groupBy("day").agg(F.sum("x").alias("_delta"), F.sum("u").cast("long").alias("dau"))
     # One row per calendar day of the log: the running sum is over the calendar, not over users.
-    covered = deltas.select("day", F.sum("_delta").over(Window.orderBy("day")).alias("mau"))
-    out = dau.join(covered, "day")
-    return out.select("day", "dau", F.col("mau").cast("long").alias("mau"), round_half_even(ratio("dau", "mau"), 2).alias("stickiness"))
+    covered = per_day.select("day", "dau", F.sum("_delta").over(Window.orderBy("day")).cast("long").alias("mau"))
+    return covered.where(F.col("dau") > 0).select(
+        "day", "dau", "mau", round_half_even(ratio("dau", "mau"), 2).alias("stickiness")
+    )
 
 
 def app_user_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
