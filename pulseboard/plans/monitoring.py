@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from pulseboard.functions.columns import is_like, is_view, quarter_hour_start, ratio
 from pulseboard.plans.common import as_datetime, ts_lit
@@ -141,19 +142,25 @@ def log_series(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 def gap_filled_log_series(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Each log's metrics on every 15-minute bucket from that log's first to last bucket with a row, empty
-    buckets given 0. The grid comes from ``sequence`` over the log's span, so it grows with the calendar
-    only."""
+    buckets given 0. Each bucket with rows emits itself and the empty buckets up to the next bucket of the
+    same metric (a window per metric over one row per bucket, so it grows with the calendar only); the log
+    is scanned once."""
+    step = F.expr("INTERVAL 15 MINUTES")
     parts = []
     for buckets, metrics in ((feed_buckets(feed), FEED_METRICS), (message_buckets(messages), MESSAGE_METRICS)):
         s = buckets.unpivot("bucket_start", list(metrics), "metric", "value").select(
             "metric", "bucket_start", F.col("value").cast("double").alias("value")
         )
-        span = buckets.agg(F.min("bucket_start").alias("_lo"), F.max("bucket_start").alias("_hi"))
-        grid = span.select(F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 15 MINUTES"))).alias("bucket_start")).select(
-            F.explode(F.array(*[F.lit(m) for m in metrics])).alias("metric"), "bucket_start"
-        )
-        filled = grid.join(s, ["metric", "bucket_start"], "left").select(
-            "metric", "bucket_start", F.coalesce("value", F.lit(0.0)).alias("value")
+        nxt = F.lead("bucket_start").over(Window.partitionBy("metric").orderBy("bucket_start"))
+        with_next = s.withColumn("_next", nxt)
+        first_empty = F.col("bucket_start") + step
+        empty = F.when(
+            F.col("_next") > first_empty, F.sequence(first_empty, F.col("_next") - step, step)
+        ).otherwise(F.array().cast(ArrayType(s.schema["bucket_start"].dataType)))
+        own = F.array(F.struct(F.col("bucket_start").alias("b"), F.col("value").alias("v")))
+        zeros = F.transform(empty, lambda b: F.struct(b.alias("b"), F.lit(0.0).alias("v")))
+        filled = with_next.select("metric", F.explode(F.concat(own, zeros)).alias("_c")).select(
+            "metric", F.col("_c.b").alias("bucket_start"), F.col("_c.v").alias("value")
         )
         parts.append(filled)
     return reduce(DataFrame.unionByName, parts)
