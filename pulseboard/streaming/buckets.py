@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +20,8 @@ from pulseboard.sources import schemas
 
 LATENESS = "1 day"
 BUCKET = "15 minutes"
+# Disjoint user sets per open bucket in the state store.
+STATE_PARTS = 16
 
 
 def read_log_stream(
@@ -37,24 +39,42 @@ def _event_time(stream: DataFrame, lateness: str) -> DataFrame:
     return stream.withColumn("_event_time", F.col("time").cast("timestamp")).withWatermark("_event_time", lateness)
 
 
-def feed_bucket_stream(feed: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Per 15-minute bucket: distinct users, views and likes. Distinct users are a set per open bucket in
-    the state store; the watermark drops a bucket's state once it is ``lateness`` behind."""
+def _user_part(parts: int) -> Column:
+    return F.pmod(F.xxhash64(F.col("user_id")), F.lit(parts)).cast("int")
+
+
+def feed_bucket_parts(feed: DataFrame, lateness: str = LATENESS, parts: int = STATE_PARTS) -> DataFrame:
+    """Per 15-minute window (``_w``) and user part: distinct users, views and likes. A bucket's distinct users
+    are kept as ``parts`` disjoint sets (users split by a hash of their id), so no single state row or task
+    holds a whole bucket's audience; the part counts add up exactly. The watermark drops a bucket's state
+    once it is ``lateness`` behind."""
     ev = _event_time(feed, lateness)
-    agg = ev.groupBy(F.window("_event_time", BUCKET).alias("_w")).agg(
+    return ev.groupBy(F.window("_event_time", BUCKET).alias("_w"), _user_part(parts).alias("user_part")).agg(
         F.size(F.collect_set("user_id")).cast("long").alias("feed_users"),
         F.count_if(is_view("action")).alias("views"),
         F.count_if(is_like("action")).alias("likes"),
     )
-    return agg.select(F.col("_w.start").cast("timestamp_ntz").alias("bucket_start"), *FEED_METRICS)
 
 
-def message_bucket_stream(messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def message_bucket_parts(messages: DataFrame, lateness: str = LATENESS, parts: int = STATE_PARTS) -> DataFrame:
+    """As ``feed_bucket_parts``, for senders and messages."""
     ev = _event_time(messages, lateness)
-    agg = ev.groupBy(F.window("_event_time", BUCKET).alias("_w")).agg(
+    return ev.groupBy(F.window("_event_time", BUCKET).alias("_w"), _user_part(parts).alias("user_part")).agg(
         F.size(F.collect_set("user_id")).cast("long").alias("message_users"), F.count(F.lit(1)).alias("messages")
     )
-    return agg.select(F.col("_w.start").cast("timestamp_ntz").alias("bucket_start"), *MESSAGE_METRICS)
+
+
+def _bucket_start() -> Column:
+    return F.col("_w.start").cast("timestamp_ntz").alias("bucket_start")
+
+
+def feed_bucket_stream(feed: DataFrame, lateness: str = LATENESS, parts: int = STATE_PARTS) -> DataFrame:
+    """Feed metrics per bucket and user part, for an update-mode sink; ``bucket_table`` adds the parts."""
+    return feed_bucket_parts(feed, lateness, parts).select(_bucket_start(), "user_part", *FEED_METRICS)
+
+
+def message_bucket_stream(messages: DataFrame, lateness: str = LATENESS, parts: int = STATE_PARTS) -> DataFrame:
+    return message_bucket_parts(messages, lateness, parts).select(_bucket_start(), "user_part", *MESSAGE_METRICS)
 
 
 def _batch_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
@@ -74,6 +94,14 @@ def upsert_table(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFr
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
+def bucket_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current bucket metrics of a ``start_bucket_metrics`` table: the latest row of each (bucket, user
+    part), summed over the parts."""
+    parts = upsert_table(spark, table_dir, ["bucket_start", "user_part"])
+    metrics = [c for c in parts.columns if c not in ("bucket_start", "user_part")]
+    return parts.groupBy("bucket_start").agg(*[F.sum(c).cast("long").alias(c) for c in metrics])
+
+
 def start_bucket_metrics(
     buckets: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -89,13 +117,16 @@ def start_bucket_metrics(
 
 def closed_bucket_stream(feed: DataFrame, messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Both logs' metrics as ``metric, bucket_start, value`` rows, emitted once per bucket after the
-    watermark closes it (append mode)."""
-    f = feed_bucket_stream(feed, lateness).select(
-        "bucket_start", F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in FEED_METRICS])).alias("_m")
-    )
-    m = message_bucket_stream(messages, lateness).select(
-        "bucket_start", F.explode(F.array(*[F.struct(F.lit(x).alias("metric"), F.col(x).cast("double").alias("value")) for x in MESSAGE_METRICS])).alias("_m")
-    )
+    watermark closes it (append mode). The user parts of a bucket close together; a second windowed
+    aggregate, chained on the first, adds them up."""
+
+    def closed(parts: DataFrame, metrics) -> DataFrame:
+        whole = parts.groupBy("_w").agg(*[F.sum(m).cast("long").alias(m) for m in metrics])
+        cells = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
+        return whole.select(_bucket_start(), F.explode(cells).alias("_m"))
+
+    f = closed(feed_bucket_parts(feed, lateness), FEED_METRICS)
+    m = closed(message_bucket_parts(messages, lateness), MESSAGE_METRICS)
     return f.unionByName(m).select("_m.metric", "bucket_start", "_m.value")
 
 

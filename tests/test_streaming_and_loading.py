@@ -49,7 +49,7 @@ def test_stream_bucket_metrics_equal_batch_after_restart(spark, tmp_path):
         _land(files, landing, step)
         stream = sb.read_log_stream(spark, str(landing), schemas.FEED_ACTIONS, max_files_per_trigger=1)
         sb.start_bucket_metrics(sb.feed_bucket_stream(stream), str(tmp_path / "table"), str(tmp_path / "ckpt")).awaitTermination()
-    got = sb.upsert_table(spark, str(tmp_path / "table"), ["bucket_start"])
+    got = sb.bucket_table(spark, str(tmp_path / "table"))
     batch = monitoring.feed_buckets(read_table(spark, data_dir("sf0.01"), "feed_actions"))
     assert got.count() == batch.count()
     assert got.exceptAll(batch.select(*got.columns)).count() == 0
