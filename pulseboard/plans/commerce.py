@@ -37,18 +37,22 @@ def table_profile(df: DataFrame, table_name: str, columns: Sequence[str]) -> Dat
     ).select("_k.key_column", "_k._v")
     per_value = pairs.groupBy("key_column", "_v").agg(F.count(F.lit(1)).alias("_n"))
     key = F.col("_v")
-    stats = per_value.groupBy("key_column").agg(
-        F.sum("_n").cast("long").alias("n_rows"),
-        F.coalesce(F.sum(F.when(key.isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("n_null"),
-        F.count(key).alias("n_distinct"),
-        F.count_if(key.isNotNull() & (F.col("_n") > 1)).alias("n_repeated"),
-    )
-    # One row per profiled column (a list fixed by the caller), so an empty table still reports zeros.
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "key_column string")
-    counts = ["n_rows", "n_null", "n_distinct", "n_repeated"]
-    return F.broadcast(names).join(stats, "key_column", "left").select(
-        F.lit(table_name).alias("table_name"), "key_column", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]
-    )
+    kc, key, n = F.col("key_column"), F.col("_v"), F.col("_n")
+
+    def summary(c):
+        mine = kc == F.lit(c)
+        return F.struct(
+            F.lit(table_name).alias("table_name"),
+            F.lit(c).alias("key_column"),
+            F.coalesce(F.sum(F.when(mine, n)), F.lit(0)).cast("long").alias("n_rows"),
+            F.coalesce(F.sum(F.when(mine & key.isNull(), n)), F.lit(0)).cast("long").alias("n_null"),
+            F.count_if(mine & key.isNotNull()).alias("n_distinct"),
+            F.count_if(mine & key.isNotNull() & (n > 1)).alias("n_repeated"),
+        )
+
+    # A global aggregate always yields its one row, so an empty table still reports zeros for every column.
+    stats = per_value.agg(F.array(*[summary(c) for c in columns]).alias("_s"))
+    return stats.select(F.explode("_s").alias("_p")).select("_p.*")
 
 
 def key_profile(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
