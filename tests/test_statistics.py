@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pulseboard.operators.hypothesis import rank_sum_test, superiority, welch_test
 from pulseboard.operators.ranks import interpolated_quantiles, nearest_rank_quantile, order_statistics, prefix_sums
 from pulseboard.operators.tables import equal_width_histogram
-from pulseboard.plans import experiments
+from pulseboard.plans import cohorts, experiments
 from pulseboard.plans.common import experiment_units
 from pulseboard.sources.readers import read_table
 from tests.conftest import data_dir
@@ -161,3 +161,82 @@ def test_bucket_quantile_uses_nearest_rank(spark):
     ).withColumn("ctr", F.col("likes") / F.col("views"))
     rows = experiments.bucket_ctr(units, buckets=1).collect()
     assert rows[0].ctr_q90 == 1.0 and rows[0].users == 10
+
+
+def _py_welch(a, b):
+    ma, mb = sum(a) / len(a), sum(b) / len(b)
+    va = sum((x - ma) ** 2 for x in a) / (len(a) - 1) / len(a)
+    vb = sum((x - mb) ** 2 for x in b) / (len(b) - 1) / len(b)
+    t = (ma - mb) / math.sqrt(va + vb)
+    dof = (va + vb) ** 2 / (va * va / (len(a) - 1) + vb * vb / (len(b) - 1))
+    return t, dof, _t_sf(t, dof)
+
+
+def _py_rank_sum(a, b):
+    vals = sorted([(v, 0) for v in a] + [(v, 1) for v in b])
+    ranks, i = {}, 0
+    while i < len(vals):
+        j = i
+        while j < len(vals) and vals[j][0] == vals[i][0]:
+            j += 1
+        ranks[vals[i][0]] = ((i + 1) + j) / 2, j - i
+        i = j
+    na, nb = len(a), len(b)
+    n = na + nb
+    u = sum(ranks[v][0] for v in a) - na * (na + 1) / 2
+    ties = sum(c**3 - c for _, c in ranks.values())
+    var = na * nb / 12 * (n + 1 - ties / (n * (n - 1)))
+    z = (abs(u - na * nb / 2) - 0.5) / math.sqrt(var)
+    return u, z, min(1.0, math.erfc(z / math.sqrt(2)))
+
+
+def test_smoothed_ttest_query_against_python(spark):
+    rows = _python_units(spark, "sf0.01")
+    g = {}
+    for arm in (1, 2):
+        mine = [r for r in rows if r["exp_group"] == arm]
+        g[arm] = sum(r["likes"] for r in mine) / sum(r["views"] for r in mine)
+    smooth = {
+        arm: [(r["likes"] + 5 * g[arm]) / (r["views"] + 5) for r in rows if r["exp_group"] == arm] for arm in (1, 2)
+    }
+    t, dof, p = _py_welch(smooth[1], smooth[2])
+    r = experiments.smoothed_ctr_ttest_query(spark, data_dir("sf0.01")).first()
+    assert (r.n_a, r.n_b) == (len(smooth[1]), len(smooth[2]))
+    assert math.isclose(r.t, t, rel_tol=1e-9) and math.isclose(r.df, dof, rel_tol=1e-9)
+    assert math.isclose(r.p_value, p, abs_tol=1e-7)
+
+
+def test_linearization_comparison_against_python(spark):
+    for scale in ("sf0.01", "odd"):
+        rows = _python_units(spark, scale)
+        control = [r for r in rows if r["exp_group"] == 1]
+        g = sum(r["likes"] for r in control) / sum(r["views"] for r in control)
+        got = {r.metric: r for r in experiments.linearization_comparison_query(spark, data_dir(scale)).collect()}
+        raw = [[r["ctr"] for r in rows if r["exp_group"] == arm and r["ctr"] is not None] for arm in (1, 2)]
+        lin = [[r["likes"] - g * r["views"] for r in rows if r["exp_group"] == arm] for arm in (1, 2)]
+        for metric, (a, b) in (("ctr", raw), ("linearized_likes", lin)):
+            t, dof, p = _py_welch(a, b)
+            assert (got[metric].n_a, got[metric].n_b) == (len(a), len(b))
+            assert math.isclose(got[metric].t, t, rel_tol=1e-9) and math.isclose(got[metric].p_value, p, abs_tol=1e-7)
+
+
+def test_bucket_tests_against_python(spark):
+    buckets = experiments.bucket_ctr_query(spark, data_dir("sf0.01")).collect()
+    got = {r.metric: r for r in experiments.bucket_ctr_tests_query(spark, data_dir("sf0.01")).collect()}
+    for metric in ("ctr", "ctr_q90"):
+        a = [r[metric] for r in buckets if r.exp_group == 1 and r[metric] is not None]
+        b = [r[metric] for r in buckets if r.exp_group == 2 and r[metric] is not None]
+        u, z, p = _py_rank_sum(a, b)
+        assert (got[metric].n_a, got[metric].n_b) == (len(a), len(b))
+        assert math.isclose(got[metric].statistic, u) and math.isclose(got[metric].z, z, rel_tol=1e-9)
+        assert math.isclose(got[metric].p_value, p, rel_tol=1e-9)
+
+
+def test_retention_curve_test_against_python(spark):
+    curves = cohorts.median_retention_curve_query(spark, data_dir("sf0.01")).collect()
+    a = [r.median_retention for r in curves if r.source == "ads"]
+    b = [r.median_retention for r in curves if r.source == "organic"]
+    u, z, p = _py_rank_sum(a, b)
+    r = cohorts.compare_retention_curves_query(spark, data_dir("sf0.01")).first()
+    assert (r.n_a, r.n_b) == (len(a), len(b)) and math.isclose(r.u_a, u)
+    assert math.isclose(r.z, z, rel_tol=1e-9) and math.isclose(r.p_value, p, rel_tol=1e-9)
