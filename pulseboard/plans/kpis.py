@@ -157,11 +157,24 @@ def weekly_messages(messages: DataFrame, user_days: DataFrame | None = None) ->
 
 
 def stickiness(feed: DataFrame, as_of=AS_OF) -> DataFrame:
-    """DAU over the distinct users seen at or before ``as_of`` 00:00 (one number for all days), 2 decimals."""
-    seen = feed.where(F.col("time") <= ts_lit(dt.datetime.combine(as_date(as_of), dt.time())))
-    mau = seen.select(F.count_distinct("user_id")).scalar()
-    daily = feed.groupBy(F.to_date("time").alias("day")).agg(F.count_distinct("user_id").alias("dau"))
-    return daily.select("day", "dau", mau.alias("mau"), round_half_even(ratio("dau", mau), 2).alias("stickiness"))
+    """DAU over the distinct users seen at or before ``as_of`` 00:00 (one number for all days), 2 decimals.
+
+    One scan: an aggregate per user gives their active days (bounded by the calendar, merged map-side) and
+    whether they were seen by the cut-off; each user then contributes a row per active day and one marker
+    row, and one aggregate per day counts both. The total sits on the marker row and reaches every day
+    through a window over the per-day table (one row per day)."""
+    cutoff = ts_lit(dt.datetime.combine(as_date(as_of), dt.time()))
+    users = feed.groupBy("user_id").agg(
+        F.collect_set(F.to_date("time")).alias("_days"), (F.min("time") <= cutoff).alias("_seen")
+    )
+    marks = F.concat(
+        F.transform("_days", lambda d: F.struct(d.alias("day"), F.lit(1).alias("n"))),
+        F.array(F.struct(F.lit(None).cast("date").alias("day"), F.col("_seen").cast("int").alias("n"))),
+    )
+    per_day = users.select(F.explode(marks).alias("_m")).groupBy("_m.day").agg(F.sum("_m.n").cast("long").alias("n"))
+    mau = F.max(F.when(F.col("day").isNull(), F.col("n"))).over(Window.partitionBy())
+    daily = per_day.select("day", F.col("n").alias("dau"), mau.alias("mau")).where(F.col("day").isNotNull())
+    return daily.select("day", "dau", "mau", round_half_even(ratio("dau", "mau"), 2).alias("stickiness"))
 
 
 def stickiness_rolling_30d(feed: DataFrame, window_days: int = ROLLING_DAYS) -> DataFrame:
