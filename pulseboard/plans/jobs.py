@@ -8,7 +8,6 @@ its partitions (dynamic partition overwrite) and never appends.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from pulseboard.plans import cohorts, experiments, kpis, monitoring, resampling,
 from pulseboard.plans.common import as_date, as_datetime, experiment_units
 from pulseboard.session import output_root, source_tag, use_utc
 from pulseboard.sources.readers import read_table, table_path
-from pulseboard.sources.sinks import read_run, write_outbox, write_run, write_table
+from pulseboard.sources.sinks import write_outbox, write_run, write_table
 
 
 def source_retention_job(feed: DataFrame, out_dir: str, as_of=cohorts.AS_OF, lookback_days: int = cohorts.LOOKBACK_DAYS) -> DataFrame:
