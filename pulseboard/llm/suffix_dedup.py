@@ -116,6 +116,8 @@ def repeated_strings(texts: list[bytes], shifts: list[int]) -> list[np.ndarray]:
     for r in range(CELL):  # strings that start r bytes into the cell before
         start = order * CELL - CELL + r
         inside = (start >= starts[section]) & (start + LENGTH <= ends[section])
+        if not inside.any():
+            continue
         start, group, cell = start[inside], class_of[inside], order[inside]
         rest = cells[cell - 1] >> np.uint64(8 * r)
         if r:
