@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -242,24 +243,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Every place of a repeated string loses its bytes, the first one too. A missing text counts as empty.
     """
-    columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans")]
-    text = text_or_empty()
-    rows = docs.select(F.struct(*columns).alias("row"), F.xxhash64("doc_id", text).alias("key"), text.cast("binary").alias("text"))
-    joined = rows.join(repeated_ranges(docs), "key", "left")
-
-    @F.pandas_udf("kept binary, n_removed long, n_spans long")
-    def cut(texts, ranges):
-        import pandas as pd
+    added = ("kept", "n_bytes", "n_removed", "n_spans")
+    columns = [F.col(f"`{c}`") for c in docs.columns if c not in added]
+    rows = docs.select(F.struct(*columns).alias("row"), F.xxhash64("doc_id", text_or_empty()).alias("key"))
+    joined = rows.join(repeated_ranges(docs), "key", "left").select("row", "ranges", F.col("row.text").alias("text"))
 
+    @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
+    def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         out = []
-        for text, found in zip(texts, ranges, strict=True):
-            spans = merged(found) if found is not None else []
-            out.append((without(text, spans), sum(e - b for b, e in spans), len(spans)))
-        return pd.DataFrame(out, columns=["kept", "n_removed", "n_spans"])
+        for text, ranges in zip(texts, found, strict=True):
+            text, spans = (text or "").encode(), merged(ranges) if ranges is not None else []
+            out.append((without(text, spans), len(text), sum(e - b for b, e in spans), len(spans)))
+        return pd.DataFrame(out, columns=added)
 
-    return joined.select("row", F.octet_length("text").cast("long").alias("n_bytes"), cut("text", "ranges").alias("c")).select(
-        "row.*", "n_bytes", "c.*"
-    )
+    return joined.select("row", cut("text", "ranges").alias("c")).select("row.*", "c.*")
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
