@@ -3,7 +3,7 @@ folder, keyed by its run (date, time or experiment), and returns its main table
 
 Writing and reading back also cuts lineage: later steps of a job start from the stored table instead of
 recomputing the plan, and a lost executor only costs the current step. A rerun of the same run key replaces
-its partitions (dynamic partition overwrite) and never appends.
+its own folders and never appends.
 """
 
 from __future__ import annotations
@@ -38,8 +38,9 @@ def monthly_cohort_job(orders: DataFrame, customers: DataFrame, out_dir: str) ->
     return retention
 
 
-def _run_id(first, last, *arms) -> str:
-    return f"{as_date(first)}_{as_date(last)}_" + "-".join(str(a) for a in arms)
+def _run_id(first, last, *tested) -> str:
+    """A run is its days and the arms or pairs of arms that it tests."""
+    return f"{as_date(first)}_{as_date(last)}_" + "-".join(str(a) for a in tested)
 
 
 def aa_test_job(
@@ -82,7 +83,7 @@ def linearization_job(
 ) -> DataFrame:
     """Welch on raw ctr and on linearized likes for each (control, treatment) pair."""
     arms = sorted({a for p in pairs for a in p})
-    key = _run_id(first_day, last_day, *arms)
+    key = _run_id(first_day, last_day, *(f"{c}v{t}" for c, t in pairs))
     units = write_run(experiment_units(feed, first_day, last_day, arms), f"{out_dir}/units", "run_id", key)
     lin = reduce(
         DataFrame.unionByName,
@@ -131,7 +132,7 @@ def alert_job(feed: DataFrame, messages: DataFrame, out_dir: str, now=monitoring
     key = as_datetime(now).strftime("%Y-%m-%dT%H%M%S")
     fm = write_run(monitoring.feed_metrics_15m(feed, now), f"{out_dir}/feed_buckets", "run_time", key)
     mm = write_run(monitoring.message_metrics_15m(messages, now), f"{out_dir}/message_buckets", "run_time", key)
-    bands = monitoring.iqr_bands(monitoring.metric_series(fm, mm))
+    bands = write_run(monitoring.iqr_bands(monitoring.metric_series(fm, mm)), f"{out_dir}/bands", "run_time", key)
     alerts = write_run(monitoring.anomaly_alerts(bands), f"{out_dir}/alerts", "run_time", key)
     texts = monitoring.alert_messages(alerts, bands).select(
         F.lit("alert").alias("kind"), F.col("metric").alias("subject"), F.col("message").alias("text")
@@ -170,18 +171,19 @@ def app_series_long(
 def _report_text(pop: DataFrame, wow: DataFrame, as_of) -> DataFrame:
     lines = pop.select(
         F.format_string(
-            "%s: yesterday %s, day over day %s, week over week %s",
+            "%s: yesterday %s, the day before %s, a week ago %s, a month ago %s, day over day %s, week over week %s",
             "metric",
-            F.coalesce(F.format_number("value_1", 2), F.lit("n/a")),
+            *[F.coalesce(F.format_number(f"value_{k}", 2), F.lit("n/a")) for k in kpis.OFFSETS],
             F.coalesce(F.col("dod").cast("string"), F.lit("n/a")),
             F.coalesce(F.col("wow").cast("string"), F.lit("n/a")),
         ).alias("line")
     )
     head = wow.select(
         F.format_string(
-            "messages: last week %d, the week before %d, week over week %s",
+            "messages: last week %d, the week before %d, a month ago %d, week over week %s",
             "messages_w1",
             "messages_w2",
+            "messages_w4",
             F.coalesce(F.col("wow").cast("string"), F.lit("n/a")),
         ).alias("line")
     )
@@ -215,10 +217,11 @@ def rfm_segmentation_job(
     period_days: int = rfm.PERIOD_DAYS,
 ) -> DataFrame:
     """RFM from the raw exports: cut points, the per-person segment table and the segment distribution."""
-    metrics = write_table(rfm.rfm_metrics(orders, customers, items, start, end, period_days), f"{out_dir}/metrics")
-    cuts = write_table(rfm.rfm_quintiles(metrics), f"{out_dir}/cut_points")
-    table = write_table(rfm.rfm_segment_table(metrics, cuts), f"{out_dir}/segments")
-    write_table(rfm.rfm_segment_distribution(table), f"{out_dir}/segment_distribution")
+    key = f"{as_date(start)}_{as_date(end)}_{period_days}"
+    metrics = write_run(rfm.rfm_metrics(orders, customers, items, start, end, period_days), f"{out_dir}/metrics", "period", key)
+    cuts = write_run(rfm.rfm_quintiles(metrics), f"{out_dir}/cut_points", "period", key)
+    table = write_run(rfm.rfm_segment_table(metrics, cuts), f"{out_dir}/segments", "period", key)
+    write_run(rfm.rfm_segment_distribution(table), f"{out_dir}/segment_distribution", "period", key)
     return table
 
 

@@ -277,7 +277,7 @@ def period_over_period(series: DataFrame, as_of=AS_OF, offsets=OFFSETS) -> DataF
     day (1 vs 2) and week over week (1 vs 7) as ratios rounded to 2 decimals. ``offsets`` may also be
     (1, 2, 8, 31); dod and wow use the first, second and third offsets."""
     as_of = as_date(as_of)
-    names = [f"value_{k}" for k in OFFSETS]
+    names = [f"value_{k}" for k in offsets]
     cells = [
         F.max(F.when(F.col("day") == F.lit(as_of - dt.timedelta(days=k)), F.col("value"))).alias(n)
         for k, n in zip(offsets, names)

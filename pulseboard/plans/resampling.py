@@ -24,8 +24,8 @@ AA_REPLICATES = 10_000
 BOOTSTRAP_REPLICATES = 2_000
 SEED = 42
 ALPHA = 0.05
-# Arm indexes up to this many units (about 40 MB as a hashed relation) are broadcast to the sampled rows.
-BROADCAST_MAX_UNITS = 1_000_000
+# Bytes of a unit in the arm index when it is broadcast as a hashed relation.
+UNIT_BYTES = 40
 
 
 def _draw_budget(big_n: int, n: int) -> int:
@@ -47,7 +47,6 @@ def aa_resample_pvalues(
     replicates: int = AA_REPLICATES,
     seed: int = SEED,
     metric: str = "ctr",
-    broadcast_max_units: int = BROADCAST_MAX_UNITS,
 ) -> DataFrame:
     """Welch p-value of ``replicates`` A/A tests, each on ``min(n, smaller arm)`` units drawn from each arm
     without replacement, independently per replicate and arm.
@@ -56,7 +55,9 @@ def aa_resample_pvalues(
     values of a hashed sequence of indices, kept in draw order; sequential draws that skip repeats give a
     uniformly random subset. The work grows with replicates x n, not with the arm sizes. The arm sizes (one
     row per arm) are read first: they fix the sample size and decide whether the arm index is small enough
-    to broadcast to the sampled rows; beyond ``broadcast_max_units`` both sides are shuffled."""
+    to broadcast to the sampled rows under the session's threshold; beyond it both sides are shuffled. When a
+    sample takes more than half of an arm, the units to leave out are drawn instead. An empty arm leaves nothing to
+    test, so there are no rows."""
     vals = units.where(F.col(metric).isNotNull() & F.col("exp_group").isin(a, b)).select(
         "exp_group", "user_id", F.col(metric).cast("double").alias("value"), F.lit(1).alias("_one")
     )
@@ -64,14 +65,15 @@ def aa_resample_pvalues(
         "exp_group", F.col("_one_before").alias("_idx"), "value"
     )
     sizes = {r["exp_group"]: r["_big_n"] for r in vals.groupBy("exp_group").agg(F.count(F.lit(1)).alias("_big_n")).collect()}
+    sizes = {g: sizes.get(g, 0) for g in (a, b)}
     take = min([int(n), *sizes.values()])
     arms = F.array(
         *[
             F.struct(
                 F.lit(g).cast(vals.schema["exp_group"].dataType).alias("exp_group"),
                 F.lit(big_n).cast("long").alias("_big_n"),
-                F.lit(take).cast("long").alias("_n"),
-                F.lit(_draw_budget(big_n, take)).cast("int").alias("_m"),
+                F.lit(min(take, big_n - take)).cast("long").alias("_n"),
+                F.lit(_draw_budget(big_n, min(take, big_n - take))).cast("int").alias("_m"),
             )
             for g, big_n in sorted(sizes.items())
         ]
@@ -87,25 +89,27 @@ def aa_resample_pvalues(
 
     def index_of(k):
         u = uniform(seed, F.col("replicate"), F.col("exp_group"), k)
-        return F.when(F.col("_big_n") == F.col("_n"), k - 1).otherwise(F.floor(u * F.col("_big_n")))
+        return F.floor(u * F.col("_big_n"))
 
     draws = per_arm.select(
         "replicate",
         "exp_group",
         "_n",
+        "_big_n",
         F.slice(F.array_distinct(F.transform(F.sequence(F.lit(1), F.col("_m")), index_of)), 1, F.col("_n")).alias("_s"),
     )
+    left = F.array_except(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("_big_n") - 1, F.lit(0))), F.col("_s"))
     checked = draws.select(
         "replicate",
         "exp_group",
-        F.when(F.size("_s") == F.col("_n"), F.col("_s"))
+        F.when(F.size("_s") == F.col("_n"), F.when(F.col("_n") == take, F.col("_s")).otherwise(left))
         .otherwise(F.raise_error(F.lit("A/A resampling drew too few distinct units; raise the draw budget")))
         .alias("_s"),
     )
     sample = checked.select("replicate", "exp_group", F.explode("_s").alias("_idx")).withColumn(
         "_idx", F.col("_idx").cast("long")
     )
-    if sum(sizes.values()) <= broadcast_max_units:
+    if sum(sizes.values()) * UNIT_BYTES <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
         joined = sample.join(F.broadcast(indexed), ["exp_group", "_idx"])
     else:
         # The planner cannot size rows generated from a range, and the sample grows with replicates x n:
@@ -119,8 +123,8 @@ def aa_false_positive_rate(pvalues: DataFrame, alpha: float = ALPHA) -> DataFram
     """Replicates, sample size and the percent of replicates with p <= alpha."""
     return pvalues.agg(
         F.count(F.lit(1)).alias("replicates"),
-        F.max("n_a").cast("long").alias("n"),
-        (F.lit(100.0) * F.count_if(F.col("p_value") <= F.lit(alpha)) / F.count(F.lit(1))).alias("fpr_percent"),
+        F.coalesce(F.max("n_a"), F.lit(0)).cast("long").alias("n"),
+        F.try_divide(F.lit(100.0) * F.count_if(F.col("p_value") <= F.lit(alpha)), F.count(F.lit(1))).alias("fpr_percent"),
     )
 
 

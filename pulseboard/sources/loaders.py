@@ -1,10 +1,9 @@
 """Validating loaders: read raw logs and exports with declared schemas, set invalid rows aside with a reason
 and write clean tables.
 
-Valid and quarantined rows leave in one write, partitioned by ``load_status`` (and by day for the logs), so
-the raw input is scanned once. Dynamic partition overwrite makes a rerun replace exactly the partitions it
-writes: reloading a day replaces that day, and a load that stopped midway leaves no half partition behind
-(files are staged and moved at job commit).
+Valid and quarantined rows leave in one write and lie side by side: ``reason`` is NULL for a valid row. The raw input
+is scanned once, and replacing a day or a table replaces both kinds, also where one kind has no rows any more. Files
+are staged and moved at job commit, so a load that stopped midway leaves no half partition behind.
 """
 
 from __future__ import annotations
@@ -13,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.functions.columns import clean_action
+from pulseboard.plans.commerce import key_profile, table_profile
 from pulseboard.session import output_root, source_tag, use_utc
 from pulseboard.sources.readers import read_table, table_path
+from pulseboard.sources.sinks import write_table
 
-VALID, QUARANTINED = "valid", "quarantined"
 ACTIONS = ("view", "like")
 ARMS = (0, 1, 2, 3, 4)
 
@@ -32,16 +32,22 @@ def _arm_out_of_range(c: str = "exp_group") -> Column:
     return F.col(c).isNull() | ~F.col(c).isin(*ARMS)
 
 
-def write_split(tagged: DataFrame, path: str, extra_partitions: tuple[str, ...] = ()) -> None:
-    """Write rows with a nullable ``reason`` column, partitioned by load status (and ``extra_partitions``)."""
-    status = F.when(F.col("reason").isNull(), F.lit(VALID)).otherwise(F.lit(QUARANTINED))
-    (
-        tagged.withColumn("load_status", status)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_status", *extra_partitions)
-        .parquet(path)
-    )
+def write_days(tagged: DataFrame, path: str) -> DataFrame:
+    """Store rows with ``reason`` and ``day``, replacing exactly the days that they have, and return those days."""
+    tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    days = tagged.select("day").distinct()  # one row per calendar day
+    stored = tagged.sparkSession.read.schema(tagged.schema).parquet(path)
+    return stored.join(F.broadcast(days.withColumnRenamed("day", "_day")), F.col("day").eqNullSafe(F.col("_day")), "left_semi")
+
+
+def write_tagged(tagged: DataFrame, path: str) -> DataFrame:
+    """Replace a whole table of rows with ``reason`` and return its valid rows."""
+    tagged.write.mode("overwrite").parquet(path)
+    return valid(tagged.sparkSession.read.parquet(path))
+
+
+def valid(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("reason").isNull()).drop("reason")
 
 
 def load_feed_log(raw: DataFrame, out_dir: str) -> DataFrame:
@@ -58,8 +64,7 @@ def load_feed_log(raw: DataFrame, out_dir: str) -> DataFrame:
     tagged = raw.withColumn("reason", reason).withColumn(
         "action", F.when(F.col("reason").isNull(), act).otherwise(F.col("action"))
     ).withColumn("day", F.to_date("time"))
-    write_split(tagged, f"{out_dir}/feed_actions", ("day",))
-    return read_valid_log(raw.sparkSession, f"{out_dir}/feed_actions", raw.columns)
+    return valid(write_days(tagged, f"{out_dir}/feed_actions")).select(*raw.columns, "day")
 
 
 def load_message_log(raw: DataFrame, out_dir: str) -> DataFrame:
@@ -73,19 +78,12 @@ def load_message_log(raw: DataFrame, out_dir: str) -> DataFrame:
         ]
     )
     tagged = raw.withColumn("reason", reason).withColumn("day", F.to_date("time"))
-    write_split(tagged, f"{out_dir}/message_actions", ("day",))
-    return read_valid_log(raw.sparkSession, f"{out_dir}/message_actions", raw.columns)
-
-
-def read_valid_log(spark: SparkSession, path: str, columns) -> DataFrame:
-    """The valid rows of a stored log: a table partitioned by day."""
-    return spark.read.option("basePath", f"{path}/load_status={VALID}").parquet(f"{path}/load_status={VALID}").select(
-        *columns, "day"
-    )
+    return valid(write_days(tagged, f"{out_dir}/message_actions")).select(*raw.columns, "day")
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/load_status={QUARANTINED}")
+    """The invalid rows of a stored table, with their reasons."""
+    return spark.read.parquet(path).where(F.col("reason").isNotNull())
 
 
 def load_shop_exports(
@@ -93,7 +91,6 @@ def load_shop_exports(
 ) -> DataFrame:
     """Validate and store the four shop exports, write a key report, and return one row per valid order with
     its person (NULL if none) and its number of valid item rows (0 if none). Valid rows are kept unchanged."""
-    spark = orders.sparkSession
     order_reason = _first_failure(
         [
             (F.col("order_id").isNull(), "order_id is null"),
@@ -110,18 +107,14 @@ def load_shop_exports(
             (F.col("price") < 0, "price is negative"),
         ]
     )
-    write_split(orders.withColumn("reason", order_reason), f"{out_dir}/shop_orders")
-    write_split(items.withColumn("reason", item_reason), f"{out_dir}/order_items")
-    customers.write.mode("overwrite").parquet(f"{out_dir}/customers")
-    products.write.mode("overwrite").parquet(f"{out_dir}/products")
-
-    clean_orders = spark.read.parquet(f"{out_dir}/shop_orders/load_status={VALID}").select(*orders.columns)
-    clean_items = spark.read.parquet(f"{out_dir}/order_items/load_status={VALID}").select(*items.columns)
-    clean_customers = spark.read.parquet(f"{out_dir}/customers")
-
-    from pulseboard.plans.commerce import key_profile
-
-    key_profile(clean_orders, clean_customers, clean_items).write.mode("overwrite").parquet(f"{out_dir}/key_report")
+    clean_orders = write_tagged(orders.withColumn("reason", order_reason), f"{out_dir}/shop_orders")
+    clean_items = write_tagged(items.withColumn("reason", item_reason), f"{out_dir}/order_items")
+    clean_customers = write_table(customers, f"{out_dir}/customers")
+    clean_products = write_table(products, f"{out_dir}/products")
+    report = key_profile(clean_orders, clean_customers, clean_items).unionByName(
+        table_profile(clean_products, "products", ["product_id"])
+    )
+    write_table(report, f"{out_dir}/key_report")
 
     person = clean_customers.groupBy("customer_id").agg(F.min("customer_unique_id").alias("customer_unique_id"))
     n_items = clean_items.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_items"))

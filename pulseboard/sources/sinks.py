@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+
+def run_path(path: str, run_key: str, run_value: str) -> str:
+    """The folder of one run, named as a partition of ``path``."""
+    return f"{path}/{run_key}={quote(run_value, safe='')}"
 
 
 def write_run(df: DataFrame, path: str, run_key: str, run_value: str) -> DataFrame:
-    """Write ``df`` under ``path/<run_key>=<run_value>/``, replacing only that run's partition.
+    """Write ``df`` as the only content of its run's folder and return the written rows, read back.
 
-    Dynamic partition overwrite stages the files and swaps the partition at job commit, so a retried or
-    restarted run never leaves duplicates. Returns the written rows, read back, which also cuts lineage.
+    A retry replaces what the run wrote before, also with nothing: a run without rows leaves an empty table with
+    its columns, not the rows of an earlier attempt.
     """
-    (
-        df.withColumn(run_key, F.lit(run_value))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(run_key)
-        .parquet(path)
-    )
+    df.write.mode("overwrite").parquet(run_path(path, run_key, run_value))
     return read_run(df.sparkSession, path, run_key, run_value)
 
 
 def read_run(spark: SparkSession, path: str, run_key: str, run_value: str) -> DataFrame:
-    return spark.read.parquet(path).where(F.col(run_key) == F.lit(run_value)).drop(run_key)
+    folder = run_path(path, run_key, run_value)
+    return spark.read.option("basePath", folder).parquet(folder)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pulseboard.plans import experiments, jobs, resampling
 from pulseboard.plans.common import experiment_units
 from pulseboard.sources.readers import read_table
+from pulseboard.sources.sinks import read_run, write_outbox, write_run
 from tests.conftest import data_dir
 
 
@@ -50,3 +51,32 @@ def test_linearization_job_equals_comparisons_per_pair(spark):
             g = got[(c, t, r.metric)]
             assert (g.n_control, g.n_treatment) == (r.n_a, r.n_b)
             assert _close(g.t, r.t) and _close(g.p_value, r.p_value)
+
+
+def test_a_retry_with_fewer_or_no_rows_replaces_the_run(spark, tmp_path):
+    # Made-up alert texts for the test.
+    rows = spark.createDataFrame([("alert", "views", "low"), ("alert", "likes", "high")], "kind string, subject string, text string")
+    path = str(tmp_path / "outbox")
+    assert write_outbox(rows.where("false"), path, "run_time", "12:00").collect() == []
+    assert write_outbox(rows, path, "run_time", "12:15").count() == 2
+    assert write_outbox(rows.limit(1), path, "run_time", "12:15").count() == 1
+    assert write_outbox(rows.where("false"), path, "run_time", "12:15").count() == 0
+    assert write_run(rows, path, "run_time", "12:30").count() == 2
+    assert read_run(spark, path, "run_time", "12:00").columns == ["kind", "subject", "text"]
+
+
+def test_alert_job_on_a_quiet_bucket_publishes_nothing(spark, tmp_path):
+    d = data_dir("sf0.01")
+    logs = [read_table(spark, d, name) for name in ("feed_actions", "message_actions")]
+    now = "2026-11-10 12:00"
+    alerts = jobs.alert_job(*logs, str(tmp_path), now)
+    texts = read_run(spark, f"{tmp_path}/outbox", "run_time", "2026-11-10T120000")
+    assert texts.count() == alerts.where("is_alert").count()
+    assert read_run(spark, f"{tmp_path}/bands", "run_time", "2026-11-10T120000").count() > 0
+
+
+def test_linearization_runs_of_other_pairs_do_not_replace_each_other(spark, tmp_path):
+    feed = read_table(spark, data_dir("sf0.001"), "feed_actions")
+    jobs.linearization_job(feed, str(tmp_path), pairs=((1, 2), (0, 3)))
+    jobs.linearization_job(feed, str(tmp_path), pairs=((0, 1), (2, 3)))
+    assert len(list((tmp_path / "result").iterdir())) == 2

@@ -92,9 +92,24 @@ def test_bootstrap_is_repeatable_under_repartitioning(spark):
 def test_broadcast_and_shuffle_joins_agree(spark):
     units = _units(spark, 40, 25)
     small = resampling.aa_resample_pvalues(units, 2, 3, n=15, replicates=30, seed=4).collect()
-    big = resampling.aa_resample_pvalues(units, 2, 3, n=15, replicates=30, seed=4, broadcast_max_units=0).collect()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    big = resampling.aa_resample_pvalues(units, 2, 3, n=15, replicates=30, seed=4).collect()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     # Same samples; the sums differ only in the order of floating-point additions.
     assert len(small) == len(big) == 30
     for x, y in zip(sorted(small), sorted(big)):
         assert x.replicate == y.replicate and x.n_a == y.n_a and x.n_b == y.n_b
         assert abs(x.t - y.t) < 1e-9 and abs(x.p_value - y.p_value) < 1e-9
+
+
+def test_resampling_with_an_empty_arm_or_whole_arms(spark):
+    units = spark.range(40).selectExpr("id as user_id", "cast(1 as int) as exp_group", "id / 40.0D as ctr")
+    alone = resampling.aa_false_positive_rate(resampling.aa_resample_pvalues(units, 1, 2, replicates=5)).first()
+    assert (alone["replicates"], alone["n"]) == (0, 0)
+    both = units.union(units.selectExpr("user_id", "2", "ctr"))
+    nobody = resampling.aa_resample_pvalues(both.where("false"), 1, 2, replicates=5)
+    assert nobody.count() == 0
+    for n in (39, 40):
+        tests = resampling.aa_resample_pvalues(both, 1, 2, n=n, replicates=50).collect()
+        assert len(tests) == 50 and all(r["n_a"] == r["n_b"] == n for r in tests)

@@ -94,6 +94,21 @@ def test_feed_loader_quarantines_and_rerun_replaces(spark, tmp_path):
     )
 
 
+def test_reloading_a_corrected_or_invalid_day_replaces_all_its_rows(spark, tmp_path):
+    # Made-up rows for the test: a bad row is corrected, then the whole day turns out invalid.
+    def day(user, action, date):
+        return spark.createDataFrame([(user, 1, action, dt.datetime(2026, 11, date, 8), "ads", 1, "iOS", "DE")], schemas.FEED_ACTIONS)
+
+    out, path = str(tmp_path), str(tmp_path / "feed_actions")
+    assert loaders.load_feed_log(day(9, "view", 5), out).count() == 1
+    assert loaders.load_feed_log(day(1, "share", 1), out).count() == 0
+    assert loaders.load_feed_log(day(1, "view", 1), out).count() == 1
+    assert loaders.read_quarantine(spark, path).count() == 0
+    assert loaders.load_feed_log(day(1, "share", 1), out).count() == 0
+    assert loaders.valid(spark.read.parquet(path)).count() == 1
+    assert loaders.load_feed_log(day(1, "view", 1).where("false"), out).count() == 0
+
+
 def test_shop_loader_counts_valid_items(spark, tmp_path):
     orders = spark.createDataFrame(
         [("o1", "c1", "delivered", dt.datetime(2025, 1, 1), None, None, None, dt.datetime(2025, 1, 5)),
