@@ -25,7 +25,7 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 PATTERN = (
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
-MOST_CHUNKS = 600_000
+MOST_CHUNKS = 250_000
 NONE = 1 << 62
 
 

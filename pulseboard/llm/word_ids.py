@@ -9,7 +9,7 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-MOST_WORDS = 1_000_000
+MOST_WORDS = 250_000
 #: Latin letters that are composed already and have a one-to-one lower case, then marks that never join a letter.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?$%&*#|()\"-]*)")
 PROBES = ("Hello", "hello.", "WORLD!!", "Élève,", "straße", "naïve$$$", "x", "Ünder---", "Ærø?")
