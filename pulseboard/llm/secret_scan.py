@@ -11,10 +11,11 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.llm.texts import documents, map_documents, text_or_empty
+from pulseboard.llm.texts import documents, map_documents, small_batches, text_or_empty
 
 SCOPE = 200
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -125,11 +126,11 @@ def redacted(text: str, spans: list[tuple[int, int, str]]) -> str:
 def redact(docs: DataFrame) -> DataFrame:
     """The documents with every finding masked in ``text``; other columns, missing texts and all rows stay."""
 
-    def mask(texts: Iterator) -> Iterator:
-        for batch in texts:
-            yield batch.map(masked, na_action="ignore")
+    @F.pandas_udf("string")
+    def mask(texts: pd.Series) -> pd.Series:
+        return texts.map(masked, na_action="ignore")
 
-    return docs.withColumn("text", F.pandas_udf(mask, "string", F.PandasUDFType.SCALAR_ITER)("text"))
+    return small_batches(docs).withColumn("text", mask("text"))
 
 
 def masked(text: str) -> str:

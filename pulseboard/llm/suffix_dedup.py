@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseboard.llm.suffix_order import suffix_order
-from pulseboard.llm.texts import documents, stored, text_or_empty
+from pulseboard.llm.texts import documents, small_batches, stored, text_or_empty
 from pulseboard.llm.words import mixed
 
 LENGTH = 200
@@ -245,7 +245,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     added = ("kept", "n_bytes", "n_removed", "n_spans")
     columns = [F.col(f"`{c}`") for c in docs.columns if c not in added]
-    rows = docs.select(F.struct(*columns).alias("row"), F.xxhash64("doc_id", text_or_empty()).alias("key"))
+    rows = small_batches(docs).select(F.struct(*columns).alias("row"), F.xxhash64("doc_id", text_or_empty()).alias("key"))
     joined = rows.join(repeated_ranges(docs), "key", "left").select("row", "ranges", F.col("row.text").alias("text"))
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from pulseboard.session import checkpoint_dir
 from pulseboard.sources.readers import table_path
 
+BATCH_BYTES = 8 << 20
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents table of a folder."""
@@ -24,9 +26,15 @@ def text_or_empty() -> F.Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def small_batches(df: DataFrame) -> DataFrame:
+    """Let the session pass at most BATCH_BYTES at once to a Python worker, so that long texts don't fill its memory."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df
+
+
 def utf8(docs: DataFrame) -> DataFrame:
     """(doc_id, text) with the text as UTF-8 bytes and no other column."""
-    return docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
+    return small_batches(docs).select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -44,7 +52,7 @@ def map_documents(df: DataFrame, schema: str, each: Callable[[dict], Iterable[di
         for batch in batches:
             yield from record_batches((out for row in batch.to_pylist() for out in each(row)), arrow)
 
-    return df.mapInArrow(run, target)
+    return small_batches(df).mapInArrow(run, target)
 
 
 def record_batches(rows: Iterable[dict], schema: pa.Schema, most: int = 4000) -> Iterator[pa.RecordBatch]:

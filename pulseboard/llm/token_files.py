@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pulseboard.llm.texts import documents, record_batches, utf8
+from pulseboard.llm.texts import documents, map_documents, record_batches, stored, utf8
 from pulseboard.llm.word_ids import tokenizer_file, word_ids
 from pulseboard.session import output_root
 
@@ -37,6 +37,9 @@ BLOCKS = (
 )
 DECODED = "doc_id long, start long, n_tokens long, ids binary"
 
+#: The last codebook that this Python worker has built, beside the ids that it is for.
+BOOKS: list[tuple[np.ndarray, "Codebook"]] = []
+
 
 def code_lengths(counts: np.ndarray, most: int = MAX_BITS) -> np.ndarray:
     """Code length of each symbol for the least total bits with no code over ``most`` bits (package-merge).
@@ -108,47 +111,25 @@ class Codebook:
         return out.ravel()[:count]
 
 
-def id_counts(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
-    """(id, n): how often each id occurs in the whole corpus, summed within tasks first."""
+def codebook(ids: np.ndarray, bits: np.ndarray) -> Codebook:
+    """The codebook of the running file, built once per Python worker."""
+    if not BOOKS or BOOKS[0][0] is not ids:
+        BOOKS[:] = [(ids, Codebook(ids, bits))]
+    return BOOKS[0][1]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(end_id + 1, np.int64)
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                found = np.bincount(np.frombuffer(word_ids(tokenizer_path).encode(text), np.uint32), minlength=len(total))
-                found[: len(total)] += total
-                found[end_id] += 1
-                total = found
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
-
-    return utf8(docs).select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-
-
-def write(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_ID, parts: int | None = None) -> None:
-    """Write the ids of all documents, each followed by ``end_id``, to a new folder in ascending doc_id order.
 
-    A missing or empty text is ``end_id`` alone; repeated doc_ids follow one another. The driver holds one count per
-    id of the vocabulary and nothing per document.
-    """
-    spark = docs.sparkSession
-    counts = id_counts(docs, tokenizer_path, end_id).toPandas()
-    bits = code_lengths(counts["n"].to_numpy(), max(MAX_BITS, int(len(counts)).bit_length()))
-    table = list(zip(counts["id"].tolist(), bits.tolist(), strict=True))
-    spark.createDataFrame(table, "id long, bits long").coalesce(1).write.parquet(f"{path}/codes")
-    book = spark.sparkContext.broadcast((counts["id"].to_numpy(), bits))
+def id_blocks(docs: DataFrame, tokenizer_path: str, end_id: int, parts: int) -> DataFrame:
+    """BLOCKS of whole documents in ascending doc_id order, with plain ids as ``payload`` and no marks yet."""
     arrow = to_arrow_schema(StructType.fromDDL(BLOCKS))
     end = end_id.to_bytes(4, "little")
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, part = Codebook(*book.value), TaskContext.get().partitionId()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, block, first = TaskContext.get().partitionId(), 0, 0
         held, sizes, ids, tokens = [], [], [], 0
-        block = first = 0
 
         def closed() -> dict:
-            payload, marks = codes.encode(np.frombuffer(b"".join(ids), np.uint32))
-            row = {"part": part, "block": block, "first": first, "tokens": tokens, "payload": payload}
-            return row | {"doc_ids": held, "doc_tokens": sizes, "marks": marks.tolist()}
+            row = {"part": part, "block": block, "first": first, "tokens": tokens, "payload": stored_ids(b"".join(ids))}
+            return row | {"doc_ids": held, "doc_tokens": sizes, "marks": []}
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
@@ -164,9 +145,55 @@ def write(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_ID,
         if held:
             yield from record_batches([closed()], arrow)
 
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     in_order = utf8(docs).repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
-    in_order.mapInArrow(encode, BLOCKS).write.parquet(f"{path}/blocks")
+    return in_order.mapInArrow(run, BLOCKS)
+
+
+def stored_ids(ids: bytes) -> bytes:
+    """Ids for the way between two steps, in 16 bits each if all fit. A first byte tells the width."""
+    wide = np.frombuffer(ids, np.uint32)
+    return b"\x02" + wide.astype(np.uint16).tobytes() if wide.max(initial=0) < 1 << 16 else b"\x04" + ids
+
+
+def plain_ids(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint16 if data[0] == 2 else np.uint32, offset=1)
+
+
+def id_counts(blocks: DataFrame) -> DataFrame:
+    """(id, n): how often each id occurs in the whole corpus, summed within tasks first."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for payload in batch.column("payload").to_pylist():
+                found = np.bincount(plain_ids(payload), minlength=len(total))
+                found[: len(total)] += total
+                total = found
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
+
+    return blocks.select("payload").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+
+
+def write(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_ID, parts: int | None = None) -> None:
+    """Write the ids of all documents, each followed by ``end_id``, to a new folder in ascending doc_id order.
+
+    A missing or empty text is ``end_id`` alone; repeated doc_ids follow one another. The driver holds one count per
+    id of the vocabulary and nothing per document. Texts are encoded once.
+    """
+    spark = docs.sparkSession
+    blocks = stored(id_blocks(docs, tokenizer_path, end_id, parts or int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    counts = id_counts(blocks).toPandas()
+    bits = code_lengths(counts["n"].to_numpy(), max(MAX_BITS, int(len(counts)).bit_length()))
+    table = list(zip(counts["id"].tolist(), bits.tolist(), strict=True))
+    spark.createDataFrame(table, "id long, bits long").coalesce(1).write.parquet(f"{path}/codes")
+    book = spark.sparkContext.broadcast((counts["id"].to_numpy(), bits))
+
+    def encode(row: dict) -> Iterator[dict]:
+        payload, marks = codebook(*book.value).encode(plain_ids(row["payload"]))
+        yield row | {"payload": payload, "marks": marks.tolist()}
+
+    map_documents(blocks, BLOCKS, encode).write.parquet(f"{path}/blocks")
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
@@ -180,7 +207,7 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     arrow = to_arrow_schema(StructType.fromDDL(DECODED))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = Codebook(*book.value)
+        codes = codebook(*book.value)
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
