@@ -25,7 +25,8 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 PATTERN = (
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
-MOST_CHUNKS = 250_000
+#: Entries that a worker keeps. Merging is dear and most words come back, so pieces stay longer.
+MOST_CHUNKS, MOST_PIECES = 500_000, 800_000
 NONE = 1 << 62
 
 
@@ -113,6 +114,7 @@ class ByteBpe:
         """
         if len(self.chunks) > MOST_CHUNKS:
             self.chunks.clear()
+        if len(self.pieces) > MOST_PIECES:
             self.pieces.clear()
         if self.adjoining(text):
             return self.chunk(text)
