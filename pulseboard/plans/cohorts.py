@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pulseboard.functions.columns import iso_week_monday, months_between_starts, round_half_even
 from pulseboard.operators.hypothesis import rank_sum_test
 from pulseboard.operators.tables import wide_by_period
-from pulseboard.plans.common import as_date, purchases
+from pulseboard.plans.common import as_date, purchases, user_days
 from pulseboard.session import use_utc
 from pulseboard.sources.readers import read_table
 
@@ -28,13 +28,13 @@ MATRIX_MONTHS = 12
 def monthly_cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per first-purchase month and month offset: distinct buyers, cohort size and retention.
 
-    One shuffle by person collects each person's distinct purchase months (bounded by the calendar, and
-    combined map-side); a second, small aggregate counts buyers per cohort and period."""
+    Purchases are first reduced to distinct months per person, which then give each person's cohort. A second,
+    small aggregate counts buyers per cohort and period."""
     months = purchases(orders, customers).select(
         "customer_unique_id", F.trunc("order_purchase_timestamp", "month").alias("month")
-    )
+    ).distinct()
     persons = months.groupBy("customer_unique_id").agg(
-        F.min("month").alias("cohort_month"), F.collect_set("month").alias("_months")
+        F.min("month").alias("cohort_month"), F.collect_list("month").alias("_months")
     )
     active = persons.select("cohort_month", F.explode("_months").alias("month"))
     counts = active.groupBy("cohort_month", months_between_starts("month", "cohort_month").cast("int").alias("period")).agg(
@@ -82,14 +82,15 @@ def daily_cohort_activity(feed: DataFrame, as_of=AS_OF, lookback_days: int = LOO
     or later, with the user's cohort and source.
 
     A user's cohort is the day of their earliest row; their source is that of their earliest row with a
-    source (ties: smallest name). One scan and one aggregate per user: the cohort, the first sourced row and
-    the set of active days (bounded by the calendar, merged map-side, so a heavy user costs one small set
-    per task), which is then exploded back to user-days. No join, no second pass over the log."""
+    source (ties: smallest name). One scan reduces the log to user-days per source; one aggregate per user over
+    those gives the cohort, the first sourced row and the set of active days (bounded by the calendar), which is
+    then exploded back to user-days. No join, no second pass over the log."""
     as_of = as_date(as_of)
-    day = F.to_date("time")
+    day = F.col("day")
     first = F.when(F.col("source").isNotNull(), F.struct("time", "source"))
     users = (
-        feed.groupBy("user_id")
+        user_days(feed, "source")
+        .groupBy("user_id")
         .agg(
             F.min(day).alias("cohort"),
             F.min(first).alias("_first"),
@@ -147,15 +148,15 @@ def weekly_source_retention(feed: DataFrame, as_of=AS_OF) -> DataFrame:
     user's earliest row), source and week offset, the active users, the cohort size and retention. Only
     ISO weeks that end before the week of ``as_of`` count, so every week is complete.
 
-    The source is chosen as for daily cohorts. One aggregate per user collects the cohort week, the first
-    sourced row and the set of active weeks (bounded by the calendar, merged map-side), so long histories
-    cost one scan and one shuffle."""
+    The source is chosen as for daily cohorts. The log is reduced to user-days per source; one aggregate per user over
+    those collects the cohort week, the first sourced row and the set of active weeks (bounded by the calendar)."""
     as_of = as_date(as_of)
     current_week = as_of - dt.timedelta(days=as_of.weekday())
-    week = iso_week_monday(F.to_date("time"))
+    week = iso_week_monday("day")
     first = F.when(F.col("source").isNotNull(), F.struct("time", "source"))
     users = (
-        feed.groupBy("user_id")
+        user_days(feed, "source")
+        .groupBy("user_id")
         .agg(
             F.min(week).alias("cohort_week"),
             F.min(first).alias("_first"),

@@ -55,6 +55,10 @@ def experiment_units(feed: DataFrame, first_day, last_day, arms) -> DataFrame:
     return units.withColumn("ctr", ratio("likes", "views"))
 
 
-def user_days(log: DataFrame) -> DataFrame:
-    """Distinct (day, user_id) pairs of a log."""
-    return log.select(F.to_date("time").alias("day"), "user_id").distinct()
+def user_days(log: DataFrame, *others: str) -> DataFrame:
+    """The earliest ``time`` per user_id, day and ``others``.
+
+    All columns of this aggregate have a fixed size but for text keys, so it hashes the log's rows and never sorts
+    them. What needs sets or structs per user starts from here.
+    """
+    return log.groupBy("user_id", F.to_date("time").alias("day"), *others).agg(F.min("time").alias("time"))

@@ -120,9 +120,7 @@ def linearized_likes(units: DataFrame, control=AB_ARMS[0]) -> DataFrame:
 
 
 def _metric_long(units: DataFrame, control) -> DataFrame:
-    lin = linearized_likes(units.select("exp_group", "user_id", "likes", "views"), control).join(
-        units.select("exp_group", "user_id", "ctr"), ["exp_group", "user_id"]
-    )
+    lin = linearized_likes(units, control).withColumn("ctr", ratio("likes", "views"))
     return lin.select(
         "exp_group",
         F.explode(
@@ -241,7 +239,7 @@ def bucket_ctr_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucket_ctr_tests_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bucket_ctr_tests(bucket_ctr_query(spark, data_dir))
+    return bucket_ctr_tests(saved(bucket_ctr_query(spark, data_dir)))
 
 
 def linearized_likes_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.columns import is_like, is_view, iso_week_monday, ratio, round_half_even
-from pulseboard.plans.common import as_date, day_range, ts_lit
+from pulseboard.plans.common import as_date, day_range, ts_lit, user_days
 from pulseboard.session import checkpoint_dir, use_utc
 from pulseboard.sources.readers import read_table
 
@@ -159,13 +159,13 @@ def weekly_messages(messages: DataFrame, user_days: DataFrame | None = None) ->
 def stickiness(feed: DataFrame, as_of=AS_OF) -> DataFrame:
     """DAU over the distinct users seen at or before ``as_of`` 00:00 (one number for all days), 2 decimals.
 
-    One scan: an aggregate per user gives their active days (bounded by the calendar, merged map-side) and
-    whether they were seen by the cut-off; each user then contributes a row per active day and one marker
+    One scan reduces the log to user-days. An aggregate per user over those gives their active days (bounded by the
+    calendar) and whether they were seen by the cut-off; each user then contributes a row per active day and one marker
     row, and one aggregate per day counts both. The total sits on the marker row and reaches every day
     through a window over the per-day table (one row per day)."""
     cutoff = ts_lit(dt.datetime.combine(as_date(as_of), dt.time()))
-    users = feed.groupBy("user_id").agg(
-        F.collect_set(F.to_date("time")).alias("_days"), (F.min("time") <= cutoff).alias("_seen")
+    users = user_days(feed).groupBy("user_id").agg(
+        F.collect_list("day").alias("_days"), (F.min("time") <= cutoff).alias("_seen")
     )
     marks = F.concat(
         F.transform("_days", lambda d: F.struct(d.alias("day"), F.lit(1).alias("n"))),
@@ -180,12 +180,12 @@ def stickiness(feed: DataFrame, as_of=AS_OF) -> DataFrame:
 def stickiness_rolling_30d(feed: DataFrame, window_days: int = ROLLING_DAYS) -> DataFrame:
     """DAU over the users active on any of the ``window_days`` days ending that day.
 
-    A distinct count over a sliding window, done without listing users per day. One aggregate per user
-    collects their sorted active days (bounded by the calendar, merged map-side). Each active day then adds
+    A distinct count over a sliding window, done without listing users per day. The log is reduced to user-days,
+    then one aggregate per user collects their sorted active days (bounded by the calendar). Each active day then adds
     +1 from the first report day it newly covers (after the previous active day's coverage ends), -1 when its
     coverage ends, and 1 to that day's DAU; one aggregate per day and a running sum over the calendar (one
     row per day) give the window's distinct users. One scan of the log."""
-    days = feed.groupBy("user_id").agg(F.array_sort(F.collect_set(F.to_date("time"))).alias("_d"))
+    days = user_days(feed).groupBy("user_id").agg(F.array_sort(F.collect_list("day")).alias("_d"))
 
     def marks(i):
         d = F.col("_d")[i]

@@ -167,7 +167,9 @@ def poisson_bootstrap_ctr(
         .agg(F.count(F.lit(1)).alias("units"))
         .select(F.col("exp_group").cast("long"), F.col("likes").cast("long"), F.col("views").cast("long"), "units")
     )
-    partial = groups.mapInPandas(
+    # A row is small but costs ``replicates`` draws, so tasks are cut by number and not by bytes.
+    tasks = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partial = groups.repartition(tasks, "exp_group", "likes", "views").mapInPandas(
         _replicate_sums(replicates, seed), "exp_group long, replicate long, likes long, views long"
     )
     sums = partial.groupBy("exp_group", "replicate").agg(
