@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.plans import cohorts, experiments, kpis, monitoring, resampling, rfm
+from pulseboard.plans import cohorts, drivers, experiments, kpis, monitoring, resampling, rfm
 from pulseboard.plans.common import as_date, as_datetime, experiment_units
 from pulseboard.session import output_root, source_tag, use_utc
 from pulseboard.sources.readers import read_table, table_path
@@ -225,6 +225,21 @@ def rfm_segmentation_job(
     return table
 
 
+def repeat_drivers_job(orders: DataFrame, customers: DataFrame, items: DataFrame, products: DataFrame, out_dir: str) -> DataFrame:
+    """Share of buyers who came back, by delivery, state and category of their first purchase."""
+    firsts = write_table(drivers.first_purchases(orders, customers, items, products), f"{out_dir}/first_purchases")
+    return write_table(drivers.repeat_drivers(firsts), f"{out_dir}/result")
+
+
+def ab_effect_split_job(
+    feed: DataFrame, out_dir: str, first_day=experiments.AB_FIRST, last_day=experiments.AB_LAST, arms=experiments.AB_ARMS
+) -> DataFrame:
+    """Whose click-through rose or fell against their own week before the test, by source, system and country."""
+    key = _run_id(first_day, last_day, *arms)
+    units = write_run(drivers.ctr_changes(feed, first_day, last_day, arms), f"{out_dir}/units", "run_id", key)
+    return write_run(drivers.effect_split(units), f"{out_dir}/result", "run_id", key)
+
+
 # Runners over a folder of tables
 
 
@@ -283,7 +298,70 @@ def rfm_segmentation_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for jobs whose rows equal a single analysis
+def repeat_drivers_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _out(spark, data_dir, "repeat_drivers_job")
+    tables = [read_table(spark, data_dir, t) for t in ("shop_orders", "customers", "order_items", "products")]
+    return repeat_drivers_job(*tables, out)
+
+
+def ab_effect_split_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _out(spark, data_dir, "ab_effect_split_job")
+    return ab_effect_split_job(read_table(spark, data_dir, "feed_actions"), out)
+
+
+# Reference SQL (DuckDB)
+
+REPEAT_DRIVERS_JOB_SQL = """
+WITH p AS (
+    SELECT c.customer_unique_id AS person, c.customer_state AS state, o.order_id,
+           CASE WHEN o.order_delivered_customer_date IS NULL OR o.order_estimated_delivery_date IS NULL THEN 'unknown'
+                WHEN CAST(o.order_delivered_customer_date AS DATE) > CAST(o.order_estimated_delivery_date AS DATE) THEN 'late'
+                ELSE 'on time' END AS delivery,
+           row_number() OVER (PARTITION BY c.customer_unique_id ORDER BY o.order_purchase_timestamp, o.order_id) AS nth,
+           count(*) OVER (PARTITION BY c.customer_unique_id) AS purchases
+    FROM shop_orders o JOIN customers c ON o.customer_id = c.customer_id
+    WHERE o.order_status = 'delivered'),
+f AS (SELECT * FROM p WHERE nth = 1),
+v AS (
+    SELECT person, purchases, 'delivery' AS attribute, delivery AS value FROM f
+    UNION ALL SELECT person, purchases, 'state', state FROM f
+    UNION ALL SELECT DISTINCT f.person, f.purchases, 'category', coalesce(d.product_category_name, 'unknown')
+    FROM f LEFT JOIN order_items i ON i.order_id = f.order_id LEFT JOIN products d ON d.product_id = i.product_id)
+SELECT attribute, value, count(*) AS buyers, count(*) FILTER (WHERE purchases > 1) AS repeat_buyers,
+       count(*) FILTER (WHERE purchases > 1) / count(*) AS share
+FROM v GROUP BY 1, 2
+"""
+
+AB_EFFECT_SPLIT_JOB_SQL = """
+WITH r AS (
+    SELECT *, lower(trim(action, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS act,
+           time >= TIMESTAMP '2026-10-15' AS during
+    FROM feed_actions
+    WHERE time >= TIMESTAMP '2026-10-08' AND time < TIMESTAMP '2026-10-22' AND exp_group IN (1, 2)),
+u AS (
+    SELECT exp_group, user_id,
+           count(*) FILTER (WHERE act = 'like' AND during) / count(*) FILTER (WHERE act = 'view' AND during) AS now,
+           count(*) FILTER (WHERE act = 'like' AND NOT during) / count(*) FILTER (WHERE act = 'view' AND NOT during) AS old
+    FROM r GROUP BY 1, 2
+    HAVING count(*) FILTER (WHERE act = 'view' AND during) > 0 AND count(*) FILTER (WHERE act = 'view' AND NOT during) > 0),
+t AS (
+    SELECT exp_group, user_id, time, 'source' AS attribute, source AS value FROM r
+    UNION ALL SELECT exp_group, user_id, time, 'os', os FROM r
+    UNION ALL SELECT exp_group, user_id, time, 'country', country FROM r),
+a AS (
+    SELECT exp_group, user_id, attribute, value,
+           row_number() OVER (PARTITION BY exp_group, user_id, attribute ORDER BY time, value) AS nth
+    FROM t WHERE value IS NOT NULL),
+g AS (
+    SELECT exp_group, attribute, value, CASE WHEN now > old THEN 'better' WHEN now < old THEN 'worse' ELSE 'same' END AS direction,
+           count(*) AS units, avg(now - old) AS mean_change
+    FROM u JOIN a USING (exp_group, user_id) WHERE nth = 1 GROUP BY 1, 2, 3, 4)
+SELECT exp_group, attribute, value, direction, units,
+       units / sum(units) OVER (PARTITION BY exp_group, attribute, value) AS share, mean_change
+FROM g
+"""
+
+# For jobs whose rows equal a single analysis
 
 SOURCE_RETENTION_JOB_SQL = cohorts.DAILY_SOURCE_RETENTION_SQL
 MONTHLY_COHORT_JOB_SQL = cohorts.MONTHLY_COHORT_RETENTION_SQL

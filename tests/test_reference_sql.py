@@ -8,6 +8,7 @@ from tests.conftest import data_dir
 from tests.oracle import assert_matches
 
 MODULES = [
+    "pulseboard.plans.audience",
     "pulseboard.plans.cohorts",
     "pulseboard.plans.commerce",
     "pulseboard.plans.rfm",
