@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +22,9 @@ LATENESS = "1 day"
 BUCKET = "15 minutes"
 # Disjoint user sets per open bucket in the state store.
 STATE_PARTS = 16
+PART_KEYS = ["bucket_start", "user_part"]
+# Micro-batches after which the metrics table is written together.
+ERA_BATCHES = 100
 
 
 def read_log_stream(
@@ -77,38 +80,49 @@ def message_bucket_stream(messages: DataFrame, lateness: str = LATENESS, parts:
     return message_bucket_parts(messages, lateness, parts).select(_bucket_start(), "user_part", *MESSAGE_METRICS)
 
 
-def _batch_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
-    """Each micro-batch goes to its own ``batch_id=N`` partition, overwritten on a replay of that batch."""
+def _batch_writer(table_dir: str, keys: list[str], era_batches: int) -> Callable[[DataFrame, int], None]:
+    """Each micro-batch goes to its own ``era=E/batch_id=N`` folder, overwritten on a replay of that batch. The first
+    batch of an era also takes over the current rows of the era before, so that readers need the latest era only."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        era = batch_id // era_batches
+        if era and batch_id % era_batches == 0:
+            before = _latest(batch.sparkSession.read.parquet(f"{table_dir}/era={era - 1}"), keys)
+            batch = before.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+        batch.write.mode("overwrite").parquet(f"{table_dir}/era={era}/batch_id={batch_id}")
 
     return write
 
 
-def upsert_table(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame:
-    """The current rows of an upsert log: per key, the row of the latest batch."""
-    rows = spark.read.parquet(table_dir)
-    cols = [c for c in rows.columns if c not in keys and c != "batch_id"]
+def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the row of the latest batch."""
+    cols = [c for c in rows.columns if c not in (*keys, "era", "batch_id")]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r"))
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
+def upsert_table(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame:
+    """The current rows of an upsert log, from its latest era."""
+    rows = spark.read.parquet(table_dir)
+    return _latest(rows.where(F.col("era") == rows.select(F.max("era")).scalar()), keys)
+
+
 def bucket_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current bucket metrics of a ``start_bucket_metrics`` table: the latest row of each (bucket, user
     part), summed over the parts."""
-    parts = upsert_table(spark, table_dir, ["bucket_start", "user_part"])
-    metrics = [c for c in parts.columns if c not in ("bucket_start", "user_part")]
+    parts = upsert_table(spark, table_dir, PART_KEYS)
+    metrics = [c for c in parts.columns if c not in PART_KEYS]
     return parts.groupBy("bucket_start").agg(*[F.sum(c).cast("long").alias(c) for c in metrics])
 
 
 def start_bucket_metrics(
-    buckets: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True
+    buckets: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True, era_batches: int = ERA_BATCHES
 ) -> StreamingQuery:
-    """Keep bucket rows up to date: update mode emits changed buckets, the sink logs them per batch."""
+    """Keep bucket rows up to date: update mode emits changed buckets, the sink logs them per batch and compacts the
+    log every ``era_batches`` batches. The number must stay the same for the life of a table."""
     writer = (
         buckets.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(table_dir))
+        .foreachBatch(_batch_writer(table_dir, PART_KEYS, era_batches))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -141,19 +155,39 @@ def start_closed_buckets(
     return writer.start()
 
 
-def _alert_writer(store_dir: str, decisions_dir: str, outbox_dir: str, a: float, n: int):
+def _alert_writer(recent_dir: str, decisions_dir: str, outbox_dir: str, a: float, n: int):
+    newest = Window.partitionBy("metric").orderBy(F.desc("bucket_start"))
+    in_order = Window.partitionBy("metric").orderBy("bucket_start")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{store_dir}/batch_id={batch_id}")
-        store = spark.read.parquet(store_dir).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        # The store holds one row per closed metric bucket: its size follows the calendar, not the events.
-        decided = replay_alerts(store, a, n)
-        fresh = decided.join(spark.read.parquet(f"{store_dir}/batch_id={batch_id}").select("metric", "bucket_start"), ["metric", "bucket_start"], "left_semi")
-        fresh.write.mode("overwrite").parquet(f"{decisions_dir}/batch_id={batch_id}")
-        texts = spark.read.parquet(f"{decisions_dir}/batch_id={batch_id}").where(F.col("is_alert")).select(
+        # Buckets close in time order, so a batch needs its own rows and the last ones before it. Two folders take turns:
+        # a replayed batch still finds what the batch before it left.
+        spark, turn = batch.sparkSession, f"{recent_dir}/turn={batch_id % 2}"
+        series = batch.withColumn("fresh", F.lit(True))
+        if batch_id:
+            before = spark.read.parquet(f"{recent_dir}/turn={(batch_id - 1) % 2}")
+            last = before.withColumn("_nth", F.row_number().over(newest)).where(F.col("_nth") <= n + n // 2).drop("_nth")
+            series = series.unionByName(last.withColumn("fresh", F.lit(False)))
+        series.write.mode("overwrite").parquet(turn)
+        series = spark.read.parquet(turn)
+        previous = series.withColumn("previous", F.lag("value").over(in_order)).where("fresh")
+        decided = replay_alerts(series.drop("fresh"), a, n).join(
+            previous.select("metric", "bucket_start", "previous"), ["metric", "bucket_start"]
+        )
+        decisions = f"{decisions_dir}/batch_id={batch_id}"
+        decided.write.mode("overwrite").parquet(decisions)
+        texts = spark.read.parquet(decisions).where(F.col("is_alert")).select(
             F.lit("alert").alias("kind"),
             F.col("metric").alias("subject"),
-            F.format_string("Metric %s at %s: %.2f outside [%.2f, %.2f]", "metric", F.date_format("bucket_start", "yyyy-MM-dd HH:mm"), "value", "down", "up").alias("text"),
+            F.format_string(
+                "Metric %s at %s: %.2f outside [%.2f, %.2f], previous bucket %s",
+                "metric",
+                F.date_format("bucket_start", "yyyy-MM-dd HH:mm"),
+                "value",
+                "down",
+                "up",
+                F.coalesce(F.format_string("%.2f", "previous"), F.lit("n/a")),
+            ).alias("text"),
         )
         texts.write.mode("overwrite").parquet(f"{outbox_dir}/batch_id={batch_id}")
 
@@ -162,7 +196,7 @@ def _alert_writer(store_dir: str, decisions_dir: str, outbox_dir: str, a: float,
 
 def start_stream_alerts(
     closed: DataFrame,
-    store_dir: str,
+    recent_dir: str,
     decisions_dir: str,
     outbox_dir: str,
     checkpoint_dir: str,
@@ -170,9 +204,9 @@ def start_stream_alerts(
     n: int = WINDOW_ROWS,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Check every newly closed bucket: store it keyed by batch, decide it against the previous closed
-    buckets (bands from the ``n`` previous rows, trailing mean of four), and publish alerts once."""
-    writer = closed.writeStream.outputMode("append").foreachBatch(_alert_writer(store_dir, decisions_dir, outbox_dir, a, n)).option(
+    """Check every newly closed bucket against the previous closed ones (bands from the ``n`` previous rows, trailing mean
+    of four), and publish alerts once. ``recent_dir`` keeps only the rows that the next batch needs."""
+    writer = closed.writeStream.outputMode("append").foreachBatch(_alert_writer(recent_dir, decisions_dir, outbox_dir, a, n)).option(
         "checkpointLocation", checkpoint_dir
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

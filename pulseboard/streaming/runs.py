@@ -19,8 +19,8 @@ def log_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _root(spark: SparkSession, data_dir: str, job: str) -> str:
-    # The state layout depends on the number of user parts: a different layout starts a new checkpoint.
-    return f"{output_root(spark)}/{job}/{source_tag(table_path(data_dir, job))}/parts-{buckets.STATE_PARTS}"
+    # State and tables depend on the number of user parts and the batches of an era: others start a new checkpoint.
+    return f"{output_root(spark)}/{job}/{source_tag(table_path(data_dir, job))}/parts-{buckets.STATE_PARTS}-{buckets.ERA_BATCHES}"
 
 
 def stream_bucket_metrics_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +54,6 @@ def stream_closed_buckets_query(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_alerts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert decision of every closed bucket, with alerts published once."""
     root = _root(spark, data_dir, "stream_alerts")
-    folders = [f"{root}/{part}" for part in ("store", "decisions", "outbox", "checkpoint")]
+    folders = [f"{root}/{part}" for part in ("recent", "decisions", "outbox", "checkpoint")]
     buckets.start_stream_alerts(_closed(spark, data_dir), *folders).awaitTermination()
-    return buckets.read_partitioned_batches(spark, f"{root}/decisions")
+    return buckets.read_partitioned_batches(spark, f"{root}/decisions").drop("previous")

@@ -48,7 +48,8 @@ def test_stream_bucket_metrics_equal_batch_after_restart(spark, tmp_path):
     for step in (2, len(files)):
         _land(files, landing, step)
         stream = sb.read_log_stream(spark, str(landing), schemas.FEED_ACTIONS, max_files_per_trigger=1)
-        sb.start_bucket_metrics(sb.feed_bucket_stream(stream), str(tmp_path / "table"), str(tmp_path / "ckpt")).awaitTermination()
+        rows = sb.feed_bucket_stream(stream)
+        sb.start_bucket_metrics(rows, str(tmp_path / "table"), str(tmp_path / "ckpt"), era_batches=2).awaitTermination()
     got = sb.bucket_table(spark, str(tmp_path / "table"))
     batch = monitoring.feed_buckets(read_table(spark, data_dir("sf0.01"), "feed_actions"))
     assert got.count() == batch.count()
