@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
 from tokenizers import Tokenizer
@@ -32,7 +33,9 @@ class WordIds(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
+        byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
+        #: How the merge model spells the letters of PLAIN beyond ASCII.
+        self.spelled = {c: byte_level.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
         self.parts: dict[str, bytes] = {}
         self.short = all(self.plain(*PLAIN.fullmatch(w).groups()) == self.full(w) for w in PROBES)
 
@@ -42,8 +45,8 @@ class WordIds(dict):
     def part(self, text: str) -> bytes:
         found = self.parts.get(text)
         if found is None:
-            ((mapped, _),) = ((text, None),) if text.isascii() else self.byte_level.pre_tokenize_str(text)
-            found = self.parts[text] = packed([t.id for t in self.tokenizer.model.tokenize(mapped)])
+            spelled = text if text.isascii() else text.translate(self.spelled)
+            found = self.parts[text] = packed([t.id for t in self.tokenizer.model.tokenize(spelled)])
         return found
 
     def plain(self, letters: str, marks: str) -> bytes:
@@ -66,7 +69,7 @@ class WordIds(dict):
 
 
 def packed(ids: list[int]) -> bytes:
-    return b"".join(i.to_bytes(4, "little") for i in ids)
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=2)
