@@ -218,7 +218,8 @@ def rfm_segmentation_job(
 ) -> DataFrame:
     """RFM from the raw exports: cut points, the per-person segment table and the segment distribution."""
     key = f"{as_date(start)}_{as_date(end)}_{period_days}"
-    metrics = write_run(rfm.rfm_metrics(orders, customers, items, start, end, period_days), f"{out_dir}/metrics", "period", key)
+    bought = write_run(rfm.period_purchases(orders, customers, items, start, end), f"{out_dir}/purchases", "period", key)
+    metrics = write_run(rfm.rfm_metrics(bought, period_days), f"{out_dir}/metrics", "period", key)
     cuts = write_run(rfm.rfm_quintiles(metrics), f"{out_dir}/cut_points", "period", key)
     table = write_run(rfm.rfm_segment_table(metrics, cuts), f"{out_dir}/segments", "period", key)
     write_run(rfm.rfm_segment_distribution(table), f"{out_dir}/segment_distribution", "period", key)

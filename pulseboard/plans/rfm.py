@@ -33,31 +33,28 @@ SEGMENTS = {
 }
 
 
-def rfm_metrics(
-    orders: DataFrame,
-    customers: DataFrame,
-    items: DataFrame,
-    start=PERIOD_START,
-    end=PERIOD_END,
-    period_days: int = PERIOD_DAYS,
+def period_purchases(
+    orders: DataFrame, customers: DataFrame, items: DataFrame, start=PERIOD_START, end=PERIOD_END
 ) -> DataFrame:
-    """Per person with a purchase in [start, end) that has items: recency (whole days from the nearest
-    purchase to now, floored), frequency and monetary over purchases since now - period_days, where now is
-    the latest such purchase plus one day. The anchor is a scalar subquery, computed once."""
+    """Person, time and total of every purchase in [start, end) that has items."""
     ts = F.col("order_purchase_timestamp")
     lo = dt.datetime.combine(as_date(start), dt.time())
     hi = dt.datetime.combine(as_date(end), dt.time())
+    in_period = (ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz"))
     totals = order_totals(items).select("order_id", "total")
-    p = (
-        purchases(orders, customers)
-        .where((ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz")))
-        .join(totals, "order_id")
-    )
+    return purchases(orders, customers).where(in_period).join(totals, "order_id").select("customer_unique_id", ts, "total")
+
+
+def rfm_metrics(bought: DataFrame, period_days: int = PERIOD_DAYS) -> DataFrame:
+    """Per person of ``period_purchases``: recency (whole days from the nearest purchase to now, floored), frequency
+    and monetary over purchases since now - period_days, where now is the latest purchase plus one day. Reads its
+    input twice, for now and for the persons, so callers store it first."""
+    ts = F.col("order_purchase_timestamp")
     # One scalar subquery, attached once: every later reference reads the column.
-    p = p.withColumn("_now", p.select(F.max("order_purchase_timestamp") + F.expr("INTERVAL 1 DAY")).scalar())
+    bought = bought.withColumn("_now", bought.select(F.max(ts) + F.expr("INTERVAL 1 DAY")).scalar())
     now = F.col("_now")
     recent = ts >= now - F.expr(f"INTERVAL {int(period_days)} DAYS")
-    return p.groupBy("customer_unique_id").agg(
+    return bought.groupBy("customer_unique_id").agg(
         F.min(whole_days(ts, now)).cast("int").alias("recency"),
         F.count_if(recent).alias("frequency"),
         F.coalesce(F.sum(F.when(recent, F.col("total"))), F.lit(0)).cast("decimal(20,2)").alias("monetary"),
@@ -161,9 +158,9 @@ def rfm_segment_bounds(table: DataFrame) -> DataFrame:
 
 def _rfm(spark, d):
     use_utc(spark)
-    return rfm_metrics(
-        read_table(spark, d, "shop_orders"), read_table(spark, d, "customers"), read_table(spark, d, "order_items")
-    )
+    checkpoint_dir(spark)
+    exports = (read_table(spark, d, name) for name in ("shop_orders", "customers", "order_items"))
+    return rfm_metrics(period_purchases(*exports).checkpoint())
 
 
 def _rfm_saved(spark, d):

@@ -130,7 +130,7 @@ def test_rfm_whole_day_recency(spark):
     items = spark.createDataFrame([("o1", 5.0), ("o2", 7.0)], "order_id string, price double").selectExpr(
         "order_id", "cast(price as decimal(10,2)) price"
     )
-    r = {x.customer_unique_id: x.recency for x in rfm.rfm_metrics(orders, customers, items).collect()}
+    r = {x.customer_unique_id: x.recency for x in rfm.rfm_metrics(rfm.period_purchases(orders, customers, items)).collect()}
     assert r == {"a": 1, "b": 1}
 
 
