@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pulseboard.llm.texts import documents, stored, utf8
+from pulseboard.llm.texts import documents, stored, text_or_empty, utf8
 from pulseboard.llm.words import WORDS, windows
 
 SHINGLE_WORDS = 5
@@ -37,8 +37,10 @@ SAMPLES = BANDS * BAND_SAMPLES
 _numbers = np.random.default_rng(20).integers(0, 1 << 32, (2, SAMPLES), dtype=np.uint64).astype(np.uint32)
 FACTORS, FLIPS = (_numbers[0] | 1)[:, None], _numbers[1][:, None]
 
-SKETCHES = "doc_id long, n_shingles long, item long, bands array<long>, sketch binary"
+SKETCHES = "doc_id long, content long, n_shingles long, item long, bands array<long>, sketch binary"
 LINKS = "a long, b long"
+#: What separates words in UTF-8 bytes.
+BLANKS = " \t\n\r\v\f"
 
 
 def shingles(text: bytes, words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -75,6 +77,11 @@ def similarity(differing: np.ndarray) -> np.ndarray:
     return 100 * (1 + SKETCH_BITS / (4 * SAMPLES) * np.log(1 - share))
 
 
+def content() -> F.Column:
+    """A number for the doc_id and text of a row, which also tells apart rows without a doc_id."""
+    return F.xxhash64(F.col("doc_id").cast("long"), text_or_empty()).alias("content")
+
+
 def sketched(docs: DataFrame, words: int) -> DataFrame:
     """One row of SKETCHES per document; an empty set has no bands."""
 
@@ -83,9 +90,10 @@ def sketched(docs: DataFrame, words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+            columns = (batch.column(c).to_pylist() for c in ("doc_id", "content", "text"))
+            for doc_id, number, text in zip(*columns, strict=True):
                 found = shingles(text, words)
-                row = {"doc_id": doc_id, "n_shingles": len(found), "item": None, "bands": [], "sketch": None}
+                row = {"doc_id": doc_id, "content": number, "n_shingles": len(found), "item": None, "bands": [], "sketch": None}
                 if len(found):
                     least = samples(found)
                     bands = [hashlib.blake2b(b.tobytes(), digest_size=8).digest() for b in least.reshape(BANDS, -1)]
@@ -95,7 +103,7 @@ def sketched(docs: DataFrame, words: int) -> DataFrame:
                 rows.append(row)
             yield pa.RecordBatch.from_pylist(rows, schema=arrow)
 
-    return utf8(docs).mapInArrow(run, SKETCHES)
+    return utf8(docs, content()).mapInArrow(run, SKETCHES)
 
 
 def in_block_pairs(keys: DataFrame, data: DataFrame, block: int) -> DataFrame:
@@ -220,11 +228,10 @@ def components(links: DataFrame) -> DataFrame:
         edges, before = stored(hooked(hooked(edges, True), False)), state
 
 
-def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept): each document's group of near duplicates, named by its smallest doc_id.
+def grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """(item, doc_id, content, n_shingles, component) of every row; rows of one component are near duplicates.
 
-    Two documents are linked if their sets of ``words``-word shingles share at least ``percent`` of their union. ``kept`` is
-    true for the document that names its group. Missing, empty and blank texts are linked with nothing and kept.
+    Missing, empty and blank texts have no item and no component.
     """
     rows = stored(sketched(docs, words))
     items = rows.where("item is not null").dropDuplicates(["item"])
@@ -246,18 +253,37 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     full = utf8(docs).join(wanted, "doc_id", "left_semi").select("text").mapInArrow(sets, "item long, data binary")
     groups = components(linked(in_block_pairs(members, full, SET_BLOCK), alike_sets(percent)))
 
-    joined = rows.join(groups, "item", "left").withColumn("component", F.coalesce("component", "item"))
-    names = joined.where("item is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return rows.join(groups, "item", "left").select(
+        "item", "doc_id", "content", "n_shingles", F.coalesce("component", "item").alias("component")
+    )
+
+
+def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept): each document's group of near duplicates, named by its smallest doc_id.
+
+    Two documents are linked if their sets of ``words``-word shingles share at least ``percent`` of their union. ``kept`` is
+    true for the document that names its group. Missing, empty and blank texts are linked with nothing and kept.
+    """
+    rows = grouped(docs, words, percent)
+    names = rows.where("item is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
-    return joined.join(names, "component", "left").select(
+    return rows.join(names, "component", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
     )
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
-    """The documents that name their group of near duplicates, with all columns. Rows of one doc_id count as one document."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    """One row of each group of near duplicates, with all columns: of the smallest doc_id, if the group has any.
+
+    Rows with a missing, empty or blank text all stay.
+    """
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "content")
+    groups = grouped(docs, SHINGLE_WORDS, SIMILARITY).where("item is not null").groupBy("component")
+    kept = groups.agg(F.min(order).alias("least")).select(F.col("least.content").alias("_content"))
+    blank = F.btrim(text_or_empty(), F.lit(BLANKS)) == ""
+    # Copies go before the join, within each task first, so that a row with many copies doesn't fill one task.
+    distinct = docs.where(~blank).withColumn("_content", content()).dropDuplicates(["_content"])
+    return distinct.join(kept, "_content", "left_semi").drop("_content").union(docs.where(blank))
 
 
 def near_duplicates_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,9 +32,9 @@ def small_batches(df: DataFrame) -> DataFrame:
     return df
 
 
-def utf8(docs: DataFrame) -> DataFrame:
-    """(doc_id, text) with the text as UTF-8 bytes and no other column."""
-    return small_batches(docs).select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
+def utf8(docs: DataFrame, *more: F.Column) -> DataFrame:
+    """(doc_id, text) with the text as UTF-8 bytes, then ``more`` and no other column."""
+    return small_batches(docs).select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"), *more)
 
 
 def stored(df: DataFrame) -> DataFrame:
