@@ -235,7 +235,7 @@ def grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """
     rows = stored(sketched(docs, words))
     items = rows.where("item is not null").dropDuplicates(["item"])
-    sketches = stored(items.select("item", "doc_id", "bands", F.col("sketch").alias("data")))
+    sketches = stored(items.select("item", "content", "bands", F.col("sketch").alias("data")))
     banded = sketches.select(F.posexplode("bands").alias("band", "value"), "item")
     keyed = banded.select(F.xxhash64("band", "value").alias("key"), "item")
     close = in_block_pairs(keyed, sketches.select("item", "data"), SKETCH_BLOCK)
@@ -249,8 +249,9 @@ def grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(map(item_of, found), pa.int64()), data], ["item", "data"])
 
     members = rough.select("component", "item").union(rough.select("component", "component")).distinct().toDF("key", "item")
-    wanted = sketches.join(members, "item").select("doc_id")
-    full = utf8(docs).join(wanted, "doc_id", "left_semi").select("text").mapInArrow(sets, "item long, data binary")
+    wanted = sketches.join(members, "item").select("content")
+    # Copies go before the join, so that a row with many copies is sent once per task and read once.
+    full = utf8(docs, content()).dropDuplicates(["content"]).join(wanted, "content", "left_semi").select("text").mapInArrow(sets, "item long, data binary")
     groups = components(linked(in_block_pairs(members, full, SET_BLOCK), alike_sets(percent)))
 
     return rows.join(groups, "item", "left").select(
