@@ -7,6 +7,7 @@ have equal anchors. Only sections whose anchor occurs again go on:
 1. Sections that are equal as a whole are counted. All their strings repeat, and one of them speaks for all.
 2. Different sections with one anchor are lined up at it and read in cells of CELL bytes. A suffix array of the cells
    brings the strings with equal inner cells together; the bytes before and behind these decide exactly.
+3. An anchor with very many sections isn't lined up in one task. Its strings are counted by hash instead.
 
 The bytes of all repeated strings are then cut from their documents. Matches never cross documents.
 """
@@ -34,6 +35,10 @@ INNER = LENGTH // CELL - 1
 PART_BYTES = 1 << 20
 #: Groups of sections are sorted together up to about this many cells.
 SORT_CELLS = 1 << 14
+#: Sections of one anchor that are sorted together at most.
+MOST_SECTIONS = 1 << 13
+#: How a section is compared with different ones of its anchor.
+NOT_COMPARED, SORTED, COUNTED = 0, 1, 2
 
 BASE = 0x9E3779B97F4A7C15
 BYTES = np.random.default_rng(11).integers(0, 1 << 64, 256, dtype=np.uint64)
@@ -170,6 +175,35 @@ def compared(rows: DataFrame) -> DataFrame:
     return rows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "key long, begin long, end long")
 
 
+def string_hashes(text: bytes) -> np.ndarray:
+    """A hash of each string of LENGTH bytes in a section."""
+    data = np.frombuffer(text, np.uint8)
+    sums = np.append(np.uint64(0), np.cumsum(BYTES[data] * POWERS[: len(data)]))
+    return mixed((sums[LENGTH:] - sums[:-LENGTH]) * INVERSES[: len(data) - LENGTH + 1]).view(np.int64)
+
+
+def counted_strings(rows: DataFrame) -> DataFrame:
+    """Like ``compared``, for anchors with any number of sections: no task holds all sections of one.
+
+    Equal strings are added up within each task before they meet.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+                strings = pa.array([string_hashes(t) for t in part.column("text").to_pylist()], pa.list_(pa.int64()))
+                names = ["anchor", "key", "start", "wanted"]
+                yield pa.RecordBatch.from_arrays([*map(part.column, names), strings], [*names, "strings"])
+
+    hashed = rows.mapInArrow(run, "anchor long, key long, start long, wanted boolean, strings array<long>")
+    each = hashed.select("anchor", "key", "start", "wanted", F.posexplode("strings").alias("at", "string"))
+    repeated = each.groupBy("anchor", "string").count().where("count > 1")
+    found = each.where("wanted").join(repeated, ["anchor", "string"], "left_semi").groupBy("key", "start")
+    # All strings of a section contain its anchor, so the repeated ones cover one run of bytes.
+    first_and_last = found.agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    return first_and_last.selectExpr("key", "start + first as begin", f"start + last + {LENGTH} as end")
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """(key, text) with a number for each distinct (doc_id, text)."""
     text = text_or_empty()
@@ -189,13 +223,15 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         .withColumn("copies", F.count("*").over(of_content))
         .withColumn("nth", F.row_number().over(of_content.orderBy("key", "start")))
     )
-    section = F.struct("anchor", "start", "length", "shift", "copies", (F.expr("n > copies and nth = 1")).alias("differs"))
+    way = F.when(F.expr("n = copies or nth > 1"), NOT_COMPARED).when(F.col("n") > MOST_SECTIONS, COUNTED).otherwise(SORTED)
+    section = F.struct("anchor", "start", "length", "shift", "copies", way.alias("way"))
     by_text = stored(
         counted.where("copies > 1 or n > copies").groupBy("key").agg(F.collect_list(section).alias("sections"))
     )
 
-    differing = F.filter("sections", lambda s: s["differs"])
-    wanted = by_text.select("key", differing.alias("sections")).where(F.size("sections") > 0)
+    def to_compare(way: int) -> DataFrame:
+        own = F.filter("sections", lambda s: s["way"] == way)
+        return by_text.select("key", own.alias("sections")).where(F.size("sections") > 0)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,13 +244,17 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                 names = ["anchor", "key", "start", "shift", "wanted", "text"]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names)
 
-    pieces = keyed(docs).join(wanted, "key").mapInArrow(
-        cut, "anchor long, key long, start long, shift long, wanted boolean, text binary"
-    )
+    def pieces(wanted: DataFrame) -> DataFrame:
+        schema = "anchor long, key long, start long, shift long, wanted boolean, text binary"
+        return keyed(docs).join(wanted, "key").mapInArrow(cut, schema)
+
     whole = by_text.select("key", F.explode(F.filter("sections", lambda s: s["copies"] > 1)).alias("s")).select(
         "key", F.col("s.start").alias("begin"), (F.col("s.start") + F.col("s.length")).alias("end")
     )
-    ranges = whole.union(compared(pieces))
+    ranges = whole.union(compared(pieces(to_compare(SORTED))))
+    common = to_compare(COUNTED)
+    if not common.isEmpty():
+        ranges = ranges.union(counted_strings(pieces(common)))
     return ranges.groupBy("key").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
 
 
