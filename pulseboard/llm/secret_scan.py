@@ -2,13 +2,16 @@
 
 A credential often has several parts: an identifier, a secret, an endpoint. A bare random-looking word or a host name
 alone says little, but a secret close to an identifier or an endpoint does. So the scan collects parts by role and joins
-their intervals, each widened by SCOPE characters, within the text.
+their intervals, each widened by SCOPE characters, within the text. No part completes one that it overlaps.
+
+Addresses are full of long mixed words, such as titles. Only a segment that changes between cases and digits all the time
+counts as random there, and the address around it is a part of its own.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -30,6 +33,11 @@ KINDS = ("assign", "access", "hex", "identifier", "random", "endpoint")
 IDENTIFIER = re.compile(r"\b(?:client|account|access|user|login)[_-]?(?:id|name)?[\"']?\x20*[:=]\x20*[\"']?[\w.@-]{4,}", re.I)
 RANDOM = re.compile(r"(?=[^\s]*[0-9])(?=[^\s]*[A-Z])(?=[^\s]*[a-z])[A-Za-z0-9+/_=-]{20,}")
 ENDPOINT = re.compile(r"\b[a-z][a-z0-9+.-]*://[^\s\"'<>]+|\b[a-z0-9-]+(?:\.[a-z0-9-]+)+:[0-9]{2,5}\b")
+#: A whole segment of an address that could be random, and the places within words where it changes between cases and digits.
+SEGMENT = re.compile(r"(?<![\w+-])(?=[\w+-]*[0-9])(?=[\w+-]*[A-Z])(?=[\w+-]*[a-z])[\w+-]{20,}", re.ASCII)
+CHANGE = re.compile(r"[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])")
+#: Characters per change at most. Random letters and digits have 2.5 on average; of 20 of them, 96% stay within this.
+CHANGE_EVERY = 4
 #: What completes a weak part, and what each kind counts as.
 ROLES = {"assign": "secret", "hex": "secret", "random": "secret", "access": "identifier", "identifier": "identifier", "endpoint": "endpoint"}
 COMPLETED_BY = {"random": ("identifier", "endpoint"), "identifier": ("secret",), "endpoint": ("secret",)}
@@ -51,17 +59,29 @@ def certain_parts(text: str) -> list[Part]:
     return found
 
 
+def address_parts(text: str, start: int, end: int) -> list[Part]:
+    """An address, cut at its random segments."""
+    parts, at = [], start
+    for m in SEGMENT.finditer(text, start, end):
+        if len(CHANGE.findall(m[0])) * CHANGE_EVERY >= len(m[0]):
+            parts += [(at, m.start(), "endpoint"), (m.start(), m.end(), "random")]
+            at = m.end()
+    return [p for p in (*parts, (at, end, "endpoint")) if p[0] < p[1]]
+
+
 def weak_parts(text: str, certain: list[Part]) -> list[Part]:
     """Candidates that don't overlap a certain finding."""
-    found = []
+    found, addresses = [], []
     if ":" in text or "=" in text:
         found += [(m.start(), m.end(), "identifier") for m in IDENTIFIER.finditer(text)]
-        found += [(m.start(), m.end(), "endpoint") for m in ENDPOINT.finditer(text)]
+        addresses = [m.span() for m in ENDPOINT.finditer(text)]
+        found += [p for a in addresses for p in address_parts(text, *a)]
     at = 0
     for word in text.split():
         if len(word) >= 20:
             at = text.index(word, at)
-            found += [(at + m.start(), at + m.end(), "random") for m in RANDOM.finditer(word)]
+            own = [(at + m.start(), at + m.end(), "random") for m in RANDOM.finditer(word)]
+            found += [p for p in own if not (i := bisect_left(addresses, (p[1],))) or addresses[i - 1][1] <= p[0]]
             at += len(word)
     if not certain:
         return found
@@ -80,16 +100,18 @@ def running_ends(parts: list[Part]) -> list[int]:
 
 
 def completed(weak: list[Part], parts: list[Part], scope: int = SCOPE) -> list[Part]:
-    """Interval join: the weak parts with a complementary part at most ``scope`` characters away."""
+    """Interval join: the weak parts with a complementary part beside them, at most ``scope`` characters away."""
     by_role = {}
     for role in ("identifier", "secret", "endpoint"):
-        own = sorted(p for p in parts if ROLES[p[2]] == role)
-        by_role[role] = ([p[0] for p in own], running_ends(own))
+        own = [p for p in parts if ROLES[p[2]] == role]
+        by_role[role] = (sorted(p[0] for p in own), sorted(p[1] for p in own))
 
     def near(part: Part, role: str) -> bool:
         starts, ends = by_role[role]
-        before = bisect_left(starts, part[1] + scope + 1)  # these start early enough
-        return before > 0 and ends[before - 1] >= part[0] - scope
+        before, behind = bisect_right(ends, part[0]), bisect_left(starts, part[1])
+        return (before > 0 and ends[before - 1] >= part[0] - scope) or (
+            behind < len(starts) and starts[behind] <= part[1] + scope
+        )
 
     return [p for p in weak if any(near(p, role) for role in COMPLETED_BY[p[2]])]
 
