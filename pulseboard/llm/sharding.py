@@ -2,16 +2,18 @@
 
 Equal texts form a group, so that a shard compresses well and copies can be dropped locally. A group with a large share
 of all bytes or rows is split first. Groups are hashed into a fixed number of lots, and the driver places only the lots:
-largest first, each on the shard whose residual capacity in bytes, words and rows has the highest dot product with it.
+largest first, each on the shard whose residual capacity in bytes, tokens and rows has the highest dot product with it.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulseboard.llm.texts import documents, stored, text_or_empty
+from pulseboard.llm.texts import documents, small_batches, stored, text_or_empty
+from pulseboard.llm.word_ids import tokenizer_file, word_ids
 
 SHARDS = 24
 ROW_BYTES = 8
@@ -33,19 +35,25 @@ def place(sizes: np.ndarray, shards: int) -> np.ndarray:
     return placed
 
 
-def shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+def shard(docs: DataFrame, shards: int = SHARDS, tokenizer_path: str | None = None) -> DataFrame:
     """(doc_id, size, text_crc32, shard, slot) for every row.
 
     ``size`` is the text's UTF-8 bytes plus ROW_BYTES. ``slot`` counts rows of a shard from 0 without gaps. A missing text
-    counts as empty. Repeated rows get slots of their own.
+    counts as empty. Repeated rows get slots of their own. Tokens are those of a word-based tokenizer file.
     """
-    text = text_or_empty()
+    text, path = text_or_empty(), tokenizer_path or tokenizer_file("word_bpe_49k.json")
+
+    @F.pandas_udf("long")
+    def n_tokens(texts: pd.Series) -> pd.Series:
+        encode = word_ids(path).encode
+        return texts.map(lambda t: len(encode(t)) // 4)
+
     rows = stored(
-        docs.select(
+        small_batches(docs).select(
             F.col("doc_id").cast("long"),
             (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
-            (F.length(text) - F.length(F.replace(text, F.lit(" "))) + 1).cast("long").alias("words"),
+            n_tokens(text.cast("binary")).alias("tokens"),
             F.xxhash64(text).alias("group"),
         )
     )
@@ -58,9 +66,9 @@ def shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     lots = shards * LOTS_PER_SHARD
     rows = rows.join(F.broadcast(large), "group", "left").withColumn("lot", F.pmod(F.xxhash64("group", split), F.lit(lots)))
 
-    sums = [F.sum("size").alias("bytes"), F.sum("words").alias("words"), F.count("*").alias("n")]
+    sums = [F.sum("size").alias("bytes"), F.sum("tokens").alias("tokens"), F.count("*").alias("n")]
     of_lot = rows.groupBy("lot").agg(*sums).orderBy("lot").toPandas()  # one row per lot, a fixed number
-    of_lot["shard"] = place(of_lot[["bytes", "words", "n"]].to_numpy(np.float64), shards)
+    of_lot["shard"] = place(of_lot[["bytes", "tokens", "n"]].to_numpy(np.float64), shards)
     of_lot["first"] = of_lot.groupby("shard")["n"].cumsum() - of_lot["n"]
     table = [tuple(map(int, x)) for x in of_lot[["lot", "shard", "first"]].itertuples(index=False)]
     places = docs.sparkSession.createDataFrame(table, "lot long, shard int, first long")
