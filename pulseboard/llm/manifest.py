@@ -64,13 +64,12 @@ def with_paths(rows: DataFrame, levels: int) -> DataFrame:
 
 
 def trees(nodes: DataFrame) -> DataFrame:
-    """Add ``root`` and ``path`` to nodes (group, slot, node and any others), with one tree for each group."""
-    sizes = nodes.groupBy("group").agg(F.count("*").alias("size"))
-    return grown(nodes.join(sizes, "group"), sizes.agg(F.max("size")).first()[0] or 0)
+    """Add ``root`` and ``path`` to nodes (group, slot, size, node and any others), with one tree for each group."""
+    return grown(nodes, nodes.agg(F.max("size")).first()[0] or 0)
 
 
 def grown(nodes: DataFrame, largest: int) -> DataFrame:
-    """``trees`` for nodes with the ``size`` of their group, which is at most ``largest``."""
+    """``trees`` for groups of at most ``largest`` nodes."""
     levels = min(LEVELS, (max(largest, 1) - 1).bit_length())
     rows = stored(climbed(nodes, levels))
     tops = rows.where(F.col("slot") % (1 << levels) == 0)
