@@ -18,8 +18,8 @@ from pulseboard.session import checkpoint_dir
 DEFAULT_BINS = 64
 
 
-def numbered(df: DataFrame, by: str, order_cols: Sequence[str], name: str = "slot") -> DataFrame:
-    """Add ``name``: the position of each row within its ``by`` group in ``order_cols`` order, from 0 without gaps.
+def numbered(df: DataFrame, by: str, order_cols: Sequence[str]) -> DataFrame:
+    """Add ``slot``, the position of each row within its ``by`` group in ``order_cols`` order from 0, and ``size``, the group's rows.
 
     ``by`` is never null. The rows are sorted into as many ranges as there are shuffle partitions and stored; a table with
     one row per range and group then gives each range the number of rows before it. So a group with most of the rows, or
@@ -31,9 +31,11 @@ def numbered(df: DataFrame, by: str, order_cols: Sequence[str], name: str = "slo
     ranged = df.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(*keys).sortWithinPartitions(*keys)
     placed = ranged.drop("_row").withColumns({"_range": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}).checkpoint()
     parts = placed.groupBy(by, "_range").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
-    earlier = Window.partitionBy(by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = parts.select(by, "_range", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
-    return placed.join(starts, [by, "_range"]).withColumn(name, F.col("_at") + F.col("_shift")).drop("_range", "_at", "_shift")
+    group = Window.partitionBy(by)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")
+    starts = parts.select(by, "_range", shift.alias("_shift"), F.sum("_n").over(group).alias("size"))
+    return placed.join(starts, [by, "_range"]).withColumn("slot", F.col("_at") + F.col("_shift")).drop("_range", "_at", "_shift")
 
 
 def prefix_sums(

@@ -13,6 +13,7 @@ def test_rows_are_numbered_without_gaps_in_order(spark):
     for group in "ab":
         own = sorted((r.slot, r.v) for r in got if r.g == group)
         assert [s for s, _ in own] == list(range(len(own)))
+        assert {r.size for r in got if r.g == group} == {len(own)}
         assert [v for _, v in own] == sorted(v for g, v in rows if g == group)
     assert Counter((r.g, r.v) for r in got) == Counter(rows)
     assert numbered(table.where("false"), "g", ["v"]).count() == 0
