@@ -31,8 +31,12 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "identifier", "random", "endpoint")
 
 IDENTIFIER = re.compile(r"\b(?:client|account|access|user|login)[_-]?(?:id|name)?[\"']?\x20*[:=]\x20*[\"']?[\w.@-]{4,}", re.I)
-RANDOM = re.compile(r"(?=[^\s]*[0-9])(?=[^\s]*[A-Z])(?=[^\s]*[a-z])[A-Za-z0-9+/_=-]{20,}")
-ENDPOINT = re.compile(r"\b[a-z][a-z0-9+.-]*://[^\s\"'<>]+|\b[a-z0-9-]+(?:\.[a-z0-9-]+)+:[0-9]{2,5}\b")
+#: What a random-looking run is made of, and what has to follow its start in the same word.
+RUN, KINDS_OF_LETTERS = re.compile(r"[A-Za-z0-9+/_=-]{20,}"), [re.compile(c) for c in ("[0-9]", "[A-Z]", "[a-z]")]
+#: A scheme or host name before a colon, read once from its first character, then what makes it an address.
+NAME = re.compile(r"(?<![a-z0-9+.-])[a-z0-9+.-]++(?=://[^\s\"'<>]|:[0-9]{2,5}\b)")
+SCHEME, HOST = re.compile(r"\b[a-z]"), re.compile(r"\b[a-z0-9-]+(?:\.[a-z0-9-]+)+\Z")
+REST = re.compile(r"://[^\s\"'<>]+|:[0-9]{2,5}\b")
 #: A whole segment of an address that could be random, and the places within words where it changes between cases and digits.
 SEGMENT = re.compile(r"(?<![\w+-])(?=[\w+-]*[0-9])(?=[\w+-]*[A-Z])(?=[\w+-]*[a-z])[\w+-]{20,}", re.ASCII)
 CHANGE = re.compile(r"[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])")
@@ -69,18 +73,39 @@ def address_parts(text: str, start: int, end: int) -> list[Part]:
     return [p for p in (*parts, (at, end, "endpoint")) if p[0] < p[1]]
 
 
+def address_spans(text: str) -> list[tuple[int, int]]:
+    """Addresses with a scheme, and host names with a port."""
+    found, at = [], 0
+    for name in NAME.finditer(text):
+        kind = SCHEME if text.startswith("://", name.end()) else HOST
+        if name.end() > at and (start := kind.search(text, max(at, name.start()), name.end())):
+            at = REST.match(text, name.end()).end()
+            found.append((start.start(), at))
+    return found
+
+
+def random_runs(word: str) -> list[tuple[int, int]]:
+    """Runs of letters and digits with a digit, a capital and a small letter between their start and the end of the word."""
+    runs = [m.span() for m in RUN.finditer(word)]
+    if not runs:
+        return runs
+    backwards = word[::-1]
+    last = min(len(word) - m.end() if (m := kind.search(backwards)) else -1 for kind in KINDS_OF_LETTERS)
+    return [run for run in runs if run[0] <= last]
+
+
 def weak_parts(text: str, certain: list[Part]) -> list[Part]:
     """Candidates that don't overlap a certain finding."""
     found, addresses = [], []
     if ":" in text or "=" in text:
         found += [(m.start(), m.end(), "identifier") for m in IDENTIFIER.finditer(text)]
-        addresses = [m.span() for m in ENDPOINT.finditer(text)]
+        addresses = address_spans(text)
         found += [p for a in addresses for p in address_parts(text, *a)]
     at = 0
     for word in text.split():
         if len(word) >= 20:
             at = text.index(word, at)
-            own = [(at + m.start(), at + m.end(), "random") for m in RANDOM.finditer(word)]
+            own = [(at + start, at + end, "random") for start, end in random_runs(word)]
             found += [p for p in own if not (i := bisect_left(addresses, (p[1],))) or addresses[i - 1][1] <= p[0]]
             at += len(word)
     if not certain:

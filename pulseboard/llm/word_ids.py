@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-import struct
+from array import array
 from functools import lru_cache
 
 from tokenizers import Tokenizer
@@ -21,7 +21,40 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class WordIds(dict):
+class Recent(dict):
+    """A table that forgets: once it is full, entries that weren't asked for since the last time go."""
+
+    def __init__(self, most: int):
+        super().__init__()
+        self.half, self.older = most // 2, {}
+
+    def trim(self) -> None:
+        if len(self) > self.half:
+            self.older = dict(self)
+            self.clear()
+
+
+class Parts(Recent):
+    """From letters in lower case, or marks, to their ids by the tokenizer's merge model."""
+
+    def __init__(self, tokenizer: Tokenizer, most: int):
+        super().__init__(most)
+        self.tokenize = tokenizer.model.tokenize
+        byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
+        #: How the merge model spells the letters of PLAIN beyond ASCII.
+        self.spelled = {c: byte_level.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self.older.get(text)
+        if ids is None:
+            tokens = self.tokenize(text if text.isascii() else text.translate(self.spelled))
+            ids = packed([t.id for t in tokens])
+        if len(text) <= 64:
+            self[text] = ids
+        return ids
+
+
+class WordIds(Recent):
     """From a word's UTF-8 bytes to its ids as little-endian unsigned 32-bit integers.
 
     A tokenizer that never merges across white space gives a text the ids of its words, one after another. Words
@@ -31,45 +64,41 @@ class WordIds(dict):
     """
 
     def __init__(self, path: str):
-        super().__init__()
+        super().__init__(MOST_WORDS)
         self.tokenizer = Tokenizer.from_file(path)
-        byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
-        #: How the merge model spells the letters of PLAIN beyond ASCII.
-        self.spelled = {c: byte_level.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
-        self.parts: dict[str, bytes] = {}
-        self.short = all(self.plain(*PLAIN.fullmatch(w).groups()) == self.full(w) for w in PROBES)
+        self.parts = Parts(self.tokenizer, MOST_WORDS)
+        self.match = PLAIN.fullmatch
+        if any(self[w.encode()] != self.full(w) for w in PROBES):
+            self.match = lambda text: None
+        self.clear()
 
     def full(self, word: str) -> bytes:
         return packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
-    def part(self, text: str) -> bytes:
-        found = self.parts.get(text)
-        if found is None:
-            spelled = text if text.isascii() else text.translate(self.spelled)
-            found = self.parts[text] = packed([t.id for t in self.tokenizer.model.tokenize(spelled)])
-        return found
-
-    def plain(self, letters: str, marks: str) -> bytes:
-        return self.part(letters.lower()) + (self.part(marks) if marks else b"")
-
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode("utf-8", "replace")
-        found = PLAIN.fullmatch(text) if self.short else None
-        ids = self.plain(*found.groups()) if found else self.full(text)
+        ids = self.older.get(word)
+        if ids is None:
+            text = word.decode("utf-8", "replace")
+            if found := self.match(text):
+                letters, marks = found.groups()
+                ids = self.parts[letters.lower()]
+                if marks:
+                    ids += self.parts[marks]
+            else:
+                ids = self.full(text)
         if len(word) <= 64:
             self[word] = ids
         return ids
 
     def encode(self, text: bytes) -> bytes:
         """All ids of a text, in order."""
-        if len(self) > MOST_WORDS:
-            self.clear()
-            self.parts.clear()
+        self.trim()
+        self.parts.trim()
         return b"".join(map(self.__getitem__, text.split()))
 
 
 def packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return array("I", ids).tobytes()
 
 
 @lru_cache(maxsize=2)
