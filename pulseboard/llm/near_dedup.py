@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pulseboard.llm.texts import documents, stored, text_or_empty, utf8
+from pulseboard.llm.texts import documents, map_batches, stored, text_or_empty, utf8
 from pulseboard.llm.words import WORDS, windows
 
 SHINGLE_WORDS = 5
@@ -103,7 +103,7 @@ def sketched(docs: DataFrame, words: int) -> DataFrame:
                 rows.append(row)
             yield pa.RecordBatch.from_pylist(rows, schema=arrow)
 
-    return utf8(docs, content()).mapInArrow(run, SKETCHES)
+    return map_batches(utf8(docs, content()), run, SKETCHES)
 
 
 def in_block_pairs(keys: DataFrame, data: DataFrame, block: int) -> DataFrame:
@@ -167,7 +167,7 @@ def linked(rows: DataFrame, alike: Callable[[list[bytes]], np.ndarray]) -> DataF
         close()
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], ["a", "b"])
 
-    return rows.mapInArrow(run, LINKS).distinct()
+    return map_batches(rows, run, LINKS).distinct()
 
 
 def alike_sketches(least: float) -> Callable[[list[bytes]], np.ndarray]:
@@ -251,7 +251,8 @@ def grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     members = rough.select("component", "item").union(rough.select("component", "component")).distinct().toDF("key", "item")
     wanted = sketches.join(members, "item").select("content")
     # Copies go before the join, so that a row with many copies is sent once per task and read once.
-    full = utf8(docs, content()).dropDuplicates(["content"]).join(wanted, "content", "left_semi").select("text").mapInArrow(sets, "item long, data binary")
+    texts = utf8(docs, content()).dropDuplicates(["content"]).join(wanted, "content", "left_semi").select("text")
+    full = map_batches(texts, sets, "item long, data binary")
     groups = components(linked(in_block_pairs(members, full, SET_BLOCK), alike_sets(percent)))
 
     return rows.join(groups, "item", "left").select(
@@ -280,11 +281,12 @@ def keep_one(docs: DataFrame) -> DataFrame:
     """
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "content")
     groups = grouped(docs, SHINGLE_WORDS, SIMILARITY).where("item is not null").groupBy("component")
-    kept = groups.agg(F.min(order).alias("least")).select(F.col("least.content").alias("_content"))
+    kept = groups.agg(F.min(order).alias("least")).select("least.content")
     blank = F.btrim(text_or_empty(), F.lit(BLANKS)) == ""
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), content(), blank.alias("blank"))
     # Copies go before the join, within each task first, so that a row with many copies doesn't fill one task.
-    distinct = docs.where(~blank).withColumn("_content", content()).dropDuplicates(["_content"])
-    return distinct.join(kept, "_content", "left_semi").drop("_content").union(docs.where(blank))
+    distinct = rows.where("not blank").dropDuplicates(["content"]).join(kept, "content", "left_semi")
+    return distinct.select("row.*").union(rows.where("blank").select("row.*"))
 
 
 def near_duplicates_query(spark: SparkSession, data_dir: str) -> DataFrame:

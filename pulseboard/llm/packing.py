@@ -13,8 +13,11 @@ import math
 import random
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pulseboard.llm.texts import documents, map_documents, stored, utf8
 from pulseboard.llm.word_ids import tokenizer_file, word_ids
@@ -138,16 +141,16 @@ def evolved(lengths: list[int], arrived: list[list[int]], capacity: int, seed: i
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and the gapless ``offset`` in that sequence to pieces with (doc_id, piece, length).
 
-    Pass a stored table: it is read three times. Other columns come back as they are. Pieces of equal length are
+    Pass a stored table: it is read three times, and rows are told apart by their place in it. Other columns come back as they are. Pieces of equal length are
     interchangeable, so the islands see lengths only and the places they find are handed to the pieces in order.
     Repeated rows each get a place of their own. An empty table gives an empty table.
     """
     lots = max(1, math.ceil(pieces.count() / LOT_PIECES))
-    rows = pieces.withColumn("_lot", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lots)).cast("int"))
-    same = Window.partitionBy("_lot", "length").orderBy("doc_id", "piece")
-    rows = rows.withColumn("_nth", F.row_number().over(same))
+    numbered = pieces.withColumn("_row", F.monotonically_increasing_id())
+    dealt = numbered.withColumn("_lot", F.pmod(F.xxhash64("_row"), F.lit(lots)).cast("int"))
+    rows = dealt.withColumn("_nth", F.row_number().over(Window.partitionBy("_lot", "length").orderBy("_row")))
     found = (
-        rows.groupBy("_lot")
+        dealt.groupBy("_lot")
         .agg(F.sort_array(F.collect_list(F.col("length").cast("int")), asc=False).alias("lengths"))
         .withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))))
         .withColumn("arrived", F.array().cast("array<array<int>>"))
@@ -165,7 +168,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             yield row | {"arrived": [numbers], "bins": len(best.bins)}
 
         schema = "_lot int, lengths array<int>, island int, arrived array<array<int>>, bins int"
-        spread = found.drop("bins").repartition(min(lots * ISLANDS, 2000), "_lot", "island")
+        spread = found.drop("bins").repartition(lots * ISLANDS, "_lot", "island")
         found = stored(map_documents(spread, schema, live))
         if epoch < EPOCHS - 1:
             guests = found.select("_lot", ((F.col("island") + 1) % ISLANDS).alias("island"), F.col("arrived").alias("guest"))
@@ -189,10 +192,21 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return rows.join(slots, ["_lot", "length", "_nth"]).select(*pieces.columns, "sequence_id", "offset")
 
 
-def packed_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Every piece of every document with a checksum of its ids and its place in a sequence."""
-    pieces = token_pieces(docs, tokenizer_path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(stored(pieces))
+def packed_documents(docs: DataFrame, tokenizer_path: str, keep_ids: bool = False) -> DataFrame:
+    """Every piece of every document with a checksum of its ids and its place in a sequence.
+
+    With ``keep_ids`` the ids stay too, as little-endian unsigned integers of 16 bits, or of 32 if the tokenizer has more ids.
+    """
+    pieces = token_pieces(docs, tokenizer_path).withColumn("ids_crc32", F.crc32("ids"))
+    if not keep_ids:
+        return pack(stored(pieces.drop("ids")))
+    wide = Tokenizer.from_file(tokenizer_path).get_vocab_size() > 1 << 16
+
+    @F.pandas_udf("binary")
+    def narrow(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda x: np.frombuffer(x, np.uint32).astype(np.uint16).tobytes())
+
+    return pack(stored(pieces if wide else pieces.withColumn("ids", narrow("ids"))))
 
 
 def packed_sequences_query(spark: SparkSession, data_dir: str) -> DataFrame:

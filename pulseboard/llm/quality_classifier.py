@@ -18,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.llm.texts import documents, utf8
+from pulseboard.llm.texts import documents, map_batches, utf8
 from pulseboard.llm.words import WORDS, WordHashes, mixed, windows
 from pulseboard.sources.readers import table_path
 
 FIT_ROWS = 12_000
+#: Texts with more features than this aren't fitted on, so that the sample stays small on the driver.
+FIT_FEATURES = 1 << 14
 FEATURES = 1 << 18
 EPOCHS = 10
 COST = 1.0
@@ -147,7 +149,10 @@ def held_out(doc_id: Column) -> Column:
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
-    """Fit on up to FIT_ROWS labelled documents that aren't held out. Rows without a label or a text are left out."""
+    """Fit on up to FIT_ROWS labelled documents that aren't held out, one row per doc_id.
+
+    Rows without a label are left out, and those with more than FIT_FEATURES features. A missing text counts as empty.
+    """
     usable = labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id")))
     chosen = usable.select("doc_id", "quality").orderBy(F.xxhash64("doc_id")).limit(FIT_ROWS)
 
@@ -157,7 +162,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), rows], ["doc_id", "quality", "found"])
 
     rows = utf8(docs).join(F.broadcast(chosen), "doc_id").select("doc_id", F.col("quality").cast("int"), "text")
-    sample = rows.mapInArrow(found, "doc_id long, quality int, found binary").toPandas().sort_values("doc_id")
+    small = map_batches(rows, found, "doc_id long, quality int, found binary").where(F.octet_length("found") <= 4 * FIT_FEATURES)
+    sample = small.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.min("found").alias("found")).toPandas().sort_values("doc_id")
     return fitted([np.frombuffer(x, np.uint32) for x in sample["found"]], sample["quality"].to_numpy() == 1)
 
 
@@ -170,7 +176,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             scores = [shared.value.score(features(t)) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
-    return utf8(docs).mapInArrow(run, "doc_id long, score double")
+    return map_batches(utf8(docs), run, "doc_id long, score double")
 
 
 def keep_good(docs: DataFrame, model: Model) -> DataFrame:

@@ -55,6 +55,7 @@ def shard(docs: DataFrame, shards: int = SHARDS, tokenizer_path: str | None = No
             F.crc32(text.cast("binary")).alias("text_crc32"),
             n_tokens(text.cast("binary")).alias("tokens"),
             F.xxhash64(text).alias("group"),
+            F.monotonically_increasing_id().alias("row"),
         )
     )
     groups = rows.groupBy("group").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
@@ -62,7 +63,7 @@ def shard(docs: DataFrame, shards: int = SHARDS, tokenizer_path: str | None = No
     part = F.greatest(F.col("bytes") / max(total["bytes"] or 0, 1), F.col("n") / max(total["n"], 1)) * shards / SPLIT_SHARE
     # At most 2 * shards / SPLIT_SHARE groups can be that large, whatever the input.
     large = groups.where(part > 1).select("group", F.ceil(part).alias("pieces"))
-    split = F.pmod(F.xxhash64("doc_id"), F.coalesce("pieces", F.lit(1)))
+    split = F.pmod(F.xxhash64("row"), F.coalesce("pieces", F.lit(1)))  # repeated rows are told apart too
     lots = shards * LOTS_PER_SHARD
     rows = rows.join(F.broadcast(large), "group", "left").withColumn("lot", F.pmod(F.xxhash64("group", split), F.lit(lots)))
 
@@ -72,7 +73,7 @@ def shard(docs: DataFrame, shards: int = SHARDS, tokenizer_path: str | None = No
     of_lot["first"] = of_lot.groupby("shard")["n"].cumsum() - of_lot["n"]
     table = [tuple(map(int, x)) for x in of_lot[["lot", "shard", "first"]].itertuples(index=False)]
     places = docs.sparkSession.createDataFrame(table, "lot long, shard int, first long")
-    nth = F.row_number().over(Window.partitionBy("lot").orderBy("doc_id"))
+    nth = F.row_number().over(Window.partitionBy("lot").orderBy("doc_id", "row"))
     return rows.join(F.broadcast(places), "lot").select(
         "doc_id", "size", "text_crc32", "shard", (F.col("first") + nth - 1).alias("slot")
     )

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseboard.llm.suffix_order import suffix_order
-from pulseboard.llm.texts import documents, small_batches, stored, text_or_empty
+from pulseboard.llm.texts import documents, map_batches, small_batches, stored, text_or_empty
 from pulseboard.llm.words import mixed
 
 LENGTH = 200
@@ -92,7 +92,7 @@ def cut_up(texts: DataFrame) -> DataFrame:
                     names = ["anchor", "content", "key", "start", "length", "shift"]
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in found], names)
 
-    return texts.mapInArrow(run, SECTIONS)
+    return map_batches(texts, run, SECTIONS)
 
 
 def repeated_strings(texts: list[bytes], shifts: list[int]) -> list[np.ndarray]:
@@ -172,7 +172,7 @@ def compared(rows: DataFrame) -> DataFrame:
         if held:
             yield close()
 
-    return rows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "key long, begin long, end long")
+    return map_batches(rows.repartition("anchor").sortWithinPartitions("anchor"), run, "key long, begin long, end long")
 
 
 def string_hashes(text: bytes) -> np.ndarray:
@@ -225,8 +225,9 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     )
     way = F.when(F.expr("n = copies or nth > 1"), NOT_COMPARED).when(F.col("n") > MOST_SECTIONS, COUNTED).otherwise(SORTED)
     section = F.struct("anchor", "start", "length", "shift", "copies", way.alias("way"))
+    # Equal rows have one key, so a text with many copies lists its sections once.
     by_text = stored(
-        counted.where("copies > 1 or n > copies").groupBy("key").agg(F.collect_list(section).alias("sections"))
+        counted.where("copies > 1 or n > copies").groupBy("key").agg(F.collect_set(section).alias("sections"))
     )
 
     def to_compare(way: int) -> DataFrame:
@@ -246,7 +247,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 
     def pieces(wanted: DataFrame) -> DataFrame:
         schema = "anchor long, key long, start long, shift long, wanted boolean, text binary"
-        return keyed(docs).join(wanted, "key").mapInArrow(cut, schema)
+        return map_batches(keyed(docs).join(wanted, "key"), cut, schema)
 
     whole = by_text.select("key", F.explode(F.filter("sections", lambda s: s["copies"] > 1)).alias("s")).select(
         "key", F.col("s.start").alias("begin"), (F.col("s.start") + F.col("s.length")).alias("end")
@@ -278,13 +279,9 @@ def without(text: bytes, ranges: list[tuple[int, int]]) -> bytes:
     return b"".join(kept) + text[at:]
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """All rows and columns of the documents, with ``kept`` (bytes), ``n_bytes``, ``n_removed`` and ``n_spans``.
-
-    Every place of a repeated string loses its bytes, the first one too. A missing text counts as empty.
-    """
-    added = ("kept", "n_bytes", "n_removed", "n_spans")
-    columns = [F.col(f"`{c}`") for c in docs.columns if c not in added]
+def with_cuts(docs: DataFrame) -> DataFrame:
+    """Each row of the documents as ``row``, beside ``c``: the bytes that repeats leave of its text, and how many went."""
+    columns = [F.col(f"`{c}`") for c in docs.columns]
     rows = small_batches(docs).select(F.struct(*columns).alias("row"), F.xxhash64("doc_id", text_or_empty()).alias("key"))
     joined = rows.join(repeated_ranges(docs), "key", "left").select("row", "ranges", F.col("row.text").alias("text"))
 
@@ -294,9 +291,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for text, ranges in zip(texts, found, strict=True):
             text, spans = (text or "").encode(), merged(ranges) if ranges is not None else []
             out.append((without(text, spans), len(text), sum(e - b for b, e in spans), len(spans)))
-        return pd.DataFrame(out, columns=added)
+        return pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans"])
+
+    return joined.select("row", cut("text", "ranges").alias("c"))
 
-    return joined.select("row", cut("text", "ranges").alias("c")).select("row.*", "c.*")
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """All rows and columns of the documents, with ``kept`` (bytes), ``n_bytes``, ``n_removed`` and ``n_spans``.
+
+    Every place of a repeated string loses its bytes, the first one too. A missing text counts as empty. Columns of the
+    documents with one of these names are replaced.
+    """
+    added = ("kept", "n_bytes", "n_removed", "n_spans")
+    return with_cuts(docs).select(*[F.col(f"row.`{c}`") for c in docs.columns if c not in added], "c.*")
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
@@ -306,8 +313,8 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     def decoded(kept):
         return kept.map(lambda b: b.decode("utf-8", "ignore"))
 
-    text = F.when(F.col("n_removed") > 0, decoded("kept")).otherwise(F.col("text"))
-    return remove_repeats(docs).withColumn("text", text).select(*(F.col(f"`{c}`") for c in docs.columns))
+    text = F.when(F.col("c.n_removed") > 0, decoded("c.kept")).otherwise(F.col("row.text")).alias("text")
+    return with_cuts(docs).select(*(text if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def repeated_passages_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from pulseboard.session import checkpoint_dir
 from pulseboard.sources.readers import table_path
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +43,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
+    """``mapInArrow`` whose workers give Arrow's free memory back after each task; Spark keeps them for the next stages."""
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(whole, schema)
+
+
 def map_documents(df: DataFrame, schema: str, each: Callable[[dict], Iterable[dict]]) -> DataFrame:
     """Apply ``each`` (one input row to any number of output rows) in Arrow batches, inside Spark tasks."""
     target = StructType.fromDDL(schema)
@@ -52,7 +62,7 @@ def map_documents(df: DataFrame, schema: str, each: Callable[[dict], Iterable[di
         for batch in batches:
             yield from record_batches((out for row in batch.to_pylist() for out in each(row)), arrow)
 
-    return small_batches(df).mapInArrow(run, target)
+    return map_batches(small_batches(df), run, target)
 
 
 def record_batches(rows: Iterable[dict], schema: pa.Schema, most: int = 4000) -> Iterator[pa.RecordBatch]:

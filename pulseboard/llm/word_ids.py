@@ -10,6 +10,8 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from pulseboard.llm.words import hold
+
 MOST_WORDS = 250_000
 #: Latin letters that are composed already and have a one-to-one lower case, then marks that never join a letter.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?$%&*#|()\"-]*)")
@@ -90,8 +92,13 @@ class WordIds(Recent):
             self[word] = ids
         return ids
 
+    def forget(self) -> None:
+        for table in (self, self.older, self.parts, self.parts.older):
+            table.clear()
+
     def encode(self, text: bytes) -> bytes:
         """All ids of a text, in order."""
+        hold("ids", self.forget)
         self.trim()
         self.parts.trim()
         return b"".join(map(self.__getitem__, text.split()))
