@@ -32,7 +32,9 @@ def first_purchases(orders: DataFrame, customers: DataFrame, items: DataFrame, p
         "customer_id", "order_purchase_timestamp", "order_id", delivery.alias("delivery")
     )
     people = customers.select("customer_id", "customer_unique_id", F.col("customer_state").alias("state"))
-    first = F.min(F.struct("order_purchase_timestamp", "order_id", "delivery", "state"))
+    # A purchase without a time comes after all others.
+    timeless = F.col("order_purchase_timestamp").isNull().alias("timeless")
+    first = F.min(F.struct(timeless, "order_purchase_timestamp", "order_id", "delivery", "state"))
     persons = bought.join(people, "customer_id").groupBy("customer_unique_id").agg(first.alias("first"), F.count("*").alias("purchases"))
 
     named = items.select("order_id", "product_id").join(products.select("product_id", "product_category_name"), "product_id", "left")
@@ -40,7 +42,7 @@ def first_purchases(orders: DataFrame, customers: DataFrame, items: DataFrame, p
     categories = named.select("order_id", category.alias("category")).distinct().groupBy("order_id").agg(
         F.sort_array(F.collect_list("category")).alias("categories")
     )
-    return persons.select("customer_unique_id", "first.*", "purchases").join(categories, "order_id", "left").withColumn(
+    return persons.select("customer_unique_id", "first.*", "purchases").drop("timeless").join(categories, "order_id", "left").withColumn(
         "categories", F.coalesce("categories", F.array(F.lit(UNKNOWN)))
     )
 

@@ -13,11 +13,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.plans import cohorts, drivers, experiments, kpis, monitoring, resampling, rfm
+from pulseboard.plans import backfill, cohorts, drivers, experiments, kpis, migration, monitoring, resampling, rfm
 from pulseboard.plans.common import as_date, as_datetime, experiment_units
 from pulseboard.session import output_root, source_tag, use_utc
+from pulseboard.sources.day_tables import write_days
 from pulseboard.sources.readers import read_table, table_path
 from pulseboard.sources.sinks import write_outbox, write_run, write_table
+from pulseboard.streaming.runs import user_days_query
 
 
 def source_retention_job(feed: DataFrame, out_dir: str, as_of=cohorts.AS_OF, lookback_days: int = cohorts.LOOKBACK_DAYS) -> DataFrame:
@@ -155,14 +157,10 @@ def feed_report_job(feed: DataFrame, out_dir: str, as_of=kpis.AS_OF) -> DataFram
     return rows
 
 
-def app_series_long(
-    feed: DataFrame, messages: DataFrame, as_of=kpis.AS_OF, user_days: DataFrame | None = None
-) -> DataFrame:
+def app_series_long(user_days: DataFrame, as_of=kpis.AS_OF) -> DataFrame:
     """All app series as one long table ``metric, period_start, value`` (weekly_messages by ISO week)."""
-    daily = kpis.app_daily_series(feed, messages, as_of, user_days).select(
-        "metric", F.col("day").alias("period_start"), "value"
-    )
-    weekly = kpis.weekly_messages(messages, user_days).select(
+    daily = kpis.app_daily_series(user_days, as_of).select("metric", F.col("day").alias("period_start"), "value")
+    weekly = kpis.weekly_messages_of_days(user_days).select(
         F.lit("weekly_messages").alias("metric"), F.col("week_start").alias("period_start"), F.col("messages").cast("double").alias("value")
     )
     return daily.unionByName(weekly)
@@ -195,18 +193,36 @@ def _report_text(pop: DataFrame, wow: DataFrame, as_of) -> DataFrame:
     )
 
 
-def app_report_job(feed: DataFrame, messages: DataFrame, out_dir: str, as_of=kpis.AS_OF) -> DataFrame:
-    """Daily app report: the long series table, period-over-period rows and the report text."""
+def app_report_job(user_days: DataFrame, out_dir: str, as_of=kpis.AS_OF) -> DataFrame:
+    """Daily app report from the stored user-days: the long series table, period-over-period rows and the report text."""
     key = as_date(as_of).isoformat()
-    user_days = write_run(kpis.app_user_days(feed, messages), f"{out_dir}/user_days", "run_date", key)
-    series = write_run(app_series_long(feed, messages, as_of, user_days), f"{out_dir}/series", "run_date", key)
+    series = write_run(app_series_long(user_days, as_of), f"{out_dir}/series", "run_date", key)
     daily = series.where(F.col("metric") != "weekly_messages").select("metric", F.col("period_start").alias("day"), "value")
     pop = write_run(kpis.period_over_period(daily, as_of), f"{out_dir}/period_over_period", "run_date", key)
-    wow = write_run(kpis.week_over_week_messages(messages, as_of), f"{out_dir}/week_over_week", "run_date", key)
+    wow = write_run(kpis.week_over_week_of_days(user_days, as_of), f"{out_dir}/week_over_week", "run_date", key)
     write_outbox(_report_text(pop, wow, as_of), f"{out_dir}/outbox", "run_date", key)
     return series
 
 
+def report_backfill_job(user_days: DataFrame, out_dir: str) -> DataFrame:
+    """Every figure of the app report for every past report date, and each date's text, stored under that date."""
+    daily = write_table(kpis.daily_activity(user_days), f"{out_dir}/daily")
+    figures = backfill.report_figures(user_days, daily).withColumn("day", F.col("report_date"))
+    # One small file per date, written by several tasks side by side.
+    tasks = user_days.sparkSession.sparkContext.defaultParallelism
+    figures = write_days(figures.repartitionByRange(tasks, "day"), f"{out_dir}/figures")
+    write_days(backfill.report_texts(figures).repartitionByRange(tasks, "day"), f"{out_dir}/outbox")
+    return figures.drop("day")
+
+
+def rfm_migration_job(orders: DataFrame, customers: DataFrame, items: DataFrame, out_dir: str, first=migration.FIRST, last=migration.LAST) -> DataFrame:
+    """How persons move between segments from month to month; each month's segments are stored beside the result."""
+    bought = write_table(migration.purchases_by_window(orders, customers, items, first, last), f"{out_dir}/purchases")
+    metrics = write_table(migration.metrics_by_window(bought), f"{out_dir}/metrics")
+    segments = write_table(migration.segments_by_window(metrics), f"{out_dir}/segments")
+    return write_table(migration.moves(segments, first, last), f"{out_dir}/moves")
+
+
 def rfm_segmentation_job(
     orders: DataFrame,
     customers: DataFrame,
@@ -285,8 +301,16 @@ def feed_report_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def app_report_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = _out(spark, data_dir, "app_report_job")
-    return app_report_job(read_table(spark, data_dir, "feed_actions"), read_table(spark, data_dir, "message_actions"), out)
+    return app_report_job(user_days_query(spark, data_dir), _out(spark, data_dir, "app_report_job"))
+
+
+def report_backfill_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_backfill_job(user_days_query(spark, data_dir), _out(spark, data_dir, "report_backfill_job"))
+
+
+def rfm_migration_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _out(spark, data_dir, "rfm_migration_job")
+    return rfm_migration_job(*[read_table(spark, data_dir, t) for t in ("shop_orders", "customers", "order_items")], out)
 
 
 def rfm_segmentation_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,4 +393,6 @@ MONTHLY_COHORT_JOB_SQL = cohorts.MONTHLY_COHORT_RETENTION_SQL
 ALERT_JOB_SQL = monitoring.ALERT_JOB_SQL
 FEED_REPORT_JOB_SQL = kpis.DAILY_FEED_KPIS_SQL
 APP_REPORT_JOB_SQL = kpis.APP_REPORT_JOB_SQL
+REPORT_BACKFILL_JOB_SQL = backfill.REPORT_FIGURES_SQL
+RFM_MIGRATION_JOB_SQL = migration.RFM_MIGRATION_SQL
 RFM_SEGMENTATION_JOB_SQL = rfm.RFM_SEGMENTATION_JOB_SQL

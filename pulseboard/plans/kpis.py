@@ -8,9 +8,8 @@ and one aggregate with two flags, never from joining raw events.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.columns import is_like, is_view, iso_week_monday, ratio, round_half_even
@@ -134,26 +133,21 @@ def likes_per_user(feed: DataFrame) -> DataFrame:
     return d.select("day", "likes", F.col("dau").alias("users"), ratio("likes", "dau").alias("per_user"))
 
 
-def weekly_messages(messages: DataFrame, user_days: DataFrame | None = None) -> DataFrame:
-    """Message rows per ISO week, keyed by ISO year and week so years never merge. With ``user_days`` (see
-    ``app_user_days``) the weeks are summed from the stored user-days instead of the raw log."""
-    if user_days is None:
-        weeks = messages.groupBy(iso_week_monday(F.to_date("time")).alias("week_start")).agg(
-            F.count(F.lit(1)).alias("messages")
-        )
-    else:
-        weeks = (
-            user_days.where(F.col("messages") > 0)
-            .groupBy(iso_week_monday("day").alias("week_start"))
-            .agg(F.sum("messages").alias("messages"))
-        )
-    return weeks.select(
-        # The Thursday of an ISO week lies in its ISO year.
-        F.year(F.date_add("week_start", 3)).alias("iso_year"),
-        F.weekofyear("week_start").alias("iso_week"),
-        "week_start",
-        "messages",
-    )
+def weekly_messages(messages: DataFrame) -> DataFrame:
+    """Message rows per ISO week, keyed by ISO year and week so years never merge."""
+    return _weeks(messages.groupBy(iso_week_monday(F.to_date("time")).alias("week_start")).agg(F.count(F.lit(1)).alias("messages")))
+
+
+def weekly_messages_of_days(user_days: DataFrame) -> DataFrame:
+    """As ``weekly_messages``, summed from ``app_user_days``."""
+    sent = user_days.where(F.col("messages") > 0)
+    return _weeks(sent.groupBy(iso_week_monday("day").alias("week_start")).agg(F.sum("messages").alias("messages")))
+
+
+def _weeks(weeks: DataFrame) -> DataFrame:
+    # The Thursday of an ISO week lies in its ISO year.
+    year = F.year(F.date_add("week_start", 3)).alias("iso_year")
+    return weeks.select(year, F.weekofyear("week_start").alias("iso_week"), "week_start", "messages")
 
 
 def stickiness(feed: DataFrame, as_of=AS_OF) -> DataFrame:
@@ -207,44 +201,44 @@ def stickiness_rolling_30d(feed: DataFrame, window_days: int = ROLLING_DAYS) ->
     )
 
 
-def app_user_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per (day, user_id) active in either log: whether they used the feed, their view and like rows, their
-    earliest feed time, and the messages they sent. One union and one aggregate (combined map-side) over
-    both logs; every daily app series is derived from this table."""
+def activity_rows(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """What each row of both logs adds to its user's day; receivers don't count as active. Works on streams too."""
+    no = F.lit(0).cast("long")
     f = feed.select(
-        F.to_date("time").alias("day"),
         "user_id",
-        F.lit(True).alias("_f"),
-        is_view("action").cast("long").alias("_v"),
-        is_like("action").cast("long").alias("_l"),
-        F.col("time").alias("_t"),
-        F.lit(0).cast("long").alias("_m"),
+        F.to_date("time").alias("day"),
+        F.lit(1).cast("long").alias("feed_rows"),
+        F.coalesce(is_view("action").cast("long"), no).alias("views"),
+        F.coalesce(is_like("action").cast("long"), no).alias("likes"),
+        no.alias("messages"),
+        F.col("time").alias("first_feed_time"),
     )
     m = messages.select(
-        F.to_date("time").alias("day"),
         "user_id",
-        F.lit(False).alias("_f"),
-        F.lit(0).cast("long").alias("_v"),
-        F.lit(0).cast("long").alias("_l"),
-        F.lit(None).cast(feed.schema["time"].dataType).alias("_t"),
-        F.lit(1).cast("long").alias("_m"),
-    )
-    return f.unionByName(m).groupBy("day", "user_id").agg(
-        F.max("_f").alias("in_feed"),
-        F.coalesce(F.sum("_v"), F.lit(0)).alias("views"),
-        F.coalesce(F.sum("_l"), F.lit(0)).alias("likes"),
-        F.min("_t").alias("first_feed_time"),
-        F.sum("_m").alias("messages"),
+        F.to_date("time").alias("day"),
+        *[no.alias(c) for c in ("feed_rows", "views", "likes")],
+        F.lit(1).cast("long").alias("messages"),
+        F.lit(None).cast(feed.schema["time"].dataType).alias("first_feed_time"),
     )
+    return f.unionByName(m)
+
 
+def summed_activity(rows: DataFrame) -> DataFrame:
+    """One row per user and day of ``activity_rows`` or of parts summed before."""
+    counts = [F.sum(c).alias(c) for c in ("feed_rows", "views", "likes", "messages")]
+    return rows.groupBy("user_id", "day").agg(*counts, F.min("first_feed_time").alias("first_feed_time"))
 
-def app_daily_series(feed: DataFrame, messages: DataFrame, as_of=AS_OF, user_days: DataFrame | None = None) -> DataFrame:
-    """The seven daily app series as one long table ``metric, day, value``, all from one user-day table
-    (pass ``user_days`` when it is already stored). A series has a row only for days where it is defined:
-    overlap counts above 0, messages per sender on days with messages, feed rates on days with feed use."""
-    ud = app_user_days(feed, messages) if user_days is None else user_days
-    f, m = F.col("in_feed"), F.col("messages") > 0
-    daily = ud.groupBy("day").agg(
+
+def app_user_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per (user_id, day) active in either log: rows, views and likes in the feed, messages sent, and their earliest feed
+    time. One union and one aggregate (combined map-side) over both logs; every daily app series is derived from it."""
+    return summed_activity(activity_rows(feed, messages))
+
+
+def daily_activity(user_days: DataFrame) -> DataFrame:
+    """Per day, the counts that all daily app series are made of."""
+    f, m = F.col("feed_rows") > 0, F.col("messages") > 0
+    return user_days.groupBy("day").agg(
         F.count_if(f & m).alias("both"),
         F.count_if(f & ~m).alias("feed_only"),
         F.count_if(m & ~f).alias("messages_only"),
@@ -254,22 +248,30 @@ def app_daily_series(feed: DataFrame, messages: DataFrame, as_of=AS_OF, user_day
         F.sum("messages").alias("messages"),
         F.count_if(m).alias("senders"),
     )
+
+
+def series_values(audience: Column | str) -> dict[str, Column]:
+    """Each daily series as a column over ``daily_activity``, NULL on days where it has no value. ``audience`` is the number
+    of feed users seen so far, which stickiness divides by."""
+    counts = {"dau_both": "both", "dau_feed_only": "feed_only", "dau_messages_only": "messages_only"}
+    rates = {"messages_per_user": ("messages", "senders"), "views_per_user": ("views", "dau"), "likes_per_user": ("likes", "dau")}
+    values = {name: F.when(F.col(c) > 0, F.col(c).cast("double")) for name, c in counts.items()}
+    values |= {name: ratio(*pair) for name, pair in rates.items()}
+    return values | {"stickiness": F.when(F.col("dau") > 0, round_half_even(ratio("dau", audience), 2))}
+
+
+def app_daily_series(user_days: DataFrame, as_of=AS_OF) -> DataFrame:
+    """The seven daily app series as one long table ``metric, day, value``, all from one user-day table. A series has a row
+    only for days where it is defined: overlap counts above 0, messages per sender on days with messages, feed rates on
+    days with feed use."""
     cutoff = ts_lit(dt.datetime.combine(as_date(as_of), dt.time()))
-    mau = ud.where(F.col("first_feed_time") <= cutoff).select(F.count_distinct("user_id")).scalar()
-
-    def part(name, value, keep):
-        return daily.where(keep).select(F.lit(name).alias("metric"), "day", value.cast("double").alias("value"))
-
-    parts = [
-        part("dau_both", F.col("both"), F.col("both") > 0),
-        part("dau_feed_only", F.col("feed_only"), F.col("feed_only") > 0),
-        part("dau_messages_only", F.col("messages_only"), F.col("messages_only") > 0),
-        part("messages_per_user", ratio("messages", "senders"), F.col("senders") > 0),
-        part("views_per_user", ratio("views", "dau"), F.col("dau") > 0),
-        part("likes_per_user", ratio("likes", "dau"), F.col("dau") > 0),
-        part("stickiness", round_half_even(ratio("dau", mau), 2), F.col("dau") > 0),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    mau = user_days.where(F.col("first_feed_time") <= cutoff).select(F.count_distinct("user_id")).scalar()
+    values = series_values(F.col("_mau"))
+    cells = F.array(*[F.struct(F.lit(name).alias("metric"), value.alias("value")) for name, value in values.items()])
+    rows = daily_activity(user_days).withColumn("_mau", mau).select("day", F.col("dau").alias("_dau"), F.explode(cells).alias("_c"))
+    # Without any user by ``as_of``, stickiness has days but no value.
+    defined = F.col("_c.value").isNotNull() | ((F.col("_c.metric") == "stickiness") & (F.col("_dau") > 0))
+    return rows.where(defined).select("_c.metric", "day", "_c.value")
 
 
 def period_over_period(series: DataFrame, as_of=AS_OF, offsets=OFFSETS) -> DataFrame:
@@ -294,14 +296,24 @@ def period_over_period(series: DataFrame, as_of=AS_OF, offsets=OFFSETS) -> DataF
 def week_over_week_messages(messages: DataFrame, as_of=AS_OF) -> DataFrame:
     """Messages in ISO weeks 1, 2 and 4 before as_of's week, and week 1 over week 2."""
     monday = as_date(as_of) - dt.timedelta(days=as_date(as_of).weekday())
-    starts = {k: monday - dt.timedelta(days=7 * k) for k in (1, 2, 4)}
-    rows = messages.where(day_range("time", starts[4], monday - dt.timedelta(days=1)))
-    day = F.to_date("time")
+    rows = messages.where(day_range("time", monday - dt.timedelta(days=28), monday - dt.timedelta(days=1)))
+    return _week_over_week(rows.select(F.to_date("time").alias("day"), F.lit(1).alias("messages")), monday)
+
+
+def week_over_week_of_days(user_days: DataFrame, as_of=AS_OF) -> DataFrame:
+    """As ``week_over_week_messages``, summed from ``app_user_days``."""
+    return _week_over_week(user_days, as_date(as_of) - dt.timedelta(days=as_date(as_of).weekday()))
+
+
+def _week_over_week(sent: DataFrame, monday: dt.date) -> DataFrame:
+    day = F.col("day")
 
     def in_week(k):
-        return F.count_if((day >= F.lit(starts[k])) & (day < F.lit(starts[k] + dt.timedelta(days=7))))
+        first = monday - dt.timedelta(days=7 * k)
+        here = (day >= F.lit(first)) & (day < F.lit(first + dt.timedelta(days=7)))
+        return F.coalesce(F.sum(F.when(here, F.col("messages"))), F.lit(0)).cast("long").alias(f"messages_w{k}")
 
-    out = rows.agg(in_week(1).alias("messages_w1"), in_week(2).alias("messages_w2"), in_week(4).alias("messages_w4"))
+    out = sent.agg(*[in_week(k) for k in (1, 2, 4)])
     return out.withColumn("wow", round_half_even(ratio("messages_w1", "messages_w2"), 2))
 
 
@@ -374,8 +386,7 @@ def period_over_period_query(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, messages = _feed(spark, data_dir), _msgs(spark, data_dir)
     checkpoint_dir(spark)
     # Both the daily aggregate and the stickiness denominator read the user-days: store them once.
-    ud = app_user_days(feed, messages).checkpoint()
-    return period_over_period(app_daily_series(feed, messages, user_days=ud))
+    return period_over_period(app_daily_series(app_user_days(feed, messages).checkpoint()))
 
 
 def week_over_week_messages_query(spark: SparkSession, data_dir: str) -> DataFrame:

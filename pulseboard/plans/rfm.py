@@ -61,22 +61,24 @@ def rfm_metrics(bought: DataFrame, period_days: int = PERIOD_DAYS) -> DataFrame:
     )
 
 
-def _measures_long(rfm: DataFrame) -> DataFrame:
+def measures_long(rfm: DataFrame, *keys: str) -> DataFrame:
+    """One row per person and measure: ``keys, measure, value``."""
     return rfm.select(
+        *keys,
         F.explode(
             F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in MEASURES])
         ).alias("_m")
-    ).select("_m.measure", "_m.value")
+    ).select(*keys, "_m.measure", "_m.value")
 
 
 def rfm_quintiles(rfm: DataFrame, probs=QUINTILES) -> DataFrame:
     """Exact linearly interpolated cut points per measure: ``measure, p, cut``."""
-    return interpolated_quantiles(_measures_long(rfm), "value", probs, by=["measure"])
+    return interpolated_quantiles(measures_long(rfm), "value", probs, by=["measure"])
 
 
 def rfm_quintiles_approx(rfm: DataFrame, probs=QUINTILES, accuracy: int = 10000) -> DataFrame:
     """Cut points from Spark's mergeable quantile sketch; the rank error is at most n / accuracy."""
-    q = _measures_long(rfm).groupBy("measure").agg(
+    q = measures_long(rfm).groupBy("measure").agg(
         F.percentile_approx("value", list(probs), accuracy).alias("_cuts")
     )
     return q.select("measure", F.posexplode("_cuts").alias("_i", "cut")).select(
@@ -92,12 +94,17 @@ def rfm_scores(rfm: DataFrame, cuts: DataFrame) -> DataFrame:
     arrays = cuts.agg(
         *[F.collect_list(F.when(F.col("measure") == m, F.col("cut"))).alias(m) for m in MEASURES]
     )
-    packed = arrays.select(F.struct(*MEASURES)).scalar()
+    return scored(rfm.withColumn("_cuts", arrays.select(F.struct(*MEASURES)).scalar()))
+
+
+def scored(rows: DataFrame, *keys: str) -> DataFrame:
+    """Persons with their scores, from measures and ``_cuts``: the cut points of each measure in an array."""
 
     def below(m):
         return F.size(F.filter(F.col("_cuts").getField(m), lambda c: c < F.col(m).cast("double")))
 
-    scored = rfm.withColumn("_cuts", packed).select(
+    scores = rows.select(
+        *keys,
         "customer_unique_id",
         "recency",
         "frequency",
@@ -106,7 +113,7 @@ def rfm_scores(rfm: DataFrame, cuts: DataFrame) -> DataFrame:
         (F.lit(1) + below("frequency")).cast("int").alias("f_score"),
         (F.lit(1) + below("monetary")).cast("int").alias("m_score"),
     )
-    return scored.withColumn("rfm_code", F.concat_ws("", "r_score", "f_score", "m_score"))
+    return scores.withColumn("rfm_code", F.concat_ws("", "r_score", "f_score", "m_score"))
 
 
 def segment_of(r, f):

@@ -2,18 +2,21 @@
 and write clean tables.
 
 Valid and quarantined rows leave in one write and lie side by side: ``reason`` is NULL for a valid row. The raw input
-is scanned once, and replacing a day or a table replaces both kinds, also where one kind has no rows any more. Files
-are staged and moved at job commit, so a load that stopped midway leaves no half partition behind.
+is scanned once, and replacing a day or a table replaces both kinds, also where one kind has no rows any more. A load
+that stopped midway changes nothing for readers.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pulseboard.functions.columns import clean_action
 from pulseboard.plans.commerce import key_profile, table_profile
 from pulseboard.session import output_root, source_tag, use_utc
+from pulseboard.sources import schemas
+from pulseboard.sources.day_tables import read_days, write_days
 from pulseboard.sources.readers import read_table, table_path
 from pulseboard.sources.sinks import write_table
 
@@ -32,18 +35,9 @@ def _arm_out_of_range(c: str = "exp_group") -> Column:
     return F.col(c).isNull() | ~F.col(c).isin(*ARMS)
 
 
-def write_days(tagged: DataFrame, path: str) -> DataFrame:
-    """Store rows with ``reason`` and ``day``, replacing exactly the days that they have, and return those days."""
-    tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
-    days = tagged.select("day").distinct()  # one row per calendar day
-    stored = tagged.sparkSession.read.schema(tagged.schema).parquet(path)
-    return stored.join(F.broadcast(days.withColumnRenamed("day", "_day")), F.col("day").eqNullSafe(F.col("_day")), "left_semi")
-
-
 def write_tagged(tagged: DataFrame, path: str) -> DataFrame:
     """Replace a whole table of rows with ``reason`` and return its valid rows."""
-    tagged.write.mode("overwrite").parquet(path)
-    return valid(tagged.sparkSession.read.parquet(path))
+    return valid(write_table(tagged, path))
 
 
 def valid(rows: DataFrame) -> DataFrame:
@@ -81,9 +75,10 @@ def load_message_log(raw: DataFrame, out_dir: str) -> DataFrame:
     return valid(write_days(tagged, f"{out_dir}/message_actions")).select(*raw.columns, "day")
 
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """The invalid rows of a stored table, with their reasons."""
-    return spark.read.parquet(path).where(F.col("reason").isNotNull())
+def read_log(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """All stored rows of a log: valid ones, and set aside ones with their ``reason``."""
+    extra = [T.StructField("reason", T.StringType()), T.StructField("day", T.DateType())]
+    return read_days(spark, f"{out_dir}/{name}", T.StructType([*schemas.BY_NAME[name], *extra]))
 
 
 def load_shop_exports(

@@ -20,9 +20,7 @@ from pulseboard.sources import schemas
 
 LATENESS = "1 day"
 BUCKET = "15 minutes"
-# Disjoint user sets per open bucket in the state store.
-STATE_PARTS = 16
-PART_KEYS = ["bucket_start", "user_part"]
+USER_KEYS = ["bucket_start", "user_id"]
 # Micro-batches after which the metrics table is written together.
 ERA_BATCHES = 100
 
@@ -42,42 +40,38 @@ def _event_time(stream: DataFrame, lateness: str) -> DataFrame:
     return stream.withColumn("_event_time", F.col("time").cast("timestamp")).withWatermark("_event_time", lateness)
 
 
-def _user_part(parts: int) -> Column:
-    return F.pmod(F.xxhash64(F.col("user_id")), F.lit(parts)).cast("int")
-
-
-def feed_bucket_parts(feed: DataFrame, lateness: str = LATENESS, parts: int = STATE_PARTS) -> DataFrame:
-    """Per 15-minute window (``_w``) and user part: distinct users, views and likes. A bucket's distinct users
-    are kept as ``parts`` disjoint sets (users split by a hash of their id), so no single state row or task
-    holds a whole bucket's audience; the part counts add up exactly. The watermark drops a bucket's state
-    once it is ``lateness`` behind."""
+def feed_bucket_users(feed: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Views and likes per 15-minute window (``_w``) and user. The state holds one small row for each, so a batch rewrites
+    only the users that it brings, however many a bucket has. The watermark drops a bucket's state once it is ``lateness``
+    behind."""
     ev = _event_time(feed, lateness)
-    return ev.groupBy(F.window("_event_time", BUCKET).alias("_w"), _user_part(parts).alias("user_part")).agg(
-        F.size(F.collect_set("user_id")).cast("long").alias("feed_users"),
-        F.count_if(is_view("action")).alias("views"),
-        F.count_if(is_like("action")).alias("likes"),
+    return ev.groupBy(F.window("_event_time", BUCKET).alias("_w"), "user_id").agg(
+        F.count_if(is_view("action")).alias("views"), F.count_if(is_like("action")).alias("likes")
     )
 
 
-def message_bucket_parts(messages: DataFrame, lateness: str = LATENESS, parts: int = STATE_PARTS) -> DataFrame:
-    """As ``feed_bucket_parts``, for senders and messages."""
+def message_bucket_users(messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """As ``feed_bucket_users``, for senders and messages."""
     ev = _event_time(messages, lateness)
-    return ev.groupBy(F.window("_event_time", BUCKET).alias("_w"), _user_part(parts).alias("user_part")).agg(
-        F.size(F.collect_set("user_id")).cast("long").alias("message_users"), F.count(F.lit(1)).alias("messages")
-    )
+    return ev.groupBy(F.window("_event_time", BUCKET).alias("_w"), "user_id").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def _bucket_start() -> Column:
     return F.col("_w.start").cast("timestamp_ntz").alias("bucket_start")
 
 
-def feed_bucket_stream(feed: DataFrame, lateness: str = LATENESS, parts: int = STATE_PARTS) -> DataFrame:
-    """Feed metrics per bucket and user part, for an update-mode sink; ``bucket_table`` adds the parts."""
-    return feed_bucket_parts(feed, lateness, parts).select(_bucket_start(), "user_part", *FEED_METRICS)
+def feed_bucket_stream(feed: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Feed metrics per bucket and user, for an update-mode sink; ``bucket_table`` adds the users."""
+    return feed_bucket_users(feed, lateness).select(_bucket_start(), "user_id", *FEED_METRICS[1:])
+
+
+def message_bucket_stream(messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    return message_bucket_users(messages, lateness).select(_bucket_start(), "user_id", *MESSAGE_METRICS[1:])
 
 
-def message_bucket_stream(messages: DataFrame, lateness: str = LATENESS, parts: int = STATE_PARTS) -> DataFrame:
-    return message_bucket_parts(messages, lateness, parts).select(_bucket_start(), "user_part", *MESSAGE_METRICS)
+def summed_users(users: DataFrame, key: str, metrics: tuple[str, ...]) -> DataFrame:
+    """All metrics of a log per ``key``: the first one counts the users, the others are sums over them."""
+    return users.groupBy(key).agg(F.count("user_id").alias(metrics[0]), *[F.sum(m).alias(m) for m in metrics[1:]])
 
 
 def _batch_writer(table_dir: str, keys: list[str], era_batches: int) -> Callable[[DataFrame, int], None]:
@@ -108,11 +102,9 @@ def upsert_table(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFr
 
 
 def bucket_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current bucket metrics of a ``start_bucket_metrics`` table: the latest row of each (bucket, user
-    part), summed over the parts."""
-    parts = upsert_table(spark, table_dir, PART_KEYS)
-    metrics = [c for c in parts.columns if c not in PART_KEYS]
-    return parts.groupBy("bucket_start").agg(*[F.sum(c).cast("long").alias(c) for c in metrics])
+    """The current bucket metrics of a ``start_bucket_metrics`` table: the latest row of each (bucket, user), summed."""
+    users = upsert_table(spark, table_dir, USER_KEYS)
+    return summed_users(users, "bucket_start", FEED_METRICS if "views" in users.columns else MESSAGE_METRICS)
 
 
 def start_bucket_metrics(
@@ -122,7 +114,7 @@ def start_bucket_metrics(
     log every ``era_batches`` batches. The number must stay the same for the life of a table."""
     writer = (
         buckets.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(table_dir, PART_KEYS, era_batches))
+        .foreachBatch(_batch_writer(table_dir, USER_KEYS, era_batches))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -131,16 +123,16 @@ def start_bucket_metrics(
 
 def closed_bucket_stream(feed: DataFrame, messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Both logs' metrics as ``metric, bucket_start, value`` rows, emitted once per bucket after the
-    watermark closes it (append mode). The user parts of a bucket close together; a second windowed
+    watermark closes it (append mode). The users of a bucket close together; a second windowed
     aggregate, chained on the first, adds them up."""
 
-    def closed(parts: DataFrame, metrics) -> DataFrame:
-        whole = parts.groupBy("_w").agg(*[F.sum(m).cast("long").alias(m) for m in metrics])
+    def closed(users: DataFrame, metrics) -> DataFrame:
+        whole = summed_users(users, "_w", metrics)
         cells = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
         return whole.select(_bucket_start(), F.explode(cells).alias("_m"))
 
-    f = closed(feed_bucket_parts(feed, lateness), FEED_METRICS)
-    m = closed(message_bucket_parts(messages, lateness), MESSAGE_METRICS)
+    f = closed(feed_bucket_users(feed, lateness), FEED_METRICS)
+    m = closed(message_bucket_users(messages, lateness), MESSAGE_METRICS)
     return f.unionByName(m).select("_m.metric", "bucket_start", "_m.value")
 
 

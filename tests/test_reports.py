@@ -171,7 +171,7 @@ def test_weekly_messages_from_user_days_equal_the_log(spark):
         feed = read_table(spark, data_dir(scale), "feed_actions")
         msgs = read_table(spark, data_dir(scale), "message_actions")
         direct = kpis.weekly_messages(msgs)
-        derived = kpis.weekly_messages(msgs, kpis.app_user_days(feed, msgs))
+        derived = kpis.weekly_messages_of_days(kpis.app_user_days(feed, msgs))
         assert direct.count() == derived.count() > 0
         assert direct.exceptAll(derived).count() == 0
 

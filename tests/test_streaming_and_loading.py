@@ -1,14 +1,18 @@
 """Streams equal batch after a stop and restart; loaders quarantine bad rows and reruns replace."""
 
 import datetime as dt
+import math
 import os
 import shutil
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pulseboard.plans import monitoring
+from pulseboard.plans import kpis, monitoring
 from pulseboard.sources import loaders, schemas
+from pulseboard.sources.day_tables import valid_days
 from pulseboard.sources.readers import read_table
+from pulseboard.streaming import alerts, user_days
 from pulseboard.streaming import buckets as sb
 from tests.conftest import data_dir
 
@@ -76,6 +80,67 @@ def test_stream_alerts_equal_replay(spark, tmp_path):
     assert got.groupBy("metric", "bucket_start").count().where("count > 1").count() == 0
 
 
+def test_alerts_of_a_restarted_stream_equal_the_replay(spark, tmp_path):
+    logs = {name: _land_chunks(spark, tmp_path, name, chunks=5) for name in ("feed_actions", "message_actions")}
+    for name in logs:
+        (tmp_path / name).mkdir()
+    counts = []
+    for step in (2, 3, 5, 5):
+        streams = []
+        for name, files in logs.items():
+            _land(files, tmp_path / name, step)
+            streams.append(sb.read_log_stream(spark, str(tmp_path / name), schemas.BY_NAME[name], max_files_per_trigger=1))
+        closed = sb.closed_bucket_stream(*streams)
+        sb.start_closed_buckets(closed, str(tmp_path / "closed"), str(tmp_path / "ck1")).awaitTermination()
+        alerts.start_checks(spark, str(tmp_path / "closed"), str(tmp_path / "checks"), str(tmp_path / "ck2")).awaitTermination()
+        counts.append(alerts.published(spark, str(tmp_path / "checks")).count())
+    assert 0 < counts[0] < counts[1] < counts[2] == counts[3]
+    replay = monitoring.alert_replay_query(spark, data_dir("sf0.01"))
+    previous = F.lag("value").over(Window.partitionBy("metric").orderBy("bucket_start"))
+    want = {(r.metric, r.bucket_start): r for r in replay.withColumn("previous", previous).where("is_alert").collect()}
+    got = alerts.published(spark, str(tmp_path / "checks")).collect()
+    assert len({(r.metric, r.bucket_start) for r in got}) == len(got)
+    for r in got:
+        w = want.pop((r.metric, r.bucket_start))
+        assert (r.value, r.previous_value) == (w.value, w.previous) and r.change == r.ratio - 1 == r.value / w.previous - 1
+        assert math.isclose(r.up, w.up) and math.isclose(r.down, w.down) and r.metric in r.message
+    last = max(r.time for r in read_table(spark, data_dir("sf0.01"), "feed_actions").select(F.max("time").alias("time")).collect())
+    assert all(start >= last - dt.timedelta(days=1, minutes=30) for _, start in want)
+
+
+def test_user_days_are_the_same_however_the_logs_arrive(spark, tmp_path):
+    logs = {name: _land_chunks(spark, tmp_path, name, chunks=4) for name in ("feed_actions", "message_actions")}
+    for name in logs:
+        (tmp_path / name).mkdir()
+    table, versions = str(tmp_path / "table"), []
+    # Made-up order of arrival for the test: the latest rows of the feed come first, so that older days change later.
+    for feed_files, message_files in ((logs["feed_actions"][2:], []), (logs["feed_actions"][:2], logs["message_actions"]), ([], [])):
+        for name, files in (("feed_actions", feed_files), ("message_actions", message_files)):
+            for f in files:
+                shutil.copy(f, tmp_path / name / f"{os.path.basename(os.path.dirname(f))}.parquet")
+        streams = [sb.read_log_stream(spark, str(tmp_path / name), schemas.BY_NAME[name]) for name in logs]
+        user_days.start_user_days(*streams, table, str(tmp_path / "ck")).awaitTermination()
+        versions.append(valid_days(spark, table))
+    want = kpis.app_user_days(*[read_table(spark, data_dir("sf0.01"), name) for name in logs])
+    got = user_days.read_user_days(spark, table)
+    assert got.count() == want.count() and got.exceptAll(want.select(*got.columns)).count() == 0
+    assert versions[1] == versions[2] and versions[0].keys() < versions[1].keys()
+
+
+def test_a_repeated_turn_adds_nothing_twice(spark, tmp_path):
+    # Made-up rows for the test. The second turn is repeated, as after a stop between writing and noting progress.
+    def rows(*days):
+        return spark.createDataFrame([(1, dt.date(2026, 11, d), 1, 1, 0, 0, dt.datetime(2026, 11, d)) for d in days], user_days.USER_DAYS)
+
+    table = str(tmp_path / "table")
+    for turn, days in enumerate([(1, 2), (2, 3), (2, 3)]):
+        user_days.add_activity(rows(*days), table, min(turn, 1))
+    got = {r.day.day: r.feed_rows for r in user_days.read_user_days(spark, table).collect()}
+    assert got == {1: 1, 2: 2, 3: 1}
+    untouched, changed = (valid_days(spark, table)[f"2026-11-0{d}"] for d in (1, 2))
+    assert "/00000000000000000000-" in untouched and "/00000000000000000001-" in changed
+
+
 def test_feed_loader_quarantines_and_rerun_replaces(spark, tmp_path):
     # Made-up rows for the test: one good row and one of each kind of bad row.
     rows = [
@@ -89,7 +154,7 @@ def test_feed_loader_quarantines_and_rerun_replaces(spark, tmp_path):
     for _ in range(2):
         valid = loaders.load_feed_log(raw, str(tmp_path))
         assert [(r.user_id, r.action) for r in valid.collect()] == [(1, "view")]
-    bad = loaders.read_quarantine(spark, str(tmp_path / "feed_actions")).collect()
+    bad = loaders.read_log(spark, str(tmp_path), "feed_actions").where("reason is not null").collect()
     assert sorted(r.reason for r in bad) == sorted(
         ["user_id is null", "action is neither view nor like", "time is null", "exp_group outside 0 to 4"]
     )
@@ -100,13 +165,13 @@ def test_reloading_a_corrected_or_invalid_day_replaces_all_its_rows(spark, tmp_p
     def day(user, action, date):
         return spark.createDataFrame([(user, 1, action, dt.datetime(2026, 11, date, 8), "ads", 1, "iOS", "DE")], schemas.FEED_ACTIONS)
 
-    out, path = str(tmp_path), str(tmp_path / "feed_actions")
+    out = str(tmp_path)
     assert loaders.load_feed_log(day(9, "view", 5), out).count() == 1
     assert loaders.load_feed_log(day(1, "share", 1), out).count() == 0
     assert loaders.load_feed_log(day(1, "view", 1), out).count() == 1
-    assert loaders.read_quarantine(spark, path).count() == 0
+    assert loaders.read_log(spark, out, "feed_actions").where("reason is not null").count() == 0
     assert loaders.load_feed_log(day(1, "share", 1), out).count() == 0
-    assert loaders.valid(spark.read.parquet(path)).count() == 1
+    assert loaders.valid(loaders.read_log(spark, out, "feed_actions")).count() == 1
     assert loaders.load_feed_log(day(1, "view", 1).where("false"), out).count() == 0
 
 
