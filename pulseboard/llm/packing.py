@@ -2,8 +2,8 @@
 
 Documents longer than a sequence are cut; every other one stays whole. The pieces are dealt into lots of a bounded
 number of pieces. Each lot is packed on several islands at once: an island keeps a small population of packings,
-crosses them by injecting whole well-filled sequences of one parent into the other, and best-fits the documents that
-this displaces. After each epoch every island's best packing moves to the next island. An island stops as soon as it
+crosses them by injecting whole well-filled sequences of one parent into the other. Documents that this displaces fill
+other sequences up by swaps or are best-fitted. After each epoch every island's best packing moves to the next island. An island stops as soon as it
 reaches the smallest conceivable number of sequences. Only lengths travel to the islands, never texts or ids.
 """
 
@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import math
 import random
+from bisect import bisect_right, insort
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -27,8 +29,10 @@ END_ID = 1
 LOT_PIECES = 8192
 ISLANDS = 3
 EPOCHS = 2
-GENERATIONS = 6
+GENERATIONS = 12
 POPULATION = 4
+#: How often a new packing is searched for swaps at most.
+SWAP_TURNS = 3
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -92,21 +96,50 @@ class Packing:
         return -len(self.bins), sum(f * f for f in self.free)
 
 
+def fuller(bins: list[list[int]], displaced: list[int], lengths: list[int], capacity: int) -> list[int]:
+    """Swap one or two items of a bin for a displaced one that leaves less room, in place; the items that are left over."""
+    outside = sorted((lengths[i], i) for i in displaced)
+    for _ in range(SWAP_TURNS):
+        swaps = 0
+        for items in bins:
+            free = capacity - sum(lengths[i] for i in items)
+            best = None
+            for group in [*combinations(items, 1), *combinations(items, 2)] if free else ():
+                size = sum(lengths[i] for i in group)
+                at = bisect_right(outside, (size + free, len(lengths))) - 1
+                if at >= 0 and outside[at][0] > size:
+                    best = max(best or (0, ()), (outside[at][0] - size, group))
+            if best:
+                gain, group = best
+                at = bisect_right(outside, (sum(lengths[i] for i in group) + gain, len(lengths))) - 1
+                items[:] = [i for i in items if i not in group] + [outside.pop(at)[1]]
+                for i in group:
+                    insort(outside, (lengths[i], i))
+                swaps += 1
+        if not swaps:
+            break
+    return [i for _, i in outside]
+
+
 def crossed(giver: Packing, taker: Packing, rng: random.Random) -> Packing:
-    """Whole well-filled bins of the giver, the taker's bins without any of their items, and the rest best-fitted."""
-    child = Packing(giver.lengths, giver.capacity)
+    """Whole well-filled bins of the giver and the taker's bins without any of their items. The other items fill these up by
+    swaps, and what is left over then is best-fitted."""
     order = sorted(range(len(giver.bins)), key=lambda b: giver.free[b] + rng.random())
+    bins = [list(giver.bins[b]) for b in order[: max(1, int(len(order) * rng.uniform(0.3, 0.7)))]]
     used = bytearray(len(giver.lengths))
-    for b in order[: max(1, int(len(order) * rng.uniform(0.3, 0.7)))]:
-        child.open(list(giver.bins[b]))
-        for i in giver.bins[b]:
+    for items in bins:
+        for i in items:
             used[i] = 1
     displaced = []
     for items in taker.bins:
         if any(used[i] for i in items):
             displaced += [i for i in items if not used[i]]
         else:
-            child.open(list(items))
+            bins.append(list(items))
+    displaced = fuller(bins, displaced, giver.lengths, giver.capacity)
+    child = Packing(giver.lengths, giver.capacity)
+    for items in bins:
+        child.open(items)
     child.best_fit(sorted(displaced, key=lambda i: -giver.lengths[i]))
     return child
 
