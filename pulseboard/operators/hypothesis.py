@@ -4,14 +4,13 @@ probability of superiority. Each is one or two aggregations over the unit table;
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.functions.distributions import normal_two_sided_p, t_two_sided_p
-from pulseboard.operators.ranks import DEFAULT_BINS, prefix_sums
+from pulseboard.operators.ranks import prefix_sums
 
 
 def welch_test(
@@ -41,13 +40,13 @@ def welch_test(
     return out.withColumn("p_value", t_two_sided_p(F.col("t"), F.col("df")))
 
 
-def _paired_counts(df: DataFrame, group_col: str, value_col: str, a, b, by: Sequence[str], bins: int) -> DataFrame:
+def _paired_counts(df: DataFrame, group_col: str, value_col: str, a, b, by: Sequence[str], small: bool) -> DataFrame:
     g, v = F.col(group_col), F.col(value_col)
     base = df.where(v.isNotNull() & g.isin(a, b))
     counts = base.groupBy(*by, value_col).agg(
         F.count_if(g == F.lit(a)).alias("_ca"), F.count_if(g == F.lit(b)).alias("_cb")
     )
-    return prefix_sums(counts, [value_col], ["_ca", "_cb"], by, bins)
+    return prefix_sums(counts, [value_col], ["_ca", "_cb"], by, small)
 
 
 def rank_sum_test(
@@ -57,14 +56,14 @@ def rank_sum_test(
     a,
     b,
     by: Sequence[str] = (),
-    bins: int = DEFAULT_BINS,
+    small: bool = False,
 ) -> DataFrame:
     """Two-sided rank-sum test in its normal form with tie correction and continuity correction.
 
     Values of both arms are ranked together with mid-ranks for ties. Returns ``by..., n_a, n_b, u_a, z,
     p_value``; z and p_value are NULL when the variance is 0 (including an empty arm).
     """
-    ranked = _paired_counts(df, group_col, value_col, a, b, by, bins)
+    ranked = _paired_counts(df, group_col, value_col, a, b, by, small)
     c = F.col("_ca") + F.col("_cb")
     mid = (F.col("_ca_before") + F.col("_cb_before")).cast("double") + (c.cast("double") + 1.0) / 2.0
     cd = c.cast("double")
@@ -91,13 +90,13 @@ def superiority(
     a,
     b,
     by: Sequence[str] = (),
-    bins: int = DEFAULT_BINS,
+    small: bool = False,
 ) -> DataFrame:
     """Exact shares of all (a, b) unit pairs where a's value is larger, b's is larger, or they tie.
 
     Returns ``by..., n_a, n_b, p_a_beats_b, p_b_beats_a, p_tie``; shares are NULL when an arm is empty.
     """
-    ranked = _paired_counts(df, group_col, value_col, a, b, by, bins)
+    ranked = _paired_counts(df, group_col, value_col, a, b, by, small)
     ca, cb = F.col("_ca").cast("double"), F.col("_cb").cast("double")
     agg = ranked.groupBy(*by).agg(
         F.coalesce(F.sum("_ca"), F.lit(0)).cast("long").alias("n_a"),
@@ -115,6 +114,3 @@ def superiority(
         F.try_divide(F.col("_wb"), pairs).alias("p_b_beats_a"),
         F.try_divide(F.col("_tie"), pairs).alias("p_tie"),
     )
-
-
-SQRT2 = math.sqrt(2.0)

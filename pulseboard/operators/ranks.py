@@ -1,9 +1,8 @@
 """Distributed prefix sums and exact order statistics.
 
-A window ordered over a whole table without a partition key runs in one task. These operators instead cut
-the ordered key range into ``bins`` ranges at approximate quantiles, sum within each range in parallel, and
-add the running total of the earlier ranges (a table of ``bins`` rows per group). The result is exact; the
-approximate cut points only balance the work.
+A window ordered over a whole table without a partition key runs in one task. These operators instead sort the rows into
+ranges, sum within each range in parallel, and add the running total of the earlier ranges (a table with one row per range
+and group). The result is exact wherever the ranges are cut.
 """
 
 from __future__ import annotations
@@ -15,8 +14,6 @@ from pyspark.sql import functions as F
 
 from pulseboard.session import checkpoint_dir
 
-DEFAULT_BINS = 64
-
 
 def numbered(df: DataFrame, by: str, order_cols: Sequence[str]) -> DataFrame:
     """Add ``slot``, the position of each row within its ``by`` group in ``order_cols`` order from 0, and ``size``, the group's rows.
@@ -39,57 +36,40 @@ def numbered(df: DataFrame, by: str, order_cols: Sequence[str]) -> DataFrame:
 
 
 def prefix_sums(
-    df: DataFrame,
-    order_cols: Sequence[str],
-    sum_cols: Sequence[str],
-    by: Sequence[str] = (),
-    bins: int = DEFAULT_BINS,
+    df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[str], by: Sequence[str] = (), small: bool = False
 ) -> DataFrame:
     """Add ``<c>_before`` for each ``c`` in ``sum_cols``: the sum of ``c`` over rows strictly earlier in
     ``order_cols`` order within the same ``by`` group. Rows must be unique on ``by + order_cols``.
 
-    ``bins`` ranges are cut on the first order column; rows that share its value always fall in one range,
-    so the later order columns only break ties inside a range.
+    The rows are sorted into ranges once and stored. Spark makes as many ranges as their bytes ask for, up to the number of
+    shuffle partitions. ``small`` is for groups of a few rows, such as one per calendar day: each is one window.
     """
-    by = list(by)
-    order = [F.col(c) for c in order_cols]
-    keep = df.columns
-    if bins <= 1:
-        w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return df.select(*keep, *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"{c}_before") for c in sum_cols])
-
-    key = order_cols[0]
-    probs = [i / bins for i in range(1, bins)]
-    cuts = df.groupBy(*by).agg(F.percentile_approx(key, probs, 10000).alias("_cuts"))
-    if by:
-        tagged = df.join(cuts, by)
-    else:
-        tagged = df.withColumn("_cuts", cuts.select("_cuts").scalar())
-    tagged = tagged.withColumn("_bin", F.size(F.filter("_cuts", lambda e: e < F.col(key)))).drop("_cuts")
-
-    w_in = Window.partitionBy(*by, "_bin").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    within = tagged.select(*keep, "_bin", *[F.coalesce(F.sum(c).over(w_in), F.lit(0)).alias(f"_in_{c}") for c in sum_cols])
-
-    totals = tagged.groupBy(*by, "_bin").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
-    w_off = Window.partitionBy(*by).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *by, "_bin", *[F.coalesce(F.sum(f"_tot_{c}").over(w_off), F.lit(0)).alias(f"_off_{c}") for c in sum_cols]
-    )
-    if not by:
-        # At most `bins` rows: safe to broadcast whatever the data size.
-        offsets = F.broadcast(offsets)
-    joined = within.join(offsets, by + ["_bin"])
-    return joined.select(*keep, *[(F.col(f"_in_{c}") + F.col(f"_off_{c}")).alias(f"{c}_before") for c in sum_cols])
+    by, order = list(by), [F.col(c) for c in order_cols]
+
+    def sums_before(rows: DataFrame, group: Sequence[str], names: dict[str, str], order: Sequence[Column]) -> list[Column]:
+        earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return [F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(name) for c, name in names.items()]
+
+    if small:
+        return df.select(*df.columns, *sums_before(df, by, {c: f"{c}_before" for c in sum_cols}, order))
+    checkpoint_dir(df.sparkSession)
+    placed = df.repartitionByRange(*by, *order_cols).withColumn("_range", F.spark_partition_id()).checkpoint()
+    group = [*by, "_range"]
+    within = placed.select(*placed.columns, *sums_before(placed, group, {c: f"_in_{c}" for c in sum_cols}, order))
+    totals = placed.groupBy(*group).agg(*[F.sum(c).alias(c) for c in sum_cols])
+    offsets = totals.select(*group, *sums_before(totals, by, {c: f"_off_{c}" for c in sum_cols}, [F.col("_range")]))
+    joined = within.join(offsets, group)
+    return joined.select(*df.columns, *[(F.col(f"_in_{c}") + F.col(f"_off_{c}")).alias(f"{c}_before") for c in sum_cols])
 
 
 def value_counts_with_ranks(
-    df: DataFrame, value: str, by: Sequence[str] = (), bins: int = DEFAULT_BINS
+    df: DataFrame, value: str, by: Sequence[str] = (), small: bool = False
 ) -> DataFrame:
     """Distinct non-null values per group with ``_c`` (multiplicity), ``_c_before`` (values strictly smaller)
     and ``_n`` (group size). Map-side aggregation collapses repeats before any shuffle."""
     by = list(by)
     counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
-    ranked = prefix_sums(counts, [value], ["_c"], by, bins)
+    ranked = prefix_sums(counts, [value], ["_c"], by, small)
     sizes = counts.groupBy(*by).agg(F.sum("_c").alias("_n"))
     if by:
         return ranked.join(sizes, by)
@@ -107,18 +87,18 @@ def order_statistics(
     value: str,
     positions: dict[str, "callable"],
     by: Sequence[str] = (),
-    bins: int = DEFAULT_BINS,
+    small: bool = False,
 ) -> DataFrame:
     """Exact order statistics per group. ``positions`` maps an output name to a function from the group
     size column ``n`` to a 0-based position. Returns ``by..., n, <names>``; groups without values are absent."""
-    ranked = value_counts_with_ranks(df, value, by, bins)
+    ranked = value_counts_with_ranks(df, value, by, small)
     n = F.col("_n")
     aggs = [_value_at(fn(n), value).alias(name) for name, fn in positions.items()]
     return ranked.groupBy(*by).agg(F.first("_n").alias("n"), *aggs)
 
 
 def interpolated_quantiles(
-    df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (), bins: int = DEFAULT_BINS
+    df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (), small: bool = False
 ) -> DataFrame:
     """Linearly interpolated quantiles (position p*(n-1) between sorted neighbours), one row per group and p:
     ``by..., p, cut``."""
@@ -126,7 +106,7 @@ def interpolated_quantiles(
     for i, p in enumerate(probs):
         positions[f"_lo{i}"] = lambda n, p=p: F.floor(F.lit(p) * (n - 1))
         positions[f"_hi{i}"] = lambda n, p=p: F.ceil(F.lit(p) * (n - 1))
-    stats = order_statistics(df, value, positions, by, bins)
+    stats = order_statistics(df, value, positions, by, small)
     rows = []
     for i, p in enumerate(probs):
         pos = F.lit(p) * (F.col("n") - 1)

@@ -140,7 +140,7 @@ def median_retention_curve(retention: DataFrame) -> DataFrame:
 
 def compare_retention_curves(curves: DataFrame, a: str = "ads", b: str = "organic") -> DataFrame:
     """Rank-sum test between two sources' median retention curves (a few dozen points: one range)."""
-    return rank_sum_test(curves, "source", "median_retention", a, b, bins=1).select("n_a", "n_b", "u_a", "z", "p_value")
+    return rank_sum_test(curves, "source", "median_retention", a, b, small=True).select("n_a", "n_b", "u_a", "z", "p_value")
 
 
 def weekly_source_retention(feed: DataFrame, as_of=AS_OF) -> DataFrame:

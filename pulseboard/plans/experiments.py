@@ -94,7 +94,7 @@ def bucket_ctr(units: DataFrame, buckets: int = BUCKETS, q: float = BUCKET_QUANT
         F.sum("views").cast("long").alias("views"),
     )
     # One window per (arm, bucket): the buckets spread the users, so no range needs cutting.
-    q90 = order_statistics(tagged, "ctr", {"ctr_q90": nearest_rank_quantile(q)}, by=["exp_group", "bucket"], bins=1)
+    q90 = order_statistics(tagged, "ctr", {"ctr_q90": nearest_rank_quantile(q)}, by=["exp_group", "bucket"], small=True)
     out = sums.join(q90.select("exp_group", "bucket", "ctr_q90"), ["exp_group", "bucket"], "left")
     return out.select("exp_group", "bucket", "users", "likes", "views", ratio("likes", "views").alias("ctr"), "ctr_q90")
 
@@ -102,7 +102,7 @@ def bucket_ctr(units: DataFrame, buckets: int = BUCKETS, q: float = BUCKET_QUANT
 def bucket_ctr_tests(buckets: DataFrame, a=AB_ARMS[0], b=AB_ARMS[1]) -> DataFrame:
     """Rank-sum tests between arms on the buckets' pooled ctr and on their 90th percentile."""
     parts = [
-        rank_sum_test(buckets, "exp_group", m, a, b, bins=1).select(
+        rank_sum_test(buckets, "exp_group", m, a, b, small=True).select(
             F.lit(m).alias("metric"), "n_a", "n_b", F.col("u_a").alias("statistic"), "z", "p_value"
         )
         for m in ("ctr", "ctr_q90")

@@ -8,12 +8,13 @@ its own folders and never appends.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.plans import backfill, cohorts, drivers, experiments, kpis, migration, monitoring, resampling, rfm
+from pulseboard.plans import backfill, breakdown, churn, cohorts, drivers, experiments, kpis, migration, monitoring, planning, resampling, revenue, rfm, sessions
 from pulseboard.plans.common import as_date, as_datetime, experiment_units
 from pulseboard.session import output_root, source_tag, use_utc
 from pulseboard.sources.day_tables import write_days
@@ -143,6 +144,14 @@ def alert_job(feed: DataFrame, messages: DataFrame, out_dir: str, now=monitoring
     return alerts
 
 
+def alert_breakdown_job(feed: DataFrame, messages: DataFrame, out_dir: str) -> DataFrame:
+    """What drove each alert of the whole history, with a text per alert in the outbox."""
+    alerts = write_table(breakdown.alerts_with_previous(feed, messages), f"{out_dir}/alerts")
+    rows = write_table(breakdown.alert_breakdown(alerts, feed, messages), f"{out_dir}/breakdown")
+    write_table(breakdown.driver_texts(rows), f"{out_dir}/outbox")
+    return rows
+
+
 def feed_report_job(feed: DataFrame, out_dir: str, as_of=kpis.AS_OF) -> DataFrame:
     """Daily feed report: the seven-day rows, and yesterday's digest in the outbox, under the run date."""
     key = as_date(as_of).isoformat()
@@ -223,6 +232,26 @@ def rfm_migration_job(orders: DataFrame, customers: DataFrame, items: DataFrame,
     return write_table(migration.moves(segments, first, last), f"{out_dir}/moves")
 
 
+def cohort_revenue_job(orders: DataFrame, customers: DataFrame, items: DataFrame, out_dir: str) -> DataFrame:
+    """What each monthly purchase cohort has spent so far, month by month after the first purchase."""
+    spending = write_table(revenue.monthly_spending(orders, customers, items), f"{out_dir}/spending")
+    return write_table(revenue.cohort_revenue(spending), f"{out_dir}/result")
+
+
+def session_report_job(feed: DataFrame, messages: DataFrame, out_dir: str) -> DataFrame:
+    """All visits to the app across both services, and their number and length per day."""
+    found = write_table(sessions.sessions(feed, messages), f"{out_dir}/sessions")
+    return write_table(sessions.daily_sessions(found), f"{out_dir}/daily")
+
+
+def churn_risk_job(feed: DataFrame, messages: DataFrame, out_dir: str, cutoff=churn.CUTOFF) -> DataFrame:
+    """Every recently active user's risk of staying away in the week from the cutoff, learned from the weeks before."""
+    key = as_date(cutoff).isoformat()
+    days = write_run(churn.active_days(feed, messages, cutoff), f"{out_dir}/active_days", "run_date", key)
+    known = write_run(churn.known_at(days, churn.dates_until(cutoff)), f"{out_dir}/known", "run_date", key)
+    return write_run(churn.churn_risk(known, cutoff), f"{out_dir}/risk", "run_date", key)
+
+
 def rfm_segmentation_job(
     orders: DataFrame,
     customers: DataFrame,
@@ -257,6 +286,13 @@ def ab_effect_split_job(
     return write_run(drivers.effect_split(units), f"{out_dir}/result", "run_id", key)
 
 
+def ab_plan_job(feed: DataFrame, out_dir: str, last_day=planning.LAST_DAY, most_days: int = planning.MOST_DAYS, arms=experiments.AB_ARMS) -> DataFrame:
+    """The smallest effect that tests of 1 to ``most_days`` days could detect, judged by the days before ``last_day``."""
+    key = _run_id(as_date(last_day) - dt.timedelta(days=most_days - 1), last_day, *arms)
+    moments = write_run(planning.window_moments(feed, last_day, most_days, arms), f"{out_dir}/moments", "run_id", key)
+    return write_run(planning.detectable_effects(moments, most_days, arms), f"{out_dir}/result", "run_id", key)
+
+
 # Runners over a folder of tables
 
 
@@ -295,6 +331,11 @@ def alert_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_job(read_table(spark, data_dir, "feed_actions"), read_table(spark, data_dir, "message_actions"), out)
 
 
+def alert_breakdown_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _out(spark, data_dir, "alert_breakdown_job")
+    return alert_breakdown_job(read_table(spark, data_dir, "feed_actions"), read_table(spark, data_dir, "message_actions"), out)
+
+
 def feed_report_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _out(spark, data_dir, "feed_report_job")
     return feed_report_job(read_table(spark, data_dir, "feed_actions"), out)
@@ -313,6 +354,21 @@ def rfm_migration_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm_migration_job(*[read_table(spark, data_dir, t) for t in ("shop_orders", "customers", "order_items")], out)
 
 
+def cohort_revenue_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _out(spark, data_dir, "cohort_revenue_job")
+    return cohort_revenue_job(*[read_table(spark, data_dir, t) for t in ("shop_orders", "customers", "order_items")], out)
+
+
+def churn_risk_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _out(spark, data_dir, "churn_risk_job")
+    return churn_risk_job(read_table(spark, data_dir, "feed_actions"), read_table(spark, data_dir, "message_actions"), out)
+
+
+def session_report_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _out(spark, data_dir, "session_report_job")
+    return session_report_job(read_table(spark, data_dir, "feed_actions"), read_table(spark, data_dir, "message_actions"), out)
+
+
 def rfm_segmentation_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _out(spark, data_dir, "rfm_segmentation_job")
     return rfm_segmentation_job(
@@ -329,6 +385,10 @@ def repeat_drivers_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeat_drivers_job(*tables, out)
 
 
+def ab_plan_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ab_plan_job(read_table(spark, data_dir, "feed_actions"), _out(spark, data_dir, "ab_plan_job"))
+
+
 def ab_effect_split_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _out(spark, data_dir, "ab_effect_split_job")
     return ab_effect_split_job(read_table(spark, data_dir, "feed_actions"), out)
@@ -393,6 +453,10 @@ MONTHLY_COHORT_JOB_SQL = cohorts.MONTHLY_COHORT_RETENTION_SQL
 ALERT_JOB_SQL = monitoring.ALERT_JOB_SQL
 FEED_REPORT_JOB_SQL = kpis.DAILY_FEED_KPIS_SQL
 APP_REPORT_JOB_SQL = kpis.APP_REPORT_JOB_SQL
+AB_PLAN_JOB_SQL = planning.DETECTABLE_EFFECTS_SQL
+ALERT_BREAKDOWN_JOB_SQL = breakdown.ALERT_BREAKDOWN_SQL
+COHORT_REVENUE_JOB_SQL = revenue.COHORT_REVENUE_SQL
+SESSION_REPORT_JOB_SQL = sessions.DAILY_SESSIONS_SQL
 REPORT_BACKFILL_JOB_SQL = backfill.REPORT_FIGURES_SQL
 RFM_MIGRATION_JOB_SQL = migration.RFM_MIGRATION_SQL
 RFM_SEGMENTATION_JOB_SQL = rfm.RFM_SEGMENTATION_JOB_SQL

@@ -8,6 +8,8 @@ that stopped midway changes nothing for readers.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,10 +19,11 @@ from pulseboard.plans.commerce import key_profile, table_profile
 from pulseboard.session import output_root, source_tag, use_utc
 from pulseboard.sources import schemas
 from pulseboard.sources.day_tables import read_days, write_days
-from pulseboard.sources.readers import read_table, table_path
+from pulseboard.sources.readers import read_export, read_table, table_path
 from pulseboard.sources.sinks import write_table
 
 ACTIONS = ("view", "like")
+SHOP_TABLES = ("shop_orders", "customers", "order_items", "products")
 ARMS = (0, 1, 2, 3, 4)
 
 
@@ -124,6 +127,22 @@ def load_shop_exports(
     )
 
 
+def load_text_exports(spark: SparkSession, exports: dict[str, str], out_dir: str) -> DataFrame:
+    """``load_shop_exports`` from text files: a path for each of the four tables, read as tab-separated if it ends in ``.tsv``.
+
+    Lines that don't fit their table's schema are set aside whole in ``broken_lines`` (table_name, line).
+    """
+    clean, broken = [], []
+    for name in SHOP_TABLES:
+        path = exports[name]
+        rows = read_export(spark, path, schemas.BY_NAME[name], "\t" if path.endswith(".tsv") else ",")
+        stored = write_table(rows, f"{out_dir}/exports/{name}")
+        clean.append(stored.where("broken is null").drop("broken"))
+        broken.append(stored.where("broken is not null").select(F.lit(name).alias("table_name"), F.col("broken").alias("line")))
+    write_table(reduce(DataFrame.unionByName, broken), f"{out_dir}/broken_lines")
+    return load_shop_exports(*clean, out_dir)
+
+
 # Runners over a folder of tables
 
 

@@ -11,6 +11,10 @@ from pyspark.sql import types as T
 from pulseboard.sources import schemas
 
 
+#: Times in text exports; fractions of a second are optional.
+EXPORT_TIME = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -44,6 +48,14 @@ def read_csv_timestamps(
     return raw.withColumns(parsed)
 
 
+def read_export(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
+    """Text export with a header row, by a declared schema. A line that doesn't fit it, such as one with a missing column or a
+    price that isn't a number, comes whole in ``broken``; its other columns hold what could be read. Store the rows before
+    selecting ``broken`` alone, which Spark doesn't read from text."""
+    reader = spark.read.option("header", True).option("sep", sep).option("timestampNTZFormat", EXPORT_TIME)
+    return reader.option("columnNameOfCorruptRecord", "broken").schema(T.StructType([*schema, T.StructField("broken", T.StringType())])).csv(path)
+
+
 def sql_scan(spark: SparkSession, query: str, tables: Mapping[str, str | DataFrame]) -> DataFrame:
     """Run Spark SQL over named tables: each name maps to a Parquet path or a DataFrame and is registered as a
     temporary view of this session. The query is planned like any DataFrame: its filters and column lists

@@ -17,6 +17,7 @@ MODULES = [
     "pulseboard.plans.monitoring",
     "pulseboard.plans.jobs",
     "pulseboard.sources.loaders",
+    "pulseboard.streaming.runs",
 ]
 
 
@@ -41,4 +42,4 @@ def test_matches_reference_sql(spark, query, sql, scale):
 
 
 def test_every_module_has_cases():
-    assert len(CASES) >= 55
+    assert len(CASES) >= 60

@@ -1,5 +1,7 @@
 """Resampled A/A tests and the Poisson bootstrap: exact sample sizes, no repeats, repeatable draws."""
 
+import math
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -29,9 +31,28 @@ def test_sample_size_capped_by_smaller_arm(spark):
     assert all(r.n_a == 12 and r.n_b == 12 for r in rows)
 
 
-def test_false_positive_rate_on_real_arms(spark):
-    r = resampling.aa_false_positive_rate_query(spark, data_dir("sf0.01")).first()
-    assert r.replicates == 10000 and 0 <= r.fpr_percent <= 100
+def _welch_p(a, b):
+    """Two-sided p-values of rows of samples, by integrating the t density."""
+    ua, ub = a.var(axis=1, ddof=1) / a.shape[1], b.var(axis=1, ddof=1) / b.shape[1]
+    t = np.abs(a.mean(axis=1) - b.mean(axis=1)) / np.sqrt(ua + ub)
+    df = (ua + ub) ** 2 / (ua**2 / (a.shape[1] - 1) + ub**2 / (b.shape[1] - 1))
+    x = np.linspace(0, 1, 2001) * t[:, None]
+    log_density = np.array([math.lgamma((d + 1) / 2) - math.lgamma(d / 2) - math.log(d * math.pi) / 2 for d in df])
+    density = np.exp(log_density[:, None] - (df[:, None] + 1) / 2 * np.log1p(x**2 / df[:, None]))
+    return 1 - 2 * np.trapezoid(density, x, axis=1)
+
+
+def test_false_positive_rate_equals_brute_force(spark):
+    d = data_dir("sf0.01")
+    r = resampling.aa_false_positive_rate_query(spark, d).first()
+    units = experiments.aa_units(spark, d).where("ctr is not null").collect()
+    arms = [np.array([u.ctr for u in units if u.exp_group == g]) for g in experiments.AA_ARMS]
+    n, rng = min(resampling.AA_SAMPLE_SIZE, *map(len, arms)), np.random.default_rng(5)
+    samples = [np.array([rng.choice(arm, n, replace=False) for _ in range(4000)]) for arm in arms]
+    rate = 100 * (_welch_p(*samples) <= resampling.ALPHA).mean()
+    assert (r.replicates, r.n) == (10000, n)
+    # Four standard deviations of the difference between both estimates.
+    assert abs(r.fpr_percent - rate) <= 4 * math.sqrt(max(rate, 0.5) * (100 - rate) * (1 / 4000 + 1 / 10000))
 
 
 def test_bootstrap_summary_matches_brute_force_on_real_units(spark):

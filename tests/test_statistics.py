@@ -55,11 +55,13 @@ def test_superiority_fixture(spark):
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.lists(st.integers(0, 30), min_size=1, max_size=60), st.integers(1, 9))
-def test_prefix_sums_binned_equals_single_window(spark, values, bins):
+@given(st.lists(st.integers(0, 30), min_size=1, max_size=60))
+def test_prefix_sums_over_ranges_equal_a_single_window(spark, values):
     df = spark.createDataFrame([(i, v, 1 + v % 3) for i, v in enumerate(values)], "k long, v long, w long")
-    one = {r.k: r.w_before for r in prefix_sums(df, ["v", "k"], ["w"], bins=1).collect()}
-    many = {r.k: r.w_before for r in prefix_sums(df, ["v", "k"], ["w"], bins=bins).collect()}
+    one = {r.k: r.w_before for r in prefix_sums(df, ["v", "k"], ["w"], small=True).collect()}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as many ranges as for a large table
+    many = {r.k: r.w_before for r in prefix_sums(df, ["v", "k"], ["w"]).collect()}
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     ordered = sorted((v, i, 1 + v % 3) for i, v in enumerate(values))
     run, expect = 0, {}
     for v, i, w in ordered:

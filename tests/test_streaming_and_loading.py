@@ -5,6 +5,7 @@ import math
 import os
 import shutil
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from pulseboard.plans import kpis, monitoring
 from pulseboard.sources import loaders, schemas
 from pulseboard.sources.day_tables import valid_days
 from pulseboard.sources.readers import read_table
+from pulseboard.sources.sinks import read_latest, write_table
 from pulseboard.streaming import alerts, user_days
 from pulseboard.streaming import buckets as sb
 from tests.conftest import data_dir
@@ -189,3 +191,33 @@ def test_shop_loader_counts_valid_items(spark, tmp_path):
     products = spark.createDataFrame([("x", None, None, None)], schemas.PRODUCTS)
     out = loaders.load_shop_exports(orders, customers, items, products, str(tmp_path)).collect()
     assert [(r.order_id, r.customer_unique_id, r.n_items) for r in out] == [("o1", "p1", 1)]
+
+
+def test_text_exports_set_broken_lines_aside(spark, tmp_path):
+    # Made-up exports for the test, with a cut-off line, a price in words and a missing person.
+    files = {
+        "shop_orders.csv": "order_id,customer_id,order_status,order_purchase_timestamp,order_approved_at,order_delivered_carrier_date,"
+        "order_delivered_customer_date,order_estimated_delivery_date\n"
+        "o1,c1,delivered,2025-01-01 08:30:00,,,,2025-01-05 00:00:00\no2,c2\n",
+        "customers.csv": "customer_id,customer_unique_id,customer_zip_code_prefix,customer_city,customer_state\nc1,p1,01234,\"a, b\",SP\n",
+        "order_items.csv": "order_id,order_item_id,product_id,seller_id,shipping_limit_date,price,freight_value\n"
+        "o1,1,x,s,2025-01-02 00:00:00,5.50,1\no1,2,x,s,2025-01-02 00:00:00,five,1\n",
+        "products.tsv": "product_id\tproduct_category_name\tproduct_weight_g\tproduct_photos_qty\nx\t\t10\t1\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    exports = {name.split(".")[0]: str(tmp_path / name) for name in files}
+    out = loaders.load_text_exports(spark, exports, str(tmp_path / "out")).collect()
+    assert [(r.order_id, r.customer_unique_id, r.n_items, r.order_purchase_timestamp.hour) for r in out] == [("o1", "p1", 1, 8)]
+    broken = {tuple(r) for r in read_latest(spark, str(tmp_path / "out" / "broken_lines")).collect()}
+    assert broken == {("shop_orders", "o2,c2"), ("order_items", "o1,2,x,s,2025-01-02 00:00:00,five,1")}
+
+
+def test_a_failed_rerun_leaves_the_old_rows_readable(spark, tmp_path):
+    rows, path = spark.range(3), str(tmp_path / "table")
+    write_table(rows, path)
+    with pytest.raises(Exception, match="made to fail"):
+        write_table(rows.select(F.raise_error(F.lit("made to fail")).alias("id")), path)
+    assert read_latest(spark, path).count() == 3
+    write_table(rows.where("id > 0"), path)
+    assert read_latest(spark, path).count() == 2
