@@ -101,7 +101,7 @@ def beside_next(docs: DataFrame, parts: int | None = None) -> DataFrame:
         "doc_id",
         "text",
     )
-    return keyed.repartition(parts, "part").sortWithinPartitions("part", "tail", "doc_id", "text")
+    return keyed.repartitionById(parts, "part").sortWithinPartitions("part", "tail", "doc_id", "text")
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
