@@ -59,7 +59,7 @@ WITH r AS (SELECT user_id, time, 1 AS f FROM feed_actions UNION ALL SELECT user_
 b AS (
     SELECT *, CASE WHEN time - lag(time) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
     FROM r WINDOW w AS (PARTITION BY user_id ORDER BY time)),
-n AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY time ROWS UNBOUNDED PRECEDING) AS nth FROM b),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY time) AS nth FROM b),
 s AS (
     SELECT user_id, CAST(min(time) AS DATE) AS day, (epoch_us(max(time)) - epoch_us(min(time))) / 60e6 AS minutes,
            max(f) = 1 AND min(f) = 0 AS both_services

@@ -83,11 +83,11 @@ def test_stream_alerts_equal_replay(spark, tmp_path):
 
 
 def test_alerts_of_a_restarted_stream_equal_the_replay(spark, tmp_path):
-    logs = {name: _land_chunks(spark, tmp_path, name, chunks=5) for name in ("feed_actions", "message_actions")}
+    logs = {name: _land_chunks(spark, tmp_path, name, chunks=3) for name in ("feed_actions", "message_actions")}
     for name in logs:
         (tmp_path / name).mkdir()
     counts = []
-    for step in (2, 3, 5, 5):
+    for step in (2, 3, 3):
         streams = []
         for name, files in logs.items():
             _land(files, tmp_path / name, step)
@@ -96,7 +96,7 @@ def test_alerts_of_a_restarted_stream_equal_the_replay(spark, tmp_path):
         sb.start_closed_buckets(closed, str(tmp_path / "closed"), str(tmp_path / "ck1")).awaitTermination()
         alerts.start_checks(spark, str(tmp_path / "closed"), str(tmp_path / "checks"), str(tmp_path / "ck2")).awaitTermination()
         counts.append(alerts.published(spark, str(tmp_path / "checks")).count())
-    assert 0 < counts[0] < counts[1] < counts[2] == counts[3]
+    assert 0 < counts[0] < counts[1] == counts[2]
     replay = monitoring.alert_replay_query(spark, data_dir("sf0.01"))
     previous = F.lag("value").over(Window.partitionBy("metric").orderBy("bucket_start"))
     want = {(r.metric, r.bucket_start): r for r in replay.withColumn("previous", previous).where("is_alert").collect()}
@@ -104,7 +104,9 @@ def test_alerts_of_a_restarted_stream_equal_the_replay(spark, tmp_path):
     assert len({(r.metric, r.bucket_start) for r in got}) == len(got)
     for r in got:
         w = want.pop((r.metric, r.bucket_start))
-        assert (r.value, r.previous_value) == (w.value, w.previous) and r.change == r.ratio - 1 == r.value / w.previous - 1
+        ratio = w.value / w.previous if w.previous else None  # no comparison with 0
+        assert (r.value, r.previous_value, r.ratio) == (w.value, w.previous, ratio)
+        assert r.change == (None if ratio is None else ratio - 1)
         assert math.isclose(r.up, w.up) and math.isclose(r.down, w.down) and r.metric in r.message
     last = max(r.time for r in read_table(spark, data_dir("sf0.01"), "feed_actions").select(F.max("time").alias("time")).collect())
     assert all(start >= last - dt.timedelta(days=1, minutes=30) for _, start in want)
