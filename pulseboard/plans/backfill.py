@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.columns import iso_week_monday, ratio, round_half_even
-from pulseboard.plans.kpis import _FEED_DAILY, _USER_DAYS, series_values
+from pulseboard.plans.kpis import FEED_DAILY, USER_DAYS, series_values
 
 OFFSETS = (1, 2, 7, 30)
 FIGURES = {"yesterday": "value_1", "week_ago": "value_7", "month_ago": "value_30", "dod": "dod", "wow": "wow"}
@@ -88,7 +88,7 @@ def report_texts(figures: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB)
 
 REPORT_FIGURES_SQL = f"""
-WITH {_USER_DAYS}, {_FEED_DAILY},
+WITH {USER_DAYS}, {FEED_DAILY},
 mp AS (SELECT CAST(time AS DATE) AS day, count(*) AS messages, count(DISTINCT user_id) AS senders FROM message_actions GROUP BY 1),
 dates AS (SELECT DISTINCT day + 1 AS report_date FROM o),
 u AS (SELECT user_id, min(time) AS t FROM feed_actions GROUP BY 1),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.functions.columns import is_like, is_view, quarter_hour_start, ratio
 from pulseboard.plans.monitoring import (
-    _CLEAN, _FLAG, FEED_METRICS, MESSAGE_METRICS, _bands_sql, _series_sql, log_series, replay_alerts
+    CLEAN_ACTION, ALERT_FLAG, FEED_METRICS, MESSAGE_METRICS, bands_sql, series_sql, log_series, replay_alerts
 )
 
 UNKNOWN = "unknown"
@@ -85,12 +85,12 @@ def _cells_sql(log: str, attributes: tuple[str, ...], counts: str) -> str:
     )
 
 
-_FEED_COUNTS = f"count(DISTINCT user_id) AS users, count(*) FILTER (WHERE {_CLEAN} = 'view') AS x, count(*) FILTER (WHERE {_CLEAN} = 'like') AS y"
+_FEED_COUNTS = f"count(DISTINCT user_id) AS users, count(*) FILTER (WHERE {CLEAN_ACTION} = 'view') AS x, count(*) FILTER (WHERE {CLEAN_ACTION} = 'like') AS y"
 
 ALERT_BREAKDOWN_SQL = f"""
-WITH {_series_sql('')}, {_bands_sql(0)},
+WITH {series_sql('')}, {bands_sql(0)},
 p AS (
-    SELECT *, {_FLAG} AS is_alert, lag(bucket_start) OVER w AS pb, value - lag(value) OVER w AS whole
+    SELECT *, {ALERT_FLAG} AS is_alert, lag(bucket_start) OVER w AS pb, value - lag(value) OVER w AS whole
     FROM z WINDOW w AS (PARTITION BY metric ORDER BY bucket_start)),
 fc AS ({_cells_sql('feed_actions', FEED_ATTRIBUTES, _FEED_COUNTS)}),
 mc AS ({_cells_sql('message_actions', MESSAGE_ATTRIBUTES, 'count(DISTINCT user_id) AS users, count(*) AS x')}),

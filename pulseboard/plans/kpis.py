@@ -401,7 +401,7 @@ def daily_active_users_approx_query(spark: SparkSession, data_dir: str) -> DataF
 
 _CLEAN = "lower(trim(action, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))"
 
-_FEED_DAILY = f"""
+FEED_DAILY = f"""
 fd AS (
     SELECT CAST(time AS DATE) AS day, CAST(count(DISTINCT user_id) AS BIGINT) AS dau,
            CAST(count(*) FILTER (WHERE {_CLEAN} = 'view') AS BIGINT) AS views,
@@ -421,7 +421,7 @@ SELECT day, dau, views, likes, likes / nullif(views, 0) AS ctr, dau / 1000 AS da
 FROM k
 """
 
-_USER_DAYS = """
+USER_DAYS = """
 f AS (SELECT DISTINCT CAST(time AS DATE) AS day, user_id FROM feed_actions),
 m AS (SELECT DISTINCT CAST(time AS DATE) AS day, user_id FROM message_actions),
 o AS (
@@ -431,9 +431,9 @@ o AS (
            CAST(count(*) FILTER (WHERE f.user_id IS NULL) AS BIGINT) AS messages_only
     FROM f FULL OUTER JOIN m ON f.day = m.day AND f.user_id = m.user_id GROUP BY 1)"""
 
-DAU_BOTH_SERVICES_SQL = f"WITH {_USER_DAYS}\nSELECT day, both_ AS users FROM o WHERE both_ > 0"
-DAU_FEED_ONLY_SQL = f"WITH {_USER_DAYS}\nSELECT day, feed_only AS users FROM o WHERE feed_only > 0"
-DAU_MESSAGES_ONLY_SQL = f"WITH {_USER_DAYS}\nSELECT day, messages_only AS users FROM o WHERE messages_only > 0"
+DAU_BOTH_SERVICES_SQL = f"WITH {USER_DAYS}\nSELECT day, both_ AS users FROM o WHERE both_ > 0"
+DAU_FEED_ONLY_SQL = f"WITH {USER_DAYS}\nSELECT day, feed_only AS users FROM o WHERE feed_only > 0"
+DAU_MESSAGES_ONLY_SQL = f"WITH {USER_DAYS}\nSELECT day, messages_only AS users FROM o WHERE messages_only > 0"
 
 MESSAGES_PER_USER_SQL = """
 SELECT day, messages, senders, messages / senders AS per_user FROM (
@@ -441,8 +441,8 @@ SELECT day, messages, senders, messages / senders AS per_user FROM (
            CAST(count(DISTINCT user_id) AS BIGINT) AS senders FROM message_actions GROUP BY 1)
 """
 
-VIEWS_PER_USER_SQL = f"WITH {_FEED_DAILY}\nSELECT day, views, dau AS users, views / dau AS per_user FROM fd"
-LIKES_PER_USER_SQL = f"WITH {_FEED_DAILY}\nSELECT day, likes, dau AS users, likes / dau AS per_user FROM fd"
+VIEWS_PER_USER_SQL = f"WITH {FEED_DAILY}\nSELECT day, views, dau AS users, views / dau AS per_user FROM fd"
+LIKES_PER_USER_SQL = f"WITH {FEED_DAILY}\nSELECT day, likes, dau AS users, likes / dau AS per_user FROM fd"
 
 WEEKLY_MESSAGES_SQL = """
 SELECT CAST(isoyear(week_start) AS INTEGER) AS iso_year, CAST(weekofyear(week_start) AS INTEGER) AS iso_week,
@@ -471,7 +471,7 @@ SELECT d.day, dau, mau, round_even(dau / mau * 100, 0) / 100 AS stickiness FROM
 """
 
 _SERIES = f"""
-WITH {_USER_DAYS}, {_FEED_DAILY}, {_STICKINESS},
+WITH {USER_DAYS}, {FEED_DAILY}, {_STICKINESS},
 mp AS (SELECT CAST(time AS DATE) AS day, count(*) / count(DISTINCT user_id) AS v FROM message_actions GROUP BY 1),
 s AS (
     SELECT 'dau_both' AS metric, day, CAST(both_ AS DOUBLE) AS value FROM o WHERE both_ > 0

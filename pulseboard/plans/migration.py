@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pulseboard.functions.columns import ratio, whole_days
 from pulseboard.operators.ranks import interpolated_quantiles
 from pulseboard.plans.common import as_date
-from pulseboard.plans.rfm import _SEGMENT_CASE, MEASURES, PERIOD_DAYS, QUINTILES, measures_long, period_purchases, scored, segment_of
+from pulseboard.plans.rfm import MEASURES, PERIOD_DAYS, QUINTILES, SEGMENT_CASE, measures_long, period_purchases, scored, segment_of
 
 FIRST, LAST = dt.date(2025, 1, 1), dt.date(2026, 12, 1)
 WINDOW_MONTHS = 12
@@ -96,7 +96,7 @@ q AS (SELECT d, quantile_cont(recency, [0.2, 0.4, 0.6, 0.8]) AS rq, quantile_con
 s AS (
     SELECT d, person, 5 - len(list_filter(rq, lambda c: c < recency)) AS r_score, 1 + len(list_filter(fq, lambda c: c < frequency)) AS f_score
     FROM rfm JOIN q USING (d)),
-g AS (SELECT d, person, {_SEGMENT_CASE} AS segment FROM s),
+g AS (SELECT d, person, {SEGMENT_CASE} AS segment FROM s),
 m AS (
     SELECT coalesce(b.d, CAST(a.d + INTERVAL 1 MONTH AS DATE)) AS month_start, coalesce(a.segment, '{NONE}') AS from_segment,
            coalesce(b.segment, '{NONE}') AS to_segment

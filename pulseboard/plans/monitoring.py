@@ -210,14 +210,14 @@ def alert_replay_gap_filled_query(spark: SparkSession, data_dir: str) -> DataFra
 
 # Reference SQL (DuckDB)
 
-_CLEAN = "lower(trim(action, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))"
+CLEAN_ACTION = "lower(trim(action, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))"
 _LO = NOW.date() - dt.timedelta(days=1)
 _HI = _floor_quarter(NOW)
 
 _FEED_BUCKETS = f"""
 SELECT time_bucket(INTERVAL 15 MINUTE, time) AS bucket_start, CAST(count(DISTINCT user_id) AS BIGINT) AS feed_users,
-       CAST(count(*) FILTER (WHERE {_CLEAN} = 'view') AS BIGINT) AS views,
-       CAST(count(*) FILTER (WHERE {_CLEAN} = 'like') AS BIGINT) AS likes
+       CAST(count(*) FILTER (WHERE {CLEAN_ACTION} = 'view') AS BIGINT) AS views,
+       CAST(count(*) FILTER (WHERE {CLEAN_ACTION} = 'like') AS BIGINT) AS likes
 FROM feed_actions {{where}} GROUP BY 1"""
 
 _MESSAGE_BUCKETS = """
@@ -238,7 +238,7 @@ FROM ({_MESSAGE_BUCKETS.format(where=_LIVE_WHERE)})
 """
 
 
-def _series_sql(where: str) -> str:
+def series_sql(where: str) -> str:
     return f"""
 f AS ({_FEED_BUCKETS.format(where=where)}),
 m AS ({_MESSAGE_BUCKETS.format(where=where)}),
@@ -250,7 +250,7 @@ s AS (
     UNION ALL SELECT 'messages', bucket_start, messages FROM m)"""
 
 
-def _bands_sql(smooth_after: int) -> str:
+def bands_sql(smooth_after: int) -> str:
     return f"""
 b AS (
     SELECT *,
@@ -263,21 +263,21 @@ z AS (
     FROM r WINDOW w AS (PARTITION BY metric ORDER BY bucket_start ROWS BETWEEN 3 PRECEDING AND {smooth_after} FOLLOWING))"""
 
 
-_FLAG = "CASE WHEN up IS NULL OR down IS NULL THEN false ELSE value > up OR value < down END"
+ALERT_FLAG = "CASE WHEN up IS NULL OR down IS NULL THEN false ELSE value > up OR value < down END"
 
-IQR_BANDS_SQL = f"WITH {_series_sql(_LIVE_WHERE)}, {_bands_sql(3)}\nSELECT metric, bucket_start, value, q25, q75, up, down FROM z"
+IQR_BANDS_SQL = f"WITH {series_sql(_LIVE_WHERE)}, {bands_sql(3)}\nSELECT metric, bucket_start, value, q25, q75, up, down FROM z"
 
-ANOMALY_ALERTS_SQL = f"""WITH {_series_sql(_LIVE_WHERE)}, {_bands_sql(3)}
-SELECT metric, bucket_start, value, up, down, {_FLAG} AS is_alert FROM (
+ANOMALY_ALERTS_SQL = f"""WITH {series_sql(_LIVE_WHERE)}, {bands_sql(3)}
+SELECT metric, bucket_start, value, up, down, {ALERT_FLAG} AS is_alert FROM (
     SELECT *, row_number() OVER (PARTITION BY metric ORDER BY bucket_start DESC) AS rn FROM z) WHERE rn = 1
 """
 
 
 ALERT_JOB_SQL = ANOMALY_ALERTS_SQL
 
-ALERT_REPLAY_SQL = f"WITH {_series_sql('')}, {_bands_sql(0)}\nSELECT metric, bucket_start, value, up, down, {_FLAG} AS is_alert FROM z"
+ALERT_REPLAY_SQL = f"WITH {series_sql('')}, {bands_sql(0)}\nSELECT metric, bucket_start, value, up, down, {ALERT_FLAG} AS is_alert FROM z"
 
-ALERT_REPLAY_GAP_FILLED_SQL = f"""WITH {_series_sql('').replace('s AS (', 's0 AS (')},
+ALERT_REPLAY_GAP_FILLED_SQL = f"""WITH {series_sql('').replace('s AS (', 's0 AS (')},
 span AS (
     SELECT metric, min(bucket_start) AS lo, max(bucket_start) AS hi FROM (
         SELECT CASE WHEN metric IN ('feed_users', 'views', 'likes') THEN 'feed' ELSE 'messages' END AS log, metric, bucket_start
@@ -287,6 +287,6 @@ span AS (
     GROUP BY metric),
 grid AS (SELECT metric, unnest(generate_series(lo, hi, INTERVAL 15 MINUTE)) AS bucket_start FROM span),
 s AS (SELECT g.metric, g.bucket_start, coalesce(s0.value, 0) AS value FROM grid g LEFT JOIN s0 USING (metric, bucket_start)),
-{_bands_sql(0)}
-SELECT metric, bucket_start, value, up, down, {_FLAG} AS is_alert FROM z
+{bands_sql(0)}
+SELECT metric, bucket_start, value, up, down, {ALERT_FLAG} AS is_alert FROM z
 """

@@ -213,7 +213,7 @@ def rfm_segment_bounds_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB)
 
-_SEGMENT_CASE = "CASE " + " ".join(
+SEGMENT_CASE = "CASE " + " ".join(
     f"WHEN r_score = {r} AND f_score = {f} THEN '{name.replace(chr(39), chr(39) * 2)}'" for (r, f), name in SEGMENTS.items()
 ) + " END"
 
@@ -243,7 +243,7 @@ s AS (
            CAST(1 + len(list_filter(q.mq, lambda c: c < CAST(monetary AS DOUBLE))) AS INTEGER) AS m_score
     FROM rfm, q),
 sc AS (SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_code FROM s),
-seg AS (SELECT *, {_SEGMENT_CASE} AS segment FROM sc)
+seg AS (SELECT *, {SEGMENT_CASE} AS segment FROM sc)
 """
 
 RFM_METRICS_SQL = _RFM_BASE + "SELECT * FROM rfm"
