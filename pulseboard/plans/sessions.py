@@ -2,6 +2,8 @@
 
 Rows of one user within the same half hour always belong together, so both logs are first reduced to half hours. An account
 that acts around the clock then has 48 rows a day, however many it logged, and the window over each user's rows stays small.
+
+Both steps are dealt over as many tasks as the logs ask for, so a task needs the same memory however long the logs are.
 """
 
 from __future__ import annotations
@@ -13,13 +15,21 @@ from pulseboard.operators.ranks import interpolated_quantiles
 
 #: The longest break within a session, in minutes. Slots of rows that surely belong together are as long.
 BREAK = 30
+#: Rows of the logs per task, on average.
+TASK_ROWS = 1_000_000
+
+
+def tasks(*logs: DataFrame) -> int:
+    """How many tasks to deal the rows of the logs over: one per TASK_ROWS, but enough for every core."""
+    return max(logs[0].sparkSession.sparkContext.defaultParallelism, -(-sum(log.count() for log in logs) // TASK_ROWS))
 
 
-def half_hours(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per user and slot of BREAK minutes: first and last time, and which services they used."""
+def half_hours(feed: DataFrame, messages: DataFrame, parts: int) -> DataFrame:
+    """Per user and slot of BREAK minutes: first and last time, and which services they used. Rows are dealt over ``parts``
+    tasks before they are added up, since nearly every row can have a slot of its own."""
     rows = feed.select("user_id", "time", F.lit(True).alias("feed")).unionByName(messages.select("user_id", "time", F.lit(False).alias("feed")))
     slot = F.floor(F.timestamp_diff("MINUTE", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("time")) / BREAK)
-    return rows.groupBy("user_id", slot.alias("slot")).agg(
+    return rows.withColumn("slot", slot).repartition(parts, "user_id", "slot").groupBy("user_id", "slot").agg(
         F.min("time").alias("first"), F.max("time").alias("last"), F.bool_or("feed").alias("in_feed"), F.bool_or(~F.col("feed")).alias("in_messages")
     )
 
@@ -28,7 +38,8 @@ def sessions(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """(user_id, day, started, minutes, both_services), one row per session. ``day`` is the date of its first row; a session
     isn't cut at midnight. Receivers of messages take no part."""
     by_user = Window.partitionBy("user_id").orderBy("slot")
-    slots = half_hours(feed, messages)
+    parts = tasks(feed, messages)
+    slots = half_hours(feed, messages, parts).repartition(parts, "user_id")
     pause = F.col("first") - F.lag("last").over(by_user)
     starts = F.coalesce(pause > F.expr(f"INTERVAL {BREAK} MINUTES"), F.lit(True))
     numbered = slots.withColumn("starts", starts.cast("int")).withColumn("nth", F.sum("starts").over(by_user))

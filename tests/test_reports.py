@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pulseboard.functions.columns import round_half_even, truncated_percent
-from pulseboard.plans import cohorts, commerce, kpis, rfm
+from pulseboard.plans import cohorts, commerce, kpis, rfm, sessions
 from pulseboard.sources.readers import read_table
 from tests.conftest import data_dir
 
@@ -176,6 +176,17 @@ def test_weekly_messages_from_user_days_equal_the_log(spark):
         assert direct.exceptAll(derived).count() == 0
 
 
+def test_sessions_take_more_tasks_for_longer_logs(spark, monkeypatch):
+    d = data_dir("sf0.01")
+    feed, msgs = read_table(spark, d, "feed_actions"), read_table(spark, d, "message_actions")
+    usual = sessions.sessions(feed, msgs)
+    monkeypatch.setattr(sessions, "TASK_ROWS", 1000)
+    dealt = sessions.sessions(feed, msgs)
+    assert dealt.rdd.getNumPartitions() >= (feed.count() + msgs.count()) / 1000
+    assert usual.count() == dealt.count() > 0
+    assert usual.exceptAll(dealt).count() == 0
+
+
 def test_table_profile_counts_and_empty_table(spark):
     rows = [("a", 1), ("a", None), ("b", 2), (None, 2), ("A", 3)]
     df = spark.createDataFrame(rows, "k string, n int")
