@@ -14,6 +14,7 @@ The bytes of all repeated strings are then cut from their documents. Matches nev
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,8 @@ from pulseboard.llm.words import mixed
 
 LENGTH = 200
 ANCHOR = 32
+#: A string of LENGTH bytes has at least this many on one side of its anchor.
+SIDE = (LENGTH - ANCHOR) // 2
 CELL = 8
 #: Cells that lie whole in every string of LENGTH bytes, wherever it starts.
 INNER = LENGTH // CELL - 1
@@ -136,6 +139,18 @@ def repeated_strings(texts: list[bytes], shifts: list[int]) -> list[np.ndarray]:
     return [found[a:b] - s for a, b, s in zip(cuts[:-1], cuts[1:], starts, strict=True)]
 
 
+def worth_sorting(texts: list[bytes], shifts: list[int]) -> list[int]:
+    """Which sections can share a string of LENGTH bytes with another one.
+
+    Such a string reaches SIDE bytes before its anchor or SIDE bytes behind it, and that much is then equal too. In a large
+    corpus most sections with one anchor share little more than the anchor; they needn't be sorted.
+    """
+    before = [text[at - SIDE : at + ANCHOR] if at >= SIDE else b"" for text, at in zip(texts, shifts, strict=True)]
+    behind = [text[at : at + ANCHOR + SIDE] for text, at in zip(texts, shifts, strict=True)]
+    n_before, n_behind = Counter(before), Counter(behind)
+    return [i for i, (b, a) in enumerate(zip(before, behind, strict=True)) if b and n_before[b] > 1 or n_behind[a] > 1]
+
+
 def covered(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of the maximal runs of bytes under strings of LENGTH bytes with these sorted starts."""
     first = np.flatnonzero(np.append(True, np.diff(starts) > LENGTH))
@@ -150,9 +165,9 @@ def compared(rows: DataFrame) -> DataFrame:
 
         def close() -> pa.RecordBatch:
             found = ([], [], [])
-            for (key, start, _, wanted, _), at in zip(
-                held, repeated_strings([h[4] for h in held], [h[2] for h in held]), strict=True
-            ):
+            likely = [held[i] for i in worth_sorting([h[4] for h in held], [h[2] for h in held])]
+            places = repeated_strings([h[4] for h in likely], [h[2] for h in likely]) if likely else []
+            for (key, start, _, wanted, _), at in zip(likely, places, strict=True):
                 if wanted and len(at):
                     begin, end = covered(at)
                     found[0].extend([key] * len(begin))
