@@ -177,12 +177,12 @@ def test_weekly_messages_from_user_days_equal_the_log(spark):
 
 
 def test_sessions_take_more_tasks_for_longer_logs(spark, monkeypatch):
-    d = data_dir("sf0.01")
-    feed, msgs = read_table(spark, d, "feed_actions"), read_table(spark, d, "message_actions")
+    rows = [(n % 20, _t(dt.date(2026, 9, 1)) + dt.timedelta(minutes=n * n % 5000)) for n in range(400)]
+    feed, msgs = (spark.createDataFrame(part, "user_id long, time timestamp_ntz") for part in (rows[:300], rows[300:]))
     usual = sessions.sessions(feed, msgs)
-    monkeypatch.setattr(sessions, "TASK_ROWS", 1000)
+    monkeypatch.setattr(sessions, "TASK_ROWS", 10)
     dealt = sessions.sessions(feed, msgs)
-    assert dealt.rdd.getNumPartitions() >= (feed.count() + msgs.count()) / 1000
+    assert dealt.rdd.getNumPartitions() == 40
     assert usual.count() == dealt.count() > 0
     assert usual.exceptAll(dealt).count() == 0
 
